@@ -36,7 +36,7 @@ def strict_long(text: Column) -> Column:
 
     Anything else (spaces, fractions, letters, an empty string, overflow) gives null.
     """
-    well_formed = text.rlike(r"^[+-]?[0-9]+$")
+    well_formed = text.rlike(r"\A[+-]?[0-9]+\z")
     return F.when(well_formed, text.try_cast("bigint"))
 
 
