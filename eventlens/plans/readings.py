@@ -12,6 +12,7 @@ copies sharing ``reading_id`` and are counted once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from eventlens.operators.transforms import tag_route, threshold_alarm
 from eventlens.operators.watermark import arrival_max_before, watermark_ms
 from eventlens.operators.windows import window_aggregate, window_bounds
 from eventlens.session import scratch_path
-from eventlens.sources.sinks import append_new_ids, read_route, upsert, write_routed
+from eventlens.sources.sinks import append_unseen, read_route, upsert, write_routed
 from eventlens.sources.tables import read_table
 
 FREEZING_C = 32.0
@@ -77,47 +78,50 @@ def readings_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_route(spark, out, "clean", ["reading_id", "sensor_id", "ts", "temperature", "ingest_ts"])
 
 
-def readings_incremental_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def readings_incremental_merge(
+    spark: SparkSession, root: str, out: str | None = None, parallelism: int = 8
+) -> DataFrame:
     """Load readings hour by hour of arrival and merge each increment by ``reading_id``.
 
-    Each increment is validated (invalid rows are appended to ``<out>/reject``) and its
-    unseen ids are appended to ``<out>/clean``, which is partitioned by arrival hour.
-    Copies of a reading share its arrival hour, so a merge reads only the partition its
-    increment touches. Merging an increment again appends nothing, and any merge order
-    gives the same table — the table equals ``readings_ingest``'s clean output.
+    Each increment is validated; its unseen ids are appended to the clean output and its
+    invalid rows to the reject output of the table at ``out``, which is partitioned by
+    arrival hour. Copies of a reading share its arrival hour, so a merge reads only the
+    partition its increment belongs to. Merging an increment again appends nothing and any
+    merge order gives the same table, which equals ``readings_ingest``'s clean output.
+    Increments of different hours touch different partitions and are merged concurrently
+    (``parallelism`` jobs at a time).
     """
     out = out or scratch_path(spark, "readings_merge")
     raw = raw_readings(spark, root)
-    hour_us = 3600 * 1_000_000
-    hours = sorted(
-        r[0]
-        for r in raw.select(
-            (F.unix_micros("ingest_ts") - F.pmod(F.unix_micros("ingest_ts"), F.lit(hour_us))).alias("h")
-        )
-        .distinct()
-        .collect()
-    )
-    for h in hours:
-        merge_readings_increment(spark, raw, h, h + hour_us, out)
+    us = F.unix_micros("ingest_ts")
+    hours = sorted(r[0] for r in raw.select((us - F.pmod(us, F.lit(HOUR_US))).alias("h")).distinct().collect())
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda h: merge_readings_increment(spark, raw, h, out), hours))
     return clean_merged_readings(spark, out)
 
 
-def merge_readings_increment(
-    spark: SparkSession, raw: DataFrame, start_us: int, end_us: int, out: str
-) -> int:
-    """Merge the readings that arrived in ``[start_us, end_us)``; returns rows appended."""
+HOUR_US = 3600 * 1_000_000
+
+
+def merge_readings_increment(spark: SparkSession, raw: DataFrame, hour_us: int, out: str) -> str:
+    """Validate and merge the readings that arrived in the hour starting at ``hour_us``."""
     inc = raw.where(
-        (F.col("ingest_ts") >= F.timestamp_micros(F.lit(start_us)))
-        & (F.col("ingest_ts") < F.timestamp_micros(F.lit(end_us)))
-    ).withColumn("ingest_hour", F.lit(start_us))
-    append_new_ids(spark, inc.where(~_is_valid()), f"{out}/reject", "reading_id", "ingest_hour")
-    clean = inc.where(_is_valid()).select(*_clean_columns(), "ingest_hour")
-    return append_new_ids(spark, clean, f"{out}/clean", "reading_id", "ingest_hour")
+        (F.col("ingest_ts") >= F.timestamp_micros(F.lit(hour_us)))
+        & (F.col("ingest_ts") < F.timestamp_micros(F.lit(hour_us + HOUR_US)))
+    )
+    routed = tag_route(
+        inc.withColumn("ts", ts_from_ms("ts_ms")),
+        {"clean": _is_valid(), "reject": ~_is_valid()},
+    )
+    return append_unseen(spark, routed, out, f"ingest_hour={hour_us}", "reading_id")
 
 
 def clean_merged_readings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").select(
-        "reading_id", "sensor_id", "ts", "temperature", "ingest_ts"
+    """The clean output of ``readings_incremental_merge``."""
+    return (
+        spark.read.parquet(out)
+        .where(F.col("output") == "clean")
+        .select("reading_id", "sensor_id", "ts", "temperature", "ingest_ts")
     )
 
 

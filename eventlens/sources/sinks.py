@@ -7,6 +7,7 @@ guarantee it gives (idempotent replays, one row per key).
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,38 +84,44 @@ def upsert(
     return spark.read.parquet(f"{path}/v={nxt}")
 
 
-def append_new_ids(
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def append_unseen(
     spark: SparkSession,
     rows: DataFrame,
-    path: str,
+    table: str,
+    partition: str,
     id_col: str,
-    partition_col: str | None = None,
-) -> int:
-    """Append the rows of ``rows`` whose ``id_col`` the table at ``path`` does not hold yet.
-
-    Insert-if-absent makes re-delivery of the same rows a no-op and the final table
-    independent of delivery order. With ``partition_col`` the table is partitioned by it
-    and, because copies of one id share that column, only the partitions an increment
-    touches are read for the anti-join. Returns the number of rows appended.
+    route_col: str = "output",
+) -> str:
+    """Insert-if-absent of ``rows`` into one partition folder of an id-keyed table.
+
+    Rows whose ``id_col`` the partition ``<table>/<partition>`` already holds are skipped,
+    so re-delivering the same rows appends nothing and the final table does not depend on
+    delivery order. The rows are written, split by ``route_col`` (for example clean and
+    reject outputs), under a hidden pending folder and renamed to ``delivery=<id>`` only
+    after the write succeeded, so readers never see a half-written delivery. Different
+    partitions may be merged concurrently; one partition must be merged by one writer at
+    a time. Returns the delivery folder.
     """
+    part_path = f"{table}/{partition}"
     fresh = rows.dropDuplicates([id_col])
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_col is not None:
-            touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
-            existing = existing.where(F.col(partition_col).isin(touched)) if touched else existing.limit(0)
-        fresh = fresh.join(existing.select(id_col), id_col, "left_anti")
-    fresh = fresh.persist()
-    try:
-        n = fresh.count()
-        if n:
-            writer = fresh.write.mode("append")
-            if partition_col is not None:
-                writer = writer.partitionBy(partition_col)
-            writer.parquet(path)
-    finally:
-        fresh.unpersist()
-    return n
+    fs, hpart = _fs(spark, part_path)
+    if fs.exists(hpart):
+        id_type = rows.schema[id_col].dataType.simpleString()
+        existing = spark.read.schema(f"{id_col} {id_type}").parquet(part_path)
+        fresh = fresh.join(existing, id_col, "left_anti")
+    token = uuid.uuid4().hex
+    pending, final = f"{part_path}/_pending-{token}", f"{part_path}/delivery={token}"
+    fresh.write.mode("errorifexists").partitionBy(route_col).parquet(pending)
+    jvm = spark.sparkContext._jvm
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(pending), jvm.org.apache.hadoop.fs.Path(final)):
+        raise OSError(f"could not commit delivery {pending}")
+    return final
 
 
 def union_tables(dfs: Sequence[DataFrame]) -> DataFrame:
