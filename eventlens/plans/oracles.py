@@ -405,6 +405,11 @@ UNION ALL
 SELECT name, kind, value, name || ' is ' || value || ' years old' FROM person_attributes WHERE kind = 'age'
 """
 
+SENSOR_MIN_STATE_SQL = """
+SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
+FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+"""
+
 ORACLES: dict[str, str] = {
     "readings_ingest": CLEAN_READINGS_SQL,
     "readings_incremental_merge": CLEAN_READINGS_SQL,
@@ -449,4 +454,12 @@ ORACLES: dict[str, str] = {
     "click_browse_pairs_per_user": CLICK_BROWSE_PAIRS_PER_USER_SQL,
     "action_window_join": ACTION_WINDOW_JOIN_SQL,
     "attribute_co_map": ATTRIBUTE_CO_MAP_SQL,
+    "streaming_readings_ingest": CLEAN_READINGS_SQL,
+    "streaming_freezing_alarm": FREEZING_ALARM_SQL,
+    "streaming_parse_event_lines": PARSE_EVENT_LINES_SQL,
+    "streaming_word_count_totals": WORD_COUNT_TOTALS_SQL,
+    "streaming_tumbling_avg": TUMBLING_AVG_TEMP_SQL,
+    "streaming_sensor_min_state": SENSOR_MIN_STATE_SQL,
+    "streaming_interval_join": CLICK_BROWSE_INTERVAL_JOIN_SQL,
+    "streaming_window_join": ACTION_WINDOW_JOIN_SQL,
 }
