@@ -52,13 +52,13 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream.
 
-    The file source watches folder ``root`` and picks only this table's files, so new
-    files named like the table (for example ``readings.parquet`` written as a folder of
-    parts, or later increments matching the glob) become new micro-batches.
+    The file source watches folder ``root`` and picks only this table's files: the table
+    file ``<name>.parquet`` and increments named ``<name>-<anything>.parquet`` added later,
+    each of which becomes new input for the next micro-batch.
     """
     reader = (
         spark.readStream.schema(schema or SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
