@@ -13,9 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import materialize
+from eventlens.session import checkpoint_root
+
 
 def followups(df: DataFrame, keys: Sequence[str], time_ms: str, delay_ms: int) -> DataFrame:
     """One follow-up per key and instant ``time + delay_ms`` (timers of one key and
@@ -95,40 +99,179 @@ def rising_alerts(
     tiebreak: str,
     hold_ms: int = 1000,
     zero_resets: bool = True,
+    num_ranges: int | None = None,
 ) -> DataFrame:
     """Alerts (``key``, ``alert_ms``) of ``RisingAlert`` per key in (time, tiebreak) order.
 
     Rows with a null value are ignored; deadlines pending after a key's last row fire.
+
+    The alert state resets at every fall (and at a 0.0 or first value): after such a row
+    the deadline is cleared, whatever happened before. That makes the scan splittable
+    even inside one key:
+
+    1. Rows are cut into ``num_ranges`` balanced ranges of (key, time, tiebreak) and
+       checkpointed, so a busy key spans many ranges and range numbers are stable.
+    2. Every range is scanned in parallel. Its rows are exact except the *head*: the rows
+       of a key continuing from the previous range up to its first reset, whose entry
+       deadline is still unknown. The previous value is known from a per-range summary.
+    3. Heads are re-run once the pending deadline at the end of the previous range is
+       known: in one round, unless a whole range is one rising stretch, which adds a round.
+
+    Work per task is bounded by the range size, never by a key's history.
     """
-    rows = _ordered_by_key(
-        df.where(F.col(value).isNotNull()).select(key, time_ms, tiebreak, value), key, [time_ms, tiebreak]
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_type = df.schema[key].dataType.simpleString()
+    rows = df.where(F.col(value).isNotNull()).select(
+        F.col(key).alias("k"),
+        F.col(time_ms).cast("long").alias("t"),
+        F.col(tiebreak).cast("long").alias("tb"),
+        F.col(value).cast("double").alias("v"),
+    )
+    checkpoint_root(spark)
+    ranged = (
+        rows.repartitionByRange(n, F.col("k").asc_nulls_first(), "t", "tb")
+        .sortWithinPartitions(F.col("k").asc_nulls_first(), "t", "tb")
+        .checkpoint(eager=True)
     )
+    order = F.struct("k", "t", "tb")
+    summary = {
+        r["p"]: (r["first_k"], r["last_k"], r["last_v"])
+        for r in ranged.groupBy(F.spark_partition_id().alias("p"))
+        .agg(
+            F.min_by("k", order).alias("first_k"),
+            F.max_by("k", order).alias("last_k"),
+            F.max_by("v", order).alias("last_v"),
+        )
+        .collect()
+    }
+    parts = sorted(summary)
+    prev_of = dict(zip(parts[1:], parts[:-1]))
+    next_of = dict(zip(parts[:-1], parts[1:]))
+    carry = {p: (summary[prev_of[p]][1], summary[prev_of[p]][2]) for p in prev_of}
+
+    out_schema = (
+        f"kind string, part int, k {key_type}, t long, tb long, v double, alert_ms long, "
+        f"status string, last_k {key_type}, deadline long"
+    )
+    scanned = materialize(
+        ranged.mapInPandas(_range_scan(carry, hold_ms, zero_resets), schema=out_schema), "rising-scan"
+    )
+    meta = {r["part"]: r for r in scanned.where("kind = 'meta'").collect()}
+
+    # Resolve entry deadlines range by range; each round re-runs the heads whose entry is known.
+    exit_deadline = {p: m["deadline"] for p, m in meta.items() if m["status"] != "range_end"}
+    pending = [p for p, m in meta.items() if m["status"] != "none"]
+    head_alerts = []
+    while pending:
+        ready = {p: exit_deadline.get(prev_of[p]) for p in pending if prev_of[p] in exit_deadline}
+        if not ready:
+            raise RuntimeError("rising alert head resolution made no progress")
+        results = _run_heads(scanned, ready, carry, meta, hold_ms, zero_resets, key_type)
+        head_alerts.append(results.where("kind = 'alert'").select("k", "alert_ms"))
+        for r in results.where("kind = 'exit'").collect():
+            exit_deadline[r["part"]] = r["alert_ms"]
+        pending = [p for p in pending if p not in ready]
+
+    final = [
+        (meta[p]["last_k"], exit_deadline[p])
+        for p in parts
+        if exit_deadline.get(p) is not None
+        and (p not in next_of or summary[next_of[p]][0] != meta[p]["last_k"])
+    ]
+    alerts = scanned.where("kind = 'alert'").select("k", "alert_ms")
+    for extra in head_alerts:
+        alerts = alerts.unionByName(extra)
+    if final:
+        alerts = alerts.unionByName(spark.createDataFrame(final, f"k {key_type}, alert_ms long"))
+    return alerts.select(F.col("k").alias(key), "alert_ms")
+
+
+def _range_scan(carry: dict, hold_ms: int, zero_resets: bool):
+    """Scan one range; returns alert rows, head rows and one meta row (see ``rising_alerts``)."""
+
+    def is_reset(prev, v) -> bool:
+        return prev is None or (zero_resets and prev == 0.0) or v < prev
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, machine = None, None
+        part = TaskContext.get().partitionId()
+        carry_k, carry_v = carry.get(part, (None, None))
+        rows_out: list[tuple] = []
+        current, machine, first, head, status = None, None, True, False, "none"
         for pdf in batches:
-            out_k, out_t = [], []
-            for k, t, v in zip(pdf[key].tolist(), pdf[time_ms].tolist(), pdf[value].tolist()):
+            for k, t, tb, v in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["tb"].tolist(), pdf["v"].tolist()):
                 if machine is None or k != current:
-                    if machine is not None:
+                    if machine is not None and not head:
                         f = machine.flush()
                         if f is not None:
-                            out_k.append(current)
-                            out_t.append(f)
+                            rows_out.append(("alert", part, current, None, None, None, f))
+                    if head:
+                        status = "key_end"
+                        head = False
                     current, machine = k, RisingAlert(hold_ms, zero_resets)
+                    if first and part in carry and k == carry_k:
+                        machine.prev, head, status = carry_v, True, "range_end"
+                    first = False
+                if head:
+                    rows_out.append(("head", part, k, int(t), int(tb), float(v), None))
+                    reset = is_reset(machine.prev, v)
+                    machine.prev = v
+                    if reset:
+                        head, status, machine.deadline = False, "reset", None
+                    continue
                 f = machine.step(int(t), float(v))
                 if f is not None:
-                    out_k.append(k)
-                    out_t.append(f)
-            if out_k:
-                yield pd.DataFrame({key: out_k, "alert_ms": out_t})
+                    rows_out.append(("alert", part, k, None, None, None, f))
+            if len(rows_out) >= 10_000:
+                yield _scan_frame(rows_out)
+                rows_out = []
         if machine is not None:
+            deadline = None if head else machine.deadline
+            rows_out.append(("meta", part, None, None, None, None, None, status, current, deadline))
+        if rows_out:
+            yield _scan_frame(rows_out)
+
+    return scan
+
+
+def _scan_frame(rows: list[tuple]) -> pd.DataFrame:
+    cols = ["kind", "part", "k", "t", "tb", "v", "alert_ms", "status", "last_k", "deadline"]
+    full = [r + (None,) * (len(cols) - len(r)) for r in rows]
+    frame = pd.DataFrame(full, columns=cols)
+    for c in ("part", "t", "tb", "alert_ms", "deadline"):
+        frame[c] = frame[c].astype("Int64")
+    return frame
+
+
+def _run_heads(scanned, ready: dict, carry: dict, meta: dict, hold_ms: int, zero_resets: bool, key_type: str):
+    """Re-run the head rows of the ``ready`` ranges with their now known entry deadlines."""
+    statuses = {p: meta[p]["status"] for p in ready}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["part"].iloc[0])
+        pdf = pdf.sort_values(["t", "tb"])
+        machine = RisingAlert(hold_ms, zero_resets)
+        machine.prev = carry[part][1]
+        machine.deadline = ready[part]
+        out = []
+        k = pdf["k"].iloc[0]
+        for t, v in zip(pdf["t"].tolist(), pdf["v"].tolist()):
+            f = machine.step(int(t), float(v))
+            if f is not None:
+                out.append(("alert", part, k, f))
+        if statuses[part] == "key_end":
             f = machine.flush()
             if f is not None:
-                yield pd.DataFrame({key: [current], "alert_ms": [f]})
+                out.append(("alert", part, k, f))
+        elif statuses[part] == "range_end":
+            out.append(("exit", part, k, machine.deadline))
+        return pd.DataFrame(out, columns=["kind", "part", "k", "alert_ms"]).astype({"alert_ms": "Int64"})
 
-    key_type = df.schema[key].dataType.simpleString()
-    return rows.mapInPandas(scan, schema=f"{key} {key_type}, alert_ms bigint")
+    heads = scanned.where((F.col("kind") == "head") & F.col("part").isin(list(ready))).select("part", "k", "t", "tb", "v")
+    return materialize(
+        heads.groupBy("part").applyInPandas(run, schema=f"kind string, part int, k {key_type}, alert_ms long"),
+        "rising-heads",
+    )
 
 
 def periodic_counts(

@@ -181,3 +181,24 @@ def test_append_unseen_is_idempotent_and_order_free(spark, scratch_dir):
         return sorted((r["id"], r["v"], r["output"]) for r in spark.read.parquet(p).collect())
 
     assert read(p1) == read(p2) == [(1, "x", "clean"), (2, "y", "reject"), (3, "z", "clean")]
+
+
+@pytest.mark.parametrize("num_ranges", [1, 5, 23])
+def test_rising_alerts_split_across_ranges(spark, num_ranges):
+    """Long rising stretches span whole ranges, so heads resolve over several rounds."""
+    rnd = random.Random(num_ranges)
+    data, expected = [], []
+    for key in ["hot", "cold"]:
+        t, v, rows = 0, 0.0, []
+        for step in range(400 if key == "hot" else 30):
+            t += rnd.choice([200, 400, 900, 1200])
+            v = v + 1.0 if (step // 60) % 2 == 0 else rnd.choice([v - 1.0, v, v + 1.0, 0.0])
+            rows.append((t, v))
+        data += [(key, t_, i, v_) for i, (t_, v_) in enumerate(rows)]
+        expected += [(key, a) for a in brute_rising(rows, 1000)]
+    df = spark.createDataFrame(data, "k string, t long, id long, v double")
+    got = sorted(
+        (r["k"], r["alert_ms"])
+        for r in timers.rising_alerts(df, "k", "t", "v", "id", 1000, num_ranges=num_ranges).collect()
+    )
+    assert got == sorted(expected)
