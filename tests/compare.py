@@ -22,6 +22,8 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -48,7 +50,7 @@ def rows(pdf: pd.DataFrame, columns: list[str]) -> Counter:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same(df, sql: str, root: str, name: str = "") -> None:
