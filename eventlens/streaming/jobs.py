@@ -1,7 +1,6 @@
 """Structured Streaming forms of the jobs.
 
-Each ``start_*``-style builder takes streaming DataFrames and output folders and returns
-a ``DataStreamWriter``; each job ``name(spark, root, out=None)`` reads its table from
+Each job ``name(spark, root, out=None)`` reads its table from
 ``root`` as a file stream, runs the query with ``Trigger.AvailableNow`` and a checkpoint
 under ``out``, and returns the final sink table. Calling a job again with the same ``out``
 resumes from its checkpoint: committed input is not re-read, and replayed micro-batches
@@ -28,9 +27,15 @@ from eventlens.operators.text import tokenize
 from eventlens.operators.timers import PeriodicCount, RisingAlert
 from eventlens.operators.transforms import threshold_alarm
 from eventlens.session import scratch_path
-from eventlens.sources.sinks import read_upsert_table, upsert
 from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import each_batch, read_batches, run_available_now, write_batch
+from eventlens.streaming.runner import (
+    each_batch,
+    latest_per_key,
+    read_batches,
+    run_available_now,
+    write_batch,
+    write_changes,
+)
 
 CLEAN_SCHEMA = "reading_id BIGINT, sensor_id STRING, ts TIMESTAMP, temperature DOUBLE, ingest_ts TIMESTAMP"
 EVENT_SCHEMA = "line_id BIGINT, channel STRING, key STRING, ts TIMESTAMP, received_ts TIMESTAMP"
@@ -134,30 +139,33 @@ def streaming_parse_event_lines(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------- aggregations
 
 
-def _upsert_sink(out: str, keys: list[str], newer: list[str]):
+def _changelog_sink(out: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, out, keys, newer)
+        write_changes(batch, out, batch_id)
 
     return sink
 
 
 def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Running word totals over a stream of lines, upserted into a table after each batch."""
+    """Running word totals over a stream of lines; each batch appends the totals it changed.
+
+    The result table is a changelog: the current total of a word is its row from the
+    latest batch, so a batch costs its own size, never a rewrite of the table.
+    """
     out = _out(spark, out, "stream_words")
     tokens = tokenize(stream_table(spark, root, "text_lines"), "value", token_col="word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     run_available_now(
-        counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out}/totals", ["word"], ["n"])),
+        counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/totals")),
         f"{out}/_checkpoint",
     )
-    table = read_upsert_table(spark, f"{out}/totals")
-    return table if table is not None else spark.createDataFrame([], "word STRING, n BIGINT")
+    return latest_per_key(spark, f"{out}/totals", "word STRING, n BIGINT", ["word"])
 
 
 def streaming_tumbling_avg(
     spark: SparkSession, root: str, out: str | None = None, size: str = "5 seconds"
 ) -> DataFrame:
-    """Per-sensor window means over a readings stream, upserted per window into a table.
+    """Per-sensor window means over a readings stream, kept once per window in a changelog.
 
     The watermark only bounds state: readings up to ``LATE_READING_DELAY`` behind the
     newest event time still update their window, and every window's latest mean is kept
@@ -177,12 +185,16 @@ def streaming_tumbling_avg(
         "sensor_id", "avg_temp", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
     )
     run_available_now(
-        means.writeStream.outputMode("update").foreachBatch(
-            _upsert_sink(f"{out}/means", ["sensor_id", "window_start"], ["n"])
-        ),
+        means.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/means")),
         f"{out}/_checkpoint",
     )
-    return read_upsert_table(spark, f"{out}/means").select("sensor_id", "avg_temp", "window_start", "window_end")
+    table = latest_per_key(
+        spark,
+        f"{out}/means",
+        "sensor_id STRING, avg_temp DOUBLE, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT",
+        ["sensor_id", "window_start"],
+    )
+    return table.select("sensor_id", "avg_temp", "window_start", "window_end")
 
 
 def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -196,10 +208,10 @@ def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None =
     )
     state = rows.groupBy("sensor_id").agg(F.min("temperature").alias("min_temp"), F.count(F.lit(1)).alias("n"))
     run_available_now(
-        state.writeStream.outputMode("update").foreachBatch(_upsert_sink(f"{out}/state", ["sensor_id"], ["n"])),
+        state.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/state")),
         f"{out}/_checkpoint",
     )
-    return read_upsert_table(spark, f"{out}/state")
+    return latest_per_key(spark, f"{out}/state", "sensor_id STRING, min_temp DOUBLE, n BIGINT", ["sensor_id"])
 
 
 def streaming_event_window_count(

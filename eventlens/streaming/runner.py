@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.sources.sinks import table_exists
@@ -48,6 +49,27 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def write_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's changed rows to a changelog table, tagged with the batch id.
+
+    Cost is proportional to the batch, not to the table; replays overwrite their folder.
+    """
+    write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, batch_id)
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current state of a changelog table: per key, the row of the latest batch.
+
+    Readers pay one aggregation; writers never rewrite earlier batches.
+    """
+    changes = read_batches(spark, path, f"{schema}, batch_id BIGINT").drop("batch")
+    value_cols = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("__row")
+    )
+    return latest.select(*keys, "__row.*")
+
+
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Run ``fn`` on a persisted micro-batch, so several sinks share one read of it."""
 
