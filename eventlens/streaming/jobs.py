@@ -723,3 +723,36 @@ def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema("reading_id BIGINT, sensor_id STRING, ts TIMESTAMP, temperature DOUBLE").parquet(
         f"{out}/passed"
     )
+
+
+def pending_periodic_firings(spark: SparkSession, out: str) -> DataFrame:
+    """Timers still pending in the checkpointed state of ``streaming_periodic_count``.
+
+    Reads the state store of the query's checkpoint (Spark's state data source) and
+    returns each pending timer as the firing it becomes when the input ends.
+    """
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    return state.where(F.col("value.groupState.due") >= 0).select(
+        F.col("key.sensor_id").alias("sensor_id"),
+        F.timestamp_micros(F.col("value.groupState.due")).alias("fire_ts"),
+        F.col("value.groupState.count").alias("n"),
+    )
+
+
+def periodic_count_resumable(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    sensor: str = "sn-core-01",
+    period_ms: int = 10_000,
+) -> DataFrame:
+    """Checkpointed periodic count of one sensor; the end of the input fires the last timer.
+
+    Runs (or resumes) ``streaming_periodic_count`` over everything available, then adds
+    the timer still pending in the committed state. Stopping and restarting changes
+    nothing: firings already written are not repeated, and the pending timer is read from
+    the latest checkpoint, never written to the sink.
+    """
+    out = _out(spark, out, "periodic_resumable")
+    fired = streaming_periodic_count(spark, root, out, sensor, period_ms)
+    return fired.unionByName(pending_periodic_firings(spark, out))

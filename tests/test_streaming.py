@@ -92,3 +92,17 @@ def test_rising_alert_stream_matches_table_on_closed_deadlines(spark, scratch_di
     got = sorted(r["alert_ts"].replace(tzinfo=UTC).timestamp() if r["alert_ts"].tzinfo is None
                  else r["alert_ts"].timestamp() for r in jobs.streaming_rising_alert(spark, root, out).collect())
     assert got == [2.3, 4.7]
+
+
+def test_resumable_periodic_count_equals_table_form(spark, scratch_dir):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    secs = [1, 4, 9, 13, 23, 24, 40, 41, 55, 56.5]
+    rows = [(i + 1, "sn-core-01", 0, 1.0, BASE + dt.timedelta(seconds=s)) for i, s in enumerate(secs)]
+    rows.append((99, "other", 0, 1.0, BASE))
+    put(root, "readings.parquet", rows[:5], READINGS)
+    jobs.periodic_count_resumable(spark, root, out)
+    put(root, "readings-2.parquet", rows[5:], READINGS)
+    resumed = as_set(jobs.periodic_count_resumable(spark, root, out), ["fire_ts", "n"])
+    whole = f"{scratch_dir}/whole"
+    put(whole, "readings.parquet", rows, READINGS)
+    assert resumed == as_set(readings.periodic_count(spark, whole), ["fire_ts", "n"])
