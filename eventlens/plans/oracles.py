@@ -338,13 +338,14 @@ trimmed AS (
   FROM text_lines
 ),
 toks AS (
-  SELECT line_id, source,
+  SELECT line_id, source, received_ts,
          CASE WHEN value <> '' AND tr = '' THEN []::VARCHAR[]
               ELSE regexp_split_to_array(tr, '[ \\t\\n\\x0B\\f\\r]') END AS t
   FROM trimmed
 ),
 tokens AS (
-  SELECT line_id, source, (generate_subscripts(t, 1) - 1)::INTEGER AS pos, unnest(t) AS token FROM toks
+  SELECT line_id, source, received_ts, (generate_subscripts(t, 1) - 1)::INTEGER AS pos, unnest(t) AS token
+  FROM toks
 )"""
 
 TOKENIZE_LINES_SQL = f"WITH {LINE_TOKENS} SELECT line_id, pos, token FROM tokens"
@@ -405,6 +406,13 @@ UNION ALL
 SELECT name, kind, value, name || ' is ' || value || ' years old' FROM person_attributes WHERE kind = 'age'
 """
 
+WINDOWED_WORD_COUNT_SQL = f"""
+WITH {LINE_TOKENS},
+w AS (SELECT token, epoch_us(received_ts) - epoch_us(received_ts) % 5000000 AS ws FROM tokens)
+SELECT token AS word, make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, count(*) AS n
+FROM w GROUP BY token, ws
+"""
+
 SENSOR_MIN_STATE_SQL = """
 SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
@@ -454,6 +462,7 @@ ORACLES: dict[str, str] = {
     "click_browse_pairs_per_user": CLICK_BROWSE_PAIRS_PER_USER_SQL,
     "action_window_join": ACTION_WINDOW_JOIN_SQL,
     "attribute_co_map": ATTRIBUTE_CO_MAP_SQL,
+    "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,
     "streaming_freezing_alarm": FREEZING_ALARM_SQL,
     "streaming_parse_event_lines": PARSE_EVENT_LINES_SQL,

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.time import floor_ms, ts_from_ms
 from eventlens.operators.parsing import parse_key_time
-from eventlens.operators.text import tokenize
+from eventlens.operators.text import tokenize, windowed_word_count
 from eventlens.operators.timers import PeriodicCount, RisingAlert
 from eventlens.operators.transforms import threshold_alarm
 from eventlens.session import scratch_path
@@ -756,3 +756,34 @@ def periodic_count_resumable(
     out = _out(spark, out, "periodic_resumable")
     fired = streaming_periodic_count(spark, root, out, sensor, period_ms)
     return fired.unionByName(pending_periodic_firings(spark, out))
+
+
+def socket_windowed_word_count(
+    spark: SparkSession, root: str, out: str | None = None, size: str = "5 seconds", state_delay: str = "1 minute"
+) -> DataFrame:
+    """Count words per tumbling window of arrival time over a stream of lines.
+
+    Lines are tokenised as in the batch word count and counted per word and window of
+    ``received_ts``. Every micro-batch appends the counts it changed to a changelog table
+    sink; the table's latest row per (word, window) is the window's count, so every window
+    of the input appears once. The watermark on the arrival time only evicts state of
+    windows older than ``state_delay`` behind the newest arrival.
+    """
+    out = _out(spark, out, "stream_window_words")
+    tokens = tokenize(
+        stream_table(spark, root, "text_lines").withWatermark("received_ts", state_delay),
+        "value",
+        keep=["received_ts"],
+        token_col="word",
+    )
+    counts = windowed_word_count(tokens, "received_ts", size)
+    run_available_now(
+        counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/counts")),
+        f"{out}/_checkpoint",
+    )
+    return latest_per_key(
+        spark,
+        f"{out}/counts",
+        "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT",
+        ["word", "window_start"],
+    ).select("word", "window_start", "window_end", "n")
