@@ -63,3 +63,14 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Newline-delimited text files as rows of ``value``, one per line, with their ``file``.
+
+    With ``streaming`` the folder is watched and every new file becomes new input.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(path).withColumn("file", F.input_file_name())

@@ -202,3 +202,34 @@ def test_rising_alerts_split_across_ranges(spark, num_ranges):
         for r in timers.rising_alerts(df, "k", "t", "v", "id", 1000, num_ranges=num_ranges).collect()
     )
     assert got == sorted(expected)
+
+
+def test_running_fold_keeps_minimum_with_placeholder_time(spark):
+    from eventlens.operators.running import running_fold
+
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 7.0), ("a", 3, 3.0), ("b", 1, 1.0)], "k string, t long, v double")
+
+    def keep_min(acc, row):
+        return {"k": row["k"], "t": 0, "v": min(acc["v"], row["v"])}
+
+    got = sorted(tuple(r) for r in running_fold(df, "k", ["t"], keep_min, "k string, t long, v double").collect())
+    assert got == [("a", 0, 3.0), ("a", 0, 5.0), ("a", 1, 5.0), ("b", 1, 1.0)]
+
+
+def test_running_aggregate_sum_per_key(spark):
+    from eventlens.operators.running import running_aggregate
+
+    df = spark.createDataFrame([("a", i, float(i)) for i in range(1, 6)] + [("b", 1, 10.0)], "k string, t long, v double")
+    got = sorted(
+        (r["k"], r["t"], r["total"])
+        for r in running_aggregate(df, ["k"], ["t"], {"total": ("sum", "v")}).collect()
+    )
+    assert got == [("a", 1, 1.0), ("a", 2, 3.0), ("a", 3, 6.0), ("a", 4, 10.0), ("a", 5, 15.0), ("b", 1, 10.0)]
+
+
+def test_read_lines(spark, scratch_dir):
+    from eventlens.sources.tables import read_lines
+
+    with open(f"{scratch_dir}/feed.txt", "w") as fh:
+        fh.write("hello world\n\nhello\n")
+    assert [r["value"] for r in read_lines(spark, f"{scratch_dir}/feed.txt").collect()] == ["hello world", "", "hello"]
