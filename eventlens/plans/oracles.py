@@ -413,6 +413,28 @@ SELECT token AS word, make_timestamp(ws) AS window_start, make_timestamp(ws + 50
 FROM w GROUP BY token, ws
 """
 
+SENSOR_GAP_REPORT_SQL = f"""
+WITH {KEYED_READINGS},
+g AS (SELECT sensor_id, ts_ms, lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, reading_id) AS prev_ms FROM keyed)
+SELECT sensor_id, make_timestamp(prev_ms * 1000) AS gap_start, make_timestamp(ts_ms * 1000) AS gap_end,
+       ts_ms - prev_ms AS gap_ms
+FROM g WHERE ts_ms - prev_ms > 60000
+"""
+
+GATE_OPEN_INTERVALS_SQL = """
+WITH c AS (SELECT * FROM gate_commands WHERE duration_ms > 0),
+e AS (SELECT sensor_id, ts_ms AS t, 1 AS rk, command_id FROM c
+      UNION ALL SELECT sensor_id, ts_ms + duration_ms, 0, command_id FROM c),
+s AS (SELECT *, rk = 1 AND coalesce(lag(rk) OVER w = 0, true) AS starts FROM e
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY t, rk, command_id)),
+p AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY sensor_id ORDER BY t, rk, command_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period FROM s)
+SELECT sensor_id, make_timestamp(min(t) FILTER (WHERE starts) * 1000) AS open_ts,
+       make_timestamp(min(t) FILTER (WHERE rk = 0) * 1000) AS close_ts,
+       arg_min(command_id, t) FILTER (WHERE starts) AS command_id
+FROM p WHERE period > 0 GROUP BY sensor_id, period
+"""
+
 SENSOR_MIN_STATE_SQL = """
 SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
@@ -462,6 +484,8 @@ ORACLES: dict[str, str] = {
     "click_browse_pairs_per_user": CLICK_BROWSE_PAIRS_PER_USER_SQL,
     "action_window_join": ACTION_WINDOW_JOIN_SQL,
     "attribute_co_map": ATTRIBUTE_CO_MAP_SQL,
+    "sensor_gap_report": SENSOR_GAP_REPORT_SQL,
+    "gate_open_intervals": GATE_OPEN_INTERVALS_SQL,
     "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,
     "streaming_freezing_alarm": FREEZING_ALARM_SQL,

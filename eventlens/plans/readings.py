@@ -438,3 +438,52 @@ def gated_window_avg(spark: SparkSession, root: str, size_ms: int = 5000) -> Dat
         [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temp")],
     )
     return _window_output(agg, ["n", "avg_temp"])
+
+
+def sensor_gap_report(spark: SparkSession, root: str, min_gap_ms: int = 60_000) -> DataFrame:
+    """Per sensor, every silence longer than ``min_gap_ms`` between consecutive readings.
+
+    Readings are ordered by event time (then id); a gap runs from one reading's time to
+    the next reading's time. The previous reading per sensor comes from a keyed prefix
+    scan, so a busy sensor is spread over many tasks.
+    Columns: ``sensor_id``, ``gap_start``, ``gap_end``, ``gap_ms``.
+    """
+    rows = keyed_readings(spark, root).dropDuplicates(["reading_id"]).select("reading_id", "sensor_id", "ts_ms")
+    scanned = prefix_scan(rows, ["ts_ms", "reading_id"], [Scan("prev_ms", "last", "ts_ms")], keys=["sensor_id"])
+    gap = F.col("ts_ms") - F.col("prev_ms")
+    return scanned.where(gap > F.lit(min_gap_ms)).select(
+        "sensor_id", ts_from_ms("prev_ms").alias("gap_start"), ts_from_ms("ts_ms").alias("gap_end"), gap.alias("gap_ms")
+    )
+
+
+def gate_open_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, the periods its gate was open, with the command that opened each.
+
+    A valid command (positive duration) opens the gate at its time and closes it at time
+    plus duration; any close ends the period, even when a later command reopened the gate
+    in between. At one instant closes come before opens. A period starts at an open that
+    finds the gate closed and ends at the first close after it.
+    Columns: ``sensor_id``, ``open_ts``, ``close_ts``, ``command_id``.
+    """
+    commands = read_table(spark, root, "gate_commands").where(F.col("duration_ms") > 0)
+    opens = commands.select("sensor_id", F.col("ts_ms").alias("t"), F.lit(1).alias("rank"), "command_id")
+    closes = commands.select(
+        "sensor_id", (F.col("ts_ms") + F.col("duration_ms")).alias("t"), F.lit(0).alias("rank"), "command_id"
+    )
+    edges = opens.unionByName(closes)
+    order = ["t", "rank", "command_id"]
+    before = prefix_scan(
+        edges, order, [Scan("prev_rank", "last", "rank")], keys=["sensor_id"]
+    ).withColumn("starts", (F.col("rank") == 1) & F.coalesce(F.col("prev_rank") == 0, F.lit(True)))
+    periods = prefix_scan(
+        before, order, [Scan("period", "sum", F.col("starts").cast("long"))], keys=["sensor_id"], inclusive=True
+    ).where(F.col("period") > 0)
+    return (
+        periods.groupBy("sensor_id", "period")
+        .agg(
+            F.min(F.when(F.col("starts"), F.col("t"))).alias("open_ms"),
+            F.min(F.when(F.col("rank") == 0, F.col("t"))).alias("close_ms"),
+            F.min_by(F.col("command_id"), F.when(F.col("starts"), F.col("t"))).alias("command_id"),
+        )
+        .select("sensor_id", ts_from_ms("open_ms").alias("open_ts"), ts_from_ms("close_ms").alias("close_ts"), "command_id")
+    )

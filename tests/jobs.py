@@ -47,6 +47,8 @@ JOBS = {
     "click_browse_pairs_per_user": actions.click_browse_pairs_per_user,
     "action_window_join": actions.action_window_join,
     "attribute_co_map": attributes.attribute_co_map,
+    "sensor_gap_report": readings.sensor_gap_report,
+    "gate_open_intervals": readings.gate_open_intervals,
     "socket_windowed_word_count": streaming.socket_windowed_word_count,
     "streaming_readings_ingest": streaming.streaming_readings_ingest,
     "streaming_freezing_alarm": streaming.streaming_freezing_alarm,
