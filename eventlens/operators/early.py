@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import ts_from_ms
 from eventlens.operators.windows import with_tumbling_window
 
 
@@ -153,10 +152,3 @@ def early_counts_clock(
         "n",
         "is_final",
     )
-
-
-def window_bounds_ts(df: DataFrame) -> DataFrame:
-    """Replace millisecond window bounds by ``window_start`` and ``window_end`` timestamps."""
-    return df.withColumn("window_start", ts_from_ms("window_start_ms")).withColumn(
-        "window_end", ts_from_ms("window_end_ms")
-    ).drop("window_start_ms", "window_end_ms")

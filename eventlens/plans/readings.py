@@ -21,7 +21,7 @@ from eventlens.functions.time import floor_ms, ts_from_ms
 from eventlens.operators import early as early_ops
 from eventlens.operators import joins, timers
 from eventlens.operators.scan import Scan, prefix_scan
-from eventlens.operators.transforms import tag_route, threshold_alarm
+from eventlens.operators.transforms import filter_rows, project, tag_route, threshold_alarm
 from eventlens.operators.watermark import arrival_max_before, watermark_ms
 from eventlens.operators.windows import window_aggregate, window_bounds
 from eventlens.session import scratch_path
@@ -130,12 +130,12 @@ def clean_merged_readings(spark: SparkSession, out: str) -> DataFrame:
 
 def sensor_id_projection(spark: SparkSession, root: str) -> DataFrame:
     """Every reading mapped to its ``sensor_id``: one row per input row, nulls kept."""
-    return raw_readings(spark, root).select("sensor_id")
+    return project(raw_readings(spark, root), ["sensor_id"])
 
 
 def single_sensor_filter(spark: SparkSession, root: str, sensor: str = CORE_SENSOR) -> DataFrame:
     """All rows (copies included) of one sensor, compared exactly."""
-    return raw_readings(spark, root).where(F.col("sensor_id") == F.lit(sensor))
+    return filter_rows(raw_readings(spark, root), F.col("sensor_id") == F.lit(sensor))
 
 
 def readings_union(spark: SparkSession, root: str, sensors: Sequence[str] = CORE_SENSORS) -> DataFrame:

@@ -7,7 +7,6 @@ That table lives in the shared folder the cluster names in ``spark.checkpoint.di
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,12 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one intermediate table."""
     return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,7 +121,3 @@ def append_unseen(
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(pending), jvm.org.apache.hadoop.fs.Path(final)):
         raise OSError(f"could not commit delivery {pending}")
     return final
-
-
-def union_tables(dfs: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)
