@@ -32,7 +32,7 @@ from eventlens.streaming.runner import (
     each_batch,
     latest_per_key,
     read_batches,
-    run_available_now,
+    run_stream,
     write_batch,
     write_changes,
 )
@@ -86,7 +86,7 @@ def streaming_readings_ingest(spark: SparkSession, root: str, out: str | None =
         )
         write_batch(batch.where(~_valid_reading()), f"{out}/reject", batch_id)
 
-    run_available_now(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA).drop("batch")
 
 
@@ -107,7 +107,7 @@ def streaming_freezing_alarm(
         write_batch(batch.select("reading_id", "sensor_id", "temperature", "is_alarm"), f"{out}/main", batch_id)
         write_batch(batch.where("is_alarm").select("sensor_id"), f"{out}/alarm", batch_id)
 
-    run_available_now(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     return read_batches(
         spark, f"{out}/main", "reading_id BIGINT, sensor_id STRING, temperature DOUBLE, is_alarm BOOLEAN"
     ).drop("batch")
@@ -132,7 +132,7 @@ def streaming_parse_event_lines(spark: SparkSession, root: str, out: str | None
             batch_id,
         )
 
-    run_available_now(parsed.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(parsed.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/events", EVENT_SCHEMA).drop("batch")
 
 
@@ -155,7 +155,7 @@ def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None
     out = _out(spark, out, "stream_words")
     tokens = tokenize(stream_table(spark, root, "text_lines"), "value", token_col="word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    run_available_now(
+    run_stream(
         counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/totals")),
         f"{out}/_checkpoint",
     )
@@ -184,7 +184,7 @@ def streaming_tumbling_avg(
     ).select(
         "sensor_id", "avg_temp", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
     )
-    run_available_now(
+    run_stream(
         means.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/means")),
         f"{out}/_checkpoint",
     )
@@ -207,7 +207,7 @@ def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None =
         .dropDuplicatesWithinWatermark(["reading_id"])
     )
     state = rows.groupBy("sensor_id").agg(F.min("temperature").alias("min_temp"), F.count(F.lit(1)).alias("n"))
-    run_available_now(
+    run_stream(
         state.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/state")),
         f"{out}/_checkpoint",
     )
@@ -230,7 +230,7 @@ def streaming_event_window_count(
         .agg(F.count(F.lit(1)).alias("n"))
         .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
-    run_available_now(
+    run_stream(
         counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/counts"),
         f"{out}/_checkpoint",
     )
@@ -245,7 +245,7 @@ def _batch_updates(
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch_id", F.lit(batch_id)), f"{out}/updates", batch_id)
 
-    run_available_now(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
     return read_batches(
         spark,
         f"{out}/updates",
@@ -334,7 +334,7 @@ def _timer_aggregate(rows: DataFrame, clock: str, delay_ms: int, out: str) -> Da
         .agg(F.count(F.lit(1)).alias("timers"))
         .select("key", "fire_ts")
     )
-    run_available_now(
+    run_stream(
         fired.writeStream.outputMode("append").format("parquet").option("path", f"{out}/fired"),
         f"{out}/_checkpoint",
     )
@@ -394,7 +394,7 @@ def streaming_interval_join(
     ).select(
         F.col("click_user").alias("user_id"), "click_id", "browse_id", "click_ts", "browse_ts"
     )
-    run_available_now(
+    run_stream(
         pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs"),
         f"{out}/_checkpoint",
     )
@@ -413,7 +413,7 @@ def streaming_window_join(
     pairs = clicks.join(
         browses, F.expr("click_user = browse_user AND click_w = browse_w"), "inner"
     ).select(F.col("click_user").alias("user_id"), F.col("click_w.start").alias("window_start"), "click_id", "browse_id")
-    run_available_now(
+    run_stream(
         pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs"),
         f"{out}/_checkpoint",
     )
@@ -463,7 +463,7 @@ def streaming_union_watermark(spark: SparkSession, root: str, out: str | None =
     tagged = with_batch_watermark(a.unionByName(b)).select(
         "line_id", "channel", "key", F.timestamp_millis("watermark_ms").alias("watermark")
     )
-    run_available_now(
+    run_stream(
         tagged.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
         f"{out}/_checkpoint",
     )
@@ -483,7 +483,7 @@ def streaming_late_row_split(spark: SparkSession, root: str, out: str | None = N
         write_batch(rows.where(~F.col("is_late")), f"{out}/main", batch_id)
         write_batch(rows.where("is_late"), f"{out}/late", batch_id)
 
-    run_available_now(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     schema = "line_id BIGINT, key STRING, ts TIMESTAMP, is_late BOOLEAN"
     return read_batches(spark, f"{out}/main", schema).unionByName(read_batches(spark, f"{out}/late", schema)).drop(
         "batch"
@@ -509,7 +509,7 @@ def streaming_late_window_split(
         partial = batch.where(~F.col("is_late")).groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
         write_batch(partial, f"{out}/partials", batch_id)
 
-    run_available_now(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     partials = read_batches(spark, f"{out}/partials", "key STRING, window_start_ms BIGINT, n BIGINT")
     return partials.groupBy("key", "window_start_ms").agg(F.sum("n").alias("n")).select(
         "key",
@@ -580,7 +580,7 @@ def streaming_rising_alert(
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     ).select("sensor_id", ts_from_ms("alert_ms").alias("alert_ts"))
-    run_available_now(
+    run_stream(
         alerts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/alerts"),
         f"{out}/_checkpoint",
     )
@@ -648,7 +648,7 @@ def streaming_periodic_count(
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     ).select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"), "n")
-    run_available_now(
+    run_stream(
         fired.writeStream.outputMode("append").format("parquet").option("path", f"{out}/fired"),
         f"{out}/_checkpoint",
     )
@@ -716,7 +716,7 @@ def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None)
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     ).select("reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "temperature")
-    run_available_now(
+    run_stream(
         passed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/passed"),
         f"{out}/_checkpoint",
     )
@@ -777,7 +777,7 @@ def socket_windowed_word_count(
         token_col="word",
     )
     counts = windowed_word_count(tokens, "received_ts", size)
-    run_available_now(
+    run_stream(
         counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/counts")),
         f"{out}/_checkpoint",
     )

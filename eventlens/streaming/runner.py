@@ -1,8 +1,8 @@
 """Running streaming jobs to completion and reading their sinks back.
 
-A job here is a Structured Streaming query over a file source. ``run_available_now``
-starts it with ``Trigger.AvailableNow`` (process everything present, then stop), waits,
-and surfaces failures. Re-running with the same checkpoint location resumes where the
+A job here is a Structured Streaming query over a file source. ``run_stream`` starts it
+with ``Trigger.AvailableNow`` (process everything present, then stop), waits, and
+surfaces failures; a session setting switches it to a live processing-time trigger. Re-running with the same checkpoint location resumes where the
 previous run stopped: files already committed in the checkpoint are not read again.
 
 Sinks written from ``foreachBatch`` put every micro-batch in its own ``batch=<id>``
@@ -21,13 +21,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlens.sources.sinks import table_exists
 
 DEFAULT_TIMEOUT_S = 900
+LIVE_TRIGGER_CONF = "eventlens.streaming.triggerInterval"
 
 
-def run_available_now(
+def run_stream(
     writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S
 ) -> StreamingQuery:
-    """Start ``writer`` on all available input and wait until it stops."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start ``writer`` with its checkpoint.
+
+    By default the query processes all available input (``Trigger.AvailableNow``) and this
+    call waits until it stops. When the session sets ``eventlens.streaming.triggerInterval``
+    (for example ``"10 seconds"``), the query instead runs live with that processing-time
+    trigger and the call returns at once; every trigger commits a checkpoint. A job's
+    returned table is then a snapshot of its sink at that moment; read the sink again
+    (for example with ``latest_per_key``) to see later batches.
+    """
+    spark = SparkSession.getActiveSession()
+    interval = spark.conf.get(LIVE_TRIGGER_CONF, None) if spark is not None else None
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from eventlens.plans import readings
 from eventlens.streaming import jobs
+from eventlens.streaming.runner import latest_per_key
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -106,3 +107,22 @@ def test_resumable_periodic_count_equals_table_form(spark, scratch_dir):
     whole = f"{scratch_dir}/whole"
     put(whole, "readings.parquet", rows, READINGS)
     assert resumed == as_set(readings.periodic_count(spark, whole), ["fire_ts", "n"])
+
+
+def test_live_mode_keeps_running_until_stopped(spark, scratch_dir):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    put(root, "text_lines.parquet", [(1, "tap-01", BASE, "x y x")], TEXT)
+    spark.conf.set("eventlens.streaming.triggerInterval", "1 second")
+    try:
+        jobs.streaming_word_count_totals(spark, root, out)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        put(root, "text_lines-2.parquet", [(2, "tap-01", BASE, "x")], TEXT)
+        query.processAllAvailable()
+        assert query.isActive
+        totals = latest_per_key(spark, f"{out}/totals", "word STRING, n BIGINT", ["word"])
+        assert as_set(totals, ["word", "n"]) == [("x", 3), ("y", 1)]
+    finally:
+        spark.conf.unset("eventlens.streaming.triggerInterval")
+        for q in spark.streams.active:
+            q.stop()
