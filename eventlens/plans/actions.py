@@ -77,3 +77,12 @@ def action_window_join(spark: SparkSession, root: str, size_ms: int = 10_000) ->
     clicks, browses = clicks_and_browses(spark, root)
     pairs = joins.window_join(clicks, browses, ["user_id"], "click_ms", "browse_ms", size_ms)
     return pairs.select("user_id", ts_from_ms("window_start_ms").alias("window_start"), "click_id", "browse_id")
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "click_expand",
+    "click_browse_interval_join",
+    "click_browse_pairs_per_user",
+    "action_window_join",
+)

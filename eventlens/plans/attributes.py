@@ -27,3 +27,9 @@ def attribute_co_map(spark: SparkSession, root: str) -> DataFrame:
     name, value = F.col("name"), F.col("value")
     text = F.when(F.col("kind") == "weight", describe_weight(name, value)).otherwise(describe_age(name, value))
     return rows.select("name", "kind", "value", text.alias("text"))
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "attribute_co_map",
+)

@@ -142,8 +142,8 @@ def late_window_split(
 ) -> DataFrame:
     """Count events per key and window; divert events of closed windows to a side output.
 
-    The late events are written unchanged to ``<out>/output=late``; the window counts of
-    the remaining events to ``<out>/output=counts`` and returned.
+    The late events are written unchanged to ``<out>/late``; the window counts of the
+    remaining events to ``<out>/counts`` and returned.
     """
     out = out or scratch_path(spark, "late_window_split")
     marked = events_with_max_before(spark, root).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
@@ -231,3 +231,23 @@ def arrival_followups(spark: SparkSession, root: str, delay_ms: int = 10_000) ->
     return followups(rows, ["key"], "arrival_us", delay_ms * 1000).select(
         "key", F.timestamp_micros("fire_ms").alias("fire_ts")
     )
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "parse_event_lines",
+    "event_lines_reject_summary",
+    "bounded_watermark_per_row",
+    "ascending_watermark_per_row",
+    "union_watermark_per_row",
+    "event_time_window_count",
+    "custom_watermark_window_count",
+    "late_row_split",
+    "late_window_split",
+    "lateness_report_per_key",
+    "allowed_lateness_counts",
+    "window_count_upsert",
+    "early_counts_event_time",
+    "event_followups",
+    "arrival_followups",
+)

@@ -487,3 +487,32 @@ def gate_open_intervals(spark: SparkSession, root: str) -> DataFrame:
         )
         .select("sensor_id", ts_from_ms("open_ms").alias("open_ts"), ts_from_ms("close_ms").alias("close_ts"), "command_id")
     )
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "readings_ingest",
+    "readings_incremental_merge",
+    "sensor_id_projection",
+    "single_sensor_filter",
+    "readings_union",
+    "freezing_alarm",
+    "alarm_counts_per_window",
+    "tumbling_avg_temp",
+    "tumbling_avg_arrival_time",
+    "tumbling_min_max_temp",
+    "sliding_min_temp",
+    "sensor_window_profile",
+    "sensor_running_min",
+    "sensor_running_reduce",
+    "late_readings_audit",
+    "readings_late_corrected_avg",
+    "rising_temp_alert",
+    "rising_alerts_per_hour",
+    "early_counts_clock",
+    "periodic_count",
+    "timed_gate",
+    "gated_window_avg",
+    "sensor_gap_report",
+    "gate_open_intervals",
+)

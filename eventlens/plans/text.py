@@ -72,3 +72,13 @@ def task_context_map(spark: SparkSession, root: str) -> DataFrame:
         TaggingFunction,
         "line_id bigint, value string, task string",
     )
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "tokenize_lines",
+    "word_count_totals",
+    "word_count_per_source",
+    "batch_word_running_count",
+    "task_context_map",
+)

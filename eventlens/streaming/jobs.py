@@ -787,3 +787,30 @@ def socket_windowed_word_count(
         "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT",
         ["word", "window_start"],
     ).select("word", "window_start", "window_end", "n")
+
+
+# Jobs of this module that take (spark, root).
+JOBS = (
+    "streaming_readings_ingest",
+    "streaming_freezing_alarm",
+    "streaming_parse_event_lines",
+    "streaming_word_count_totals",
+    "streaming_tumbling_avg",
+    "streaming_sensor_min_state",
+    "streaming_event_window_count",
+    "streaming_allowed_lateness",
+    "streaming_early_counts",
+    "streaming_early_counts_clock",
+    "streaming_event_followups",
+    "streaming_arrival_followups",
+    "streaming_interval_join",
+    "streaming_window_join",
+    "streaming_union_watermark",
+    "streaming_late_row_split",
+    "streaming_late_window_split",
+    "streaming_rising_alert",
+    "streaming_periodic_count",
+    "streaming_timed_gate",
+    "periodic_count_resumable",
+    "socket_windowed_word_count",
+)
