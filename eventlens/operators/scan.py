@@ -8,8 +8,10 @@ balanced ranges and finishes the scan in three distributed steps:
 
 1. ``repartitionByRange`` over ``keys + order`` cuts the rows into ``n`` contiguous,
    sampled-balanced ranges (a hot key is spread over many ranges). The ranges are written
-   once to the shared checkpoint folder, so every later pass sees the same range numbers
-   even if an executor is lost and a stage is recomputed.
+   once to the shared checkpoint folder, bucketed by range number, so every later pass
+   sees the same range numbers even if an executor is lost and a stage is recomputed, and
+   Spark knows the rows are already partitioned by range: steps 2 and 3 run without
+   another exchange of the rows.
 2. Each (range, key) segment is aggregated; a window over those segment rows, ordered by
    range number, gives the aggregate of all earlier ranges of the same key (the carry).
    Only the first key of a range can have rows in earlier ranges, so at most ``n - 1``
@@ -124,6 +126,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, name: str, bucket_col: str, buckets: int) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``bucket_col`` and read it back.
+
+    Reading a bucketed table tells Spark the rows are already hash-partitioned by
+    ``bucket_col``, so later aggregations and windows keyed by it need no exchange. The
+    table is an external table over a fresh folder under the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = f"eventlens_{name.replace('-', '_')}_{path.rsplit('-', 1)[-1]}"
+    df.write.mode("errorifexists").bucketBy(buckets, bucket_col).option("path", path).saveAsTable(table)
+    stored = spark.table(table)
+    # The analysed frame holds the resolved relation (its files and bucketing), so the
+    # catalog entry made above is dropped again; dropping an external table keeps the files.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return stored
+
+
 def prefix_scan(
     df: DataFrame,
     order: Sequence[str],
@@ -151,7 +171,10 @@ def prefix_scan(
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
         .withColumn(_PART, F.spark_partition_id())
     )
-    staged = materialize(staged, "prefix-scan")
+    if spark.conf.get("spark.sql.sources.bucketing.enabled", "true") == "true":
+        staged = materialize_bucketed(staged, "prefix-scan", _PART, n)
+    else:
+        staged = materialize(staged, "prefix-scan")
 
     order_struct = F.struct(*[F.col(c) for c in order])
     segments = staged.groupBy(_PART, *keys).agg(
