@@ -149,15 +149,18 @@ def late_window_split(
     marked = events_with_max_before(spark, root).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
     flagged = with_tumbling_window(marked, "ts_ms", size_ms).withColumn(
         "is_late", lateness.window_closed("window_end_ms", "wm")
-    ).withColumn("ts", ts_from_ms("ts_ms"))
-    flagged.where("is_late").select("line_id", "key", "ts").write.mode("overwrite").parquet(f"{out}/late")
-    counts = (
-        flagged.where(~F.col("is_late"))
-        .groupBy("key", "window_start_ms", "window_end_ms")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", *window_bounds(), "n")
-    )
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    ).withColumn("ts", ts_from_ms("ts_ms")).persist()
+    try:
+        flagged.where("is_late").select("line_id", "key", "ts").write.mode("overwrite").parquet(f"{out}/late")
+        counts = (
+            flagged.where(~F.col("is_late"))
+            .groupBy("key", "window_start_ms", "window_end_ms")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("key", *window_bounds(), "n")
+        )
+        counts.write.mode("overwrite").parquet(f"{out}/counts")
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -199,10 +202,13 @@ def window_count_upsert(
     the greatest count wins, so replaying results leaves the table unchanged.
     """
     out = out or scratch_path(spark, "window_count_upsert")
-    res = _allowed_lateness(spark, root, size_ms, delay_ms, lateness_ms)
+    res = _allowed_lateness(spark, root, size_ms, delay_ms, lateness_ms).persist()
     group = ["key", "window_start_ms", "window_end_ms"]
-    upsert(spark, res.where(~F.col("is_update")).select(*group, "n"), out, group, ["n"])
-    final = upsert(spark, res.where("is_update").select(*group, "n"), out, group, ["n"])
+    try:
+        upsert(spark, res.where(~F.col("is_update")).select(*group, "n"), out, group, ["n"])
+        final = upsert(spark, res.where("is_update").select(*group, "n"), out, group, ["n"])
+    finally:
+        res.unpersist()
     return final.select("key", *window_bounds(), "n")
 
 

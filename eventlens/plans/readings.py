@@ -360,10 +360,14 @@ def readings_late_corrected_avg(
     counted = on_time | (F.col("wm") < last + F.lit(lateness_ms))
     group = ["sensor_id", "window_start_ms", "window_end_ms"]
     aggs = [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temp")]
-    firsts = windowed.where(on_time).groupBy(*group).agg(*aggs)
-    corrected = windowed.where(counted).groupBy(*group).agg(*aggs)
-    upsert(spark, firsts, out, group, ["n"])
-    final = upsert(spark, corrected, out, group, ["n"])
+    windowed = windowed.where(counted).withColumn("__on_time", on_time).persist()
+    try:
+        firsts = windowed.where("__on_time").groupBy(*group).agg(*aggs)
+        corrected = windowed.groupBy(*group).agg(*aggs)
+        upsert(spark, firsts, out, group, ["n"])
+        final = upsert(spark, corrected, out, group, ["n"])
+    finally:
+        windowed.unpersist()
     return _window_output(final, ["n", "avg_temp"])
 
 
