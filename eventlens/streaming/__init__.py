@@ -1,0 +1 @@
+"""Structured Streaming forms of the jobs (``jobs``) and their runner (``runner``)."""
