@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import Scan, prefix_scan
-from eventlens.operators.windows import with_tumbling_window
+from eventlens.operators.windows import dedup_within_groups, with_tumbling_window
 
 
 def interval_join(
@@ -25,6 +25,8 @@ def interval_join(
     lower_ms: int,
     upper_ms: int,
     bucket_ms: int | None = None,
+    left_id: str | None = None,
+    right_id: str | None = None,
 ) -> DataFrame:
     """Inner join of rows with equal ``keys`` and ``left + lower <= right <= left + upper``.
 
@@ -33,6 +35,11 @@ def interval_join(
     ``keys + bucket`` with the exact interval as a residual condition. Each right row is in
     one bucket, so every pair is produced exactly once. Column names of the two sides must
     not clash apart from ``keys``.
+
+    With ``left_id`` / ``right_id``, repeated deliveries of a row (same id, same key and
+    time) are joined once. Copies share their key and bucket, so both sides are
+    hash-partitioned once on ``keys + bucket`` and the duplicate removal and the join reuse
+    that one exchange.
     """
     if lower_ms > upper_ms:
         raise ValueError("lower_ms must not exceed upper_ms")
@@ -41,6 +48,10 @@ def interval_join(
     hi = F.floor((F.col(left_ms) + F.lit(upper_ms)) / F.lit(b))
     l_b = left.withColumn("__bucket", F.explode(F.sequence(lo, hi)))
     r_b = right.withColumn("__bucket", F.floor(F.col(right_ms) / F.lit(b)))
+    if left_id is not None:
+        l_b = dedup_within_groups(l_b, [*keys, "__bucket"], left_id)
+    if right_id is not None:
+        r_b = dedup_within_groups(r_b, [*keys, "__bucket"], right_id)
     cond = [l_b[k] == r_b[k] for k in keys] + [
         l_b["__bucket"] == r_b["__bucket"],
         r_b[right_ms] >= l_b[left_ms] + F.lit(lower_ms),
@@ -59,13 +70,21 @@ def window_join(
     left_ms: str,
     right_ms: str,
     size_ms: int,
+    left_id: str | None = None,
+    right_id: str | None = None,
 ) -> DataFrame:
     """Every pair with equal ``keys`` in the same tumbling window; adds ``window_start_ms``.
 
-    Rows in neighbouring windows never match, however close in time.
+    Rows in neighbouring windows never match, however close in time. With ``left_id`` /
+    ``right_id`` repeated deliveries are joined once, deduplicated inside the join's own
+    hash partitioning on ``keys + window``.
     """
     lw = with_tumbling_window(left, left_ms, size_ms).drop("window_end_ms")
     rw = with_tumbling_window(right, right_ms, size_ms).drop("window_end_ms")
+    if left_id is not None:
+        lw = dedup_within_groups(lw, [*keys, "window_start_ms"], left_id)
+    if right_id is not None:
+        rw = dedup_within_groups(rw, [*keys, "window_start_ms"], right_id)
     return lw.join(rw, [*keys, "window_start_ms"], "inner")
 
 

@@ -21,12 +21,13 @@ def actions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_actions")
 
 
-def _timed(spark: SparkSession, root: str) -> DataFrame:
-    return actions(spark, root).where(F.col("ts_ms").isNotNull()).dropDuplicates(["action_id"])
-
-
 def clicks_and_browses(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rows = _timed(spark, root)
+    """Clicks and browses with an event time, repeats not yet removed.
+
+    The action filter is pushed into the scan, so each side reads and shuffles only its
+    own rows; the joins remove repeated deliveries inside their own exchanges.
+    """
+    rows = actions(spark, root).where(F.col("ts_ms").isNotNull())
     clicks = rows.where(F.col("action") == "click").select(
         "user_id", F.col("action_id").alias("click_id"), F.col("ts_ms").alias("click_ms")
     )
@@ -44,7 +45,10 @@ def click_expand(spark: SparkSession, root: str) -> DataFrame:
 
 def click_browse_pairs(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
     clicks, browses = clicks_and_browses(spark, root)
-    return joins.interval_join(clicks, browses, ["user_id"], "click_ms", "browse_ms", -lookback_ms, 0)
+    return joins.interval_join(
+        clicks, browses, ["user_id"], "click_ms", "browse_ms", -lookback_ms, 0,
+        left_id="click_id", right_id="browse_id",
+    )
 
 
 def click_browse_interval_join(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
@@ -57,7 +61,7 @@ def click_browse_interval_join(spark: SparkSession, root: str, lookback_ms: int
 
 def click_browse_pairs_per_user(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
     """Per user with a click: clicks, clicks with a recent browse, and pairs."""
-    clicks, _ = clicks_and_browses(spark, root)
+    clicks = clicks_and_browses(spark, root)[0].dropDuplicates(["click_id"])
     per_click = click_browse_pairs(spark, root, lookback_ms).groupBy("user_id", "click_id").agg(
         F.count(F.lit(1)).alias("pairs")
     )
@@ -75,7 +79,9 @@ def click_browse_pairs_per_user(spark: SparkSession, root: str, lookback_ms: int
 def action_window_join(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
     """Every click paired with every browse of the same user in the same tumbling window."""
     clicks, browses = clicks_and_browses(spark, root)
-    pairs = joins.window_join(clicks, browses, ["user_id"], "click_ms", "browse_ms", size_ms)
+    pairs = joins.window_join(
+        clicks, browses, ["user_id"], "click_ms", "browse_ms", size_ms, left_id="click_id", right_id="browse_id"
+    )
     return pairs.select("user_id", ts_from_ms("window_start_ms").alias("window_start"), "click_id", "browse_id")
 
 
