@@ -751,7 +751,9 @@ def periodic_count_resumable(
     Runs (or resumes) ``streaming_periodic_count`` over everything available, then adds
     the timer still pending in the committed state. Stopping and restarting changes
     nothing: firings already written are not repeated, and the pending timer is read from
-    the latest checkpoint, never written to the sink.
+    the latest checkpoint, never written to the sink. Every micro-batch commits the state;
+    run live with ``eventlens.streaming.triggerInterval = "10 seconds"`` to checkpoint
+    every 10 s.
     """
     out = _out(spark, out, "periodic_resumable")
     fired = streaming_periodic_count(spark, root, out, sensor, period_ms)

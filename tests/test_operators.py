@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import uuid
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -233,3 +236,35 @@ def test_read_lines(spark, scratch_dir):
     with open(f"{scratch_dir}/feed.txt", "w") as fh:
         fh.write("hello world\n\nhello\n")
     assert [r["value"] for r in read_lines(spark, f"{scratch_dir}/feed.txt").collect()] == ["hello world", "", "hello"]
+
+
+class Marking:
+    """Writes one marker file per setup and per teardown into a folder."""
+
+    folder = ""
+
+    def open(self, task_name):
+        self.task = task_name.replace("/", "_")
+        open(os.path.join(self.folder, f"open__{self.task}__{uuid.uuid4().hex}"), "w").close()
+
+    def map(self, batch, task_name):
+        return pd.DataFrame({"id": batch["id"]})
+
+    def close(self):
+        open(os.path.join(self.folder, f"close__{self.task}__{uuid.uuid4().hex}"), "w").close()
+
+
+def test_map_with_context_tears_down_once_per_task(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "marks")
+    os.makedirs(folder)
+
+    def factory():
+        fn = Marking()
+        fn.folder = folder
+        return fn
+
+    df = spark.range(0, 600, numPartitions=3)
+    assert custom.map_with_context(df, factory, "id long").count() == 600
+    opened = Counter(name.split("__")[1] for name in os.listdir(folder) if name.startswith("open__"))
+    closed = Counter(name.split("__")[1] for name in os.listdir(folder) if name.startswith("close__"))
+    assert len(opened) == 3 and set(opened.values()) == {1} and opened == closed
