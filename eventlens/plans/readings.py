@@ -88,27 +88,33 @@ def readings_incremental_merge(
     arrival hour. Copies of a reading share its arrival hour, so a merge reads only the
     partition its increment belongs to. Merging an increment again appends nothing and any
     merge order gives the same table, which equals ``readings_ingest``'s clean output.
-    Increments of different hours touch different partitions and are merged concurrently
-    (``parallelism`` jobs at a time).
+    The table is first landed once, partitioned by arrival hour, as increments would arrive;
+    each merge then reads only its own hour. Increments of different hours touch different
+    partitions and are merged concurrently (``parallelism`` jobs at a time).
     """
     out = out or scratch_path(spark, "readings_merge")
-    raw = raw_readings(spark, root)
+    landing = scratch_path(spark, "readings_landing")
     us = F.unix_micros("ingest_ts")
-    hours = sorted(r[0] for r in raw.select((us - F.pmod(us, F.lit(HOUR_US))).alias("h")).distinct().collect())
+    raw_readings(spark, root).withColumn("arrival_hour", us - F.pmod(us, F.lit(HOUR_US))).write.partitionBy(
+        "arrival_hour"
+    ).parquet(landing)
+    staged = spark.read.parquet(landing)
+    hours = sorted(r[0] for r in staged.select("arrival_hour").distinct().collect())
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(lambda h: merge_readings_increment(spark, raw, h, out), hours))
+        list(pool.map(lambda h: merge_readings_increment(spark, staged, h, out), hours))
     return clean_merged_readings(spark, out)
 
 
 HOUR_US = 3600 * 1_000_000
 
 
-def merge_readings_increment(spark: SparkSession, raw: DataFrame, hour_us: int, out: str) -> str:
-    """Validate and merge the readings that arrived in the hour starting at ``hour_us``."""
-    inc = raw.where(
-        (F.col("ingest_ts") >= F.timestamp_micros(F.lit(hour_us)))
-        & (F.col("ingest_ts") < F.timestamp_micros(F.lit(hour_us + HOUR_US)))
-    )
+def merge_readings_increment(spark: SparkSession, staged: DataFrame, hour_us: int, out: str) -> str:
+    """Validate and merge the readings that arrived in the hour starting at ``hour_us``.
+
+    ``staged`` is the landing copy partitioned by ``arrival_hour``; the filter prunes the
+    read to that one partition.
+    """
+    inc = staged.where(F.col("arrival_hour") == F.lit(hour_us)).drop("arrival_hour")
     routed = tag_route(
         inc.withColumn("ts", ts_from_ms("ts_ms")),
         {"clean": _is_valid(), "reject": ~_is_valid()},
