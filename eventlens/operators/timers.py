@@ -2,18 +2,21 @@
 
 Follow-ups are a projection and a distinct. Rising alerts and periodic counts chain
 deadlines: each deadline depends on when the previous one fired, which no fixed window
-frame expresses. They run as an ordered scan per key: rows are hash-partitioned by key,
-sorted inside each partition, and one ``mapInPandas`` pass walks them with the key's
-state carried across Arrow batches, so memory stays bounded by a batch whatever the key's
-history length. The transition functions are shared with the streaming forms.
+frame expresses. Both are still split within a key: rows are cut into balanced ranges of
+(key, time) and checkpointed. Every range is scanned in parallel; only the part of a key
+that continues from the previous range depends on the state it enters with. That part is
+resolved from small per-range summaries and re-run. The rising alert's state resets at
+every fall. For the periodic count, one heap sweep follows all possible entry points at
+once. No task ever holds a key's whole history. The transition classes are shared with
+the streaming forms.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,12 +135,13 @@ def rising_alerts(
     ranged = (
         rows.repartitionByRange(n, F.col("k").asc_nulls_first(), "t", "tb")
         .sortWithinPartitions(F.col("k").asc_nulls_first(), "t", "tb")
+        .withColumn("part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
     order = F.struct("k", "t", "tb")
     summary = {
         r["p"]: (r["first_k"], r["last_k"], r["last_v"])
-        for r in ranged.groupBy(F.spark_partition_id().alias("p"))
+        for r in ranged.groupBy(F.col("part").alias("p"))
         .agg(
             F.min_by("k", order).alias("first_k"),
             F.max_by("k", order).alias("last_k"),
@@ -194,11 +198,15 @@ def _range_scan(carry: dict, hold_ms: int, zero_resets: bool):
         return prev is None or (zero_resets and prev == 0.0) or v < prev
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        carry_k, carry_v = carry.get(part, (None, None))
+        part, carry_k, carry_v = None, None, None
         rows_out: list[tuple] = []
         current, machine, first, head, status = None, None, True, False, "none"
         for pdf in batches:
+            if pdf.empty:
+                continue
+            if part is None:
+                part = int(pdf["part"].iloc[0])
+                carry_k, carry_v = carry.get(part, (None, None))
             for k, t, tb, v in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["tb"].tolist(), pdf["v"].tolist()):
                 if machine is None or k != current:
                     if machine is not None and not head:
@@ -275,9 +283,263 @@ def _run_heads(scanned, ready: dict, carry: dict, meta: dict, hold_ms: int, zero
 
 
 def periodic_counts(
-    df: DataFrame, key: str, time_ms: str, tiebreak: str, period_ms: int
+    df: DataFrame,
+    key: str,
+    time_ms: str,
+    tiebreak: str,
+    period_ms: int,
+    num_ranges: int | None = None,
+    max_summary_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Firings (``key``, ``fire_ms``, ``n``) of ``PeriodicCount`` per key in time order."""
+    """Firings (``key``, ``fire_ms``, ``n``) of ``PeriodicCount`` per key in time order.
+
+    A key's timer chain depends only on where it stands at a range boundary, so a busy key
+    is split over ranges of (key, time, tiebreak), checkpointed, and scanned in parallel:
+
+    1. Keys that start inside a range are exact there. For a key that continues from the
+       previous range, the entry point (which of the range's rows within one period of its
+       start is the first to arm) is unknown, so one heap sweep follows all candidate entry
+       points at once and records the pending timer each would leave at the range end.
+       Chains that fire at the same row merge from then on.
+    2. On the driver, ranges are chained in order through these small summaries.
+    3. Continuing keys are re-run from their resolved entry.
+
+    The summary has at most one row per candidate entry point (rows in the first period
+    of a range). If it would exceed ``max_summary_rows``, the exact sequential scan per
+    key is used instead.
+    """
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_type = df.schema[key].dataType.simpleString()
+    rows = df.select(
+        F.col(key).alias("k"), F.col(time_ms).cast("long").alias("t"), F.col(tiebreak).cast("long").alias("tb")
+    )
+    checkpoint_root(spark)
+    ranged = (
+        rows.repartitionByRange(n, F.col("k").asc_nulls_first(), "t", "tb")
+        .sortWithinPartitions(F.col("k").asc_nulls_first(), "t", "tb")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    order = F.struct("k", "t", "tb")
+    bounds = {
+        r["p"]: r
+        for r in ranged.groupBy(F.col("part").alias("p"))
+        .agg(
+            F.min_by("k", order).alias("first_k"),
+            F.max_by("k", order).alias("last_k"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .collect()
+    }
+    parts = sorted(bounds)
+    prev_of = dict(zip(parts[1:], parts[:-1]))
+    continuing = {p for p in prev_of if bounds[prev_of[p]]["last_k"] == bounds[p]["first_k"]}
+    out_schema = (
+        f"kind string, part int, k {key_type}, fire_ms long, n long, cand long, cand_t long, exit_due long, "
+        f"exit_count long"
+    )
+    scanned = materialize(
+        ranged.mapInPandas(_periodic_range_scan(continuing, period_ms), schema=out_schema), "periodic-scan"
+    )
+    summary = scanned.where(F.col("kind").isin("cand", "exit"))
+    if summary.count() > max_summary_rows:
+        return _periodic_sequential(df, key, time_ms, tiebreak, period_ms)
+
+    cands: dict[int, list] = {}
+    exits: dict[int, tuple] = {}
+    for r in summary.collect():
+        if r["kind"] == "cand":
+            cands.setdefault(r["part"], []).append((r["cand"], r["cand_t"], r["exit_due"], r["exit_count"]))
+        else:
+            exits[r["part"]] = (r["exit_due"], r["exit_count"])
+    # Chain the ranges: entry of a continuing range = pending timer and count at the end of
+    # the previous range for the same key.
+    entries: dict[int, tuple] = {}
+    state_at_end: dict[int, tuple] = {}
+    for p in parts:
+        if p in continuing:
+            due_in, count_in = state_at_end[prev_of[p]]
+            entries[p] = (due_in, count_in)
+            table = sorted(cands.get(p, []))
+            j = next((cid for cid, ct, _, _ in table if ct is not None and (due_in is None or ct >= due_in)), None)
+            single_key = bounds[p]["first_k"] == bounds[p]["last_k"]
+            if single_key:
+                if j is None:
+                    state_at_end[p] = (due_in, count_in + bounds[p]["rows"])
+                else:
+                    exit_due, local = next((due, cnt) for cid, _, due, cnt in table if cid == j)
+                    state_at_end[p] = (exit_due, count_in + local)
+                continue
+        if p in exits:
+            state_at_end[p] = exits[p]
+    heads = ranged.mapInPandas(_periodic_heads(entries, period_ms), schema=out_schema)
+    fired = scanned.where("kind = 'fire'").unionByName(heads.where("kind = 'fire'"))
+    tails = [
+        (bounds[p]["last_k"], state_at_end[p][0], state_at_end[p][1])
+        for p in parts
+        if p in state_at_end and state_at_end[p][0] is not None
+        and (p == parts[-1] or bounds[parts[parts.index(p) + 1]]["first_k"] != bounds[p]["last_k"])
+    ]
+    result = fired.select(F.col("k").alias(key), "fire_ms", "n")
+    if tails:
+        result = result.unionByName(spark.createDataFrame(tails, f"{key} {key_type}, fire_ms long, n long"))
+    return result
+
+
+def _periodic_range_scan(continuing: set, period_ms: int):
+    """Pass 1: exact firings of keys starting in the range; candidate sweep for a key that
+    continues from the previous range; pending state of the range's last key."""
+
+    def emit_rows(rows: list[tuple]) -> pd.DataFrame:
+        cols = ["kind", "part", "k", "fire_ms", "n", "cand", "cand_t", "exit_due", "exit_count"]
+        frame = pd.DataFrame([r + (None,) * (len(cols) - len(r)) for r in rows], columns=cols)
+        for c in cols[3:]:
+            frame[c] = frame[c].astype("Int64")
+        return frame
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = None
+        out: list[tuple] = []
+        current, machine, first = None, None, True
+        sweep = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if part is None:
+                part = int(pdf["part"].iloc[0])
+            for k, t in zip(pdf["k"].tolist(), pdf["t"].tolist()):
+                t = int(t)
+                if (machine is None and sweep is None) or k != current:
+                    if sweep is not None:
+                        out += sweep.summary(part)
+                        sweep = None
+                    elif machine is not None:
+                        f = machine.flush()
+                        if f is not None:
+                            out.append(("fire", part, current, f[0], f[1]))
+                    current, machine = k, None
+                    if first and part in continuing:
+                        sweep = _CandidateSweep(period_ms)
+                    else:
+                        machine = PeriodicCount(period_ms)
+                    first = False
+                if sweep is not None:
+                    sweep.step(t)
+                    continue
+                f = machine.step(t)
+                if f is not None:
+                    out.append(("fire", part, k, f[0], f[1]))
+            if len(out) >= 10_000:
+                yield emit_rows(out)
+                out = []
+        if sweep is not None:
+            out += sweep.summary(part)
+        elif machine is not None:
+            out.append(("exit", part, current, None, None, None, None, machine.due, machine.count))
+        if out:
+            yield emit_rows(out)
+
+    return scan
+
+
+class _CandidateSweep:
+    """Follows every possible entry point of a continuing key through one range at once.
+
+    Candidate ``j`` means the first row to arm the timer in this range is row ``j`` (the
+    entry timer fired just before it, or there was none). Only rows within one period of
+    the key's first row in the range can be candidates. Candidates whose timers fire at the
+    same row re-arm identically, so they are merged; a heap holds one entry per distinct
+    pending timer.
+    """
+
+    def __init__(self, period_ms: int) -> None:
+        self.period = period_ms
+        self.times: list[int] = []
+        self.parent: list[int] = []
+        self.heap: list[tuple[int, int]] = []
+        self.first_t: int | None = None
+        self.open = True
+
+    def _find(self, c: int) -> int:
+        while self.parent[c] != c:
+            self.parent[c] = self.parent[self.parent[c]]
+            c = self.parent[c]
+        return c
+
+    def step(self, t: int) -> None:
+        i = len(self.times)
+        self.times.append(t)
+        if self.first_t is None:
+            self.first_t = t
+        fired = []
+        while self.heap and self.heap[0][0] <= t:
+            fired.append(heapq.heappop(self.heap)[1])
+        if self.open:
+            # Row i can be the first to arm only if the entry timer (due at most one
+            # period after the range's first row) is still pending at every earlier row.
+            self.parent.append(i)
+            fired.append(i)
+            self.open = t < self.first_t + self.period
+        if fired:
+            root = self._find(fired[0])
+            for c in fired[1:]:
+                self.parent[self._find(c)] = root
+            heapq.heappush(self.heap, (t + self.period, root))
+
+    def summary(self, part: int) -> list[tuple]:
+        """Per candidate: its time, and the pending timer and rows counted at the end."""
+        pending = {root: due for due, root in self.heap}
+        total = len(self.times)
+        rows = []
+        for c in range(len(self.parent)):
+            rows.append(("cand", part, None, None, None, c, self.times[c], pending.get(self._find(c)), total))
+        if len(self.parent) == total:
+            rows.append(("cand", part, None, None, None, total, None, None, total))
+        return rows
+
+
+def _periodic_heads(entries: dict, period_ms: int):
+    """Pass 3: re-run each continuing key of a range from its resolved entry state."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, machine = None, None
+        out, head_key, done = [], None, False
+        for pdf in batches:
+            if done:
+                break
+            if pdf.empty:
+                continue
+            if part is None:
+                part = int(pdf["part"].iloc[0])
+                if part not in entries:
+                    return
+                machine = PeriodicCount(period_ms)
+                machine.due, machine.count = entries[part]
+            for k, t in zip(pdf["k"].tolist(), pdf["t"].tolist()):
+                if head_key is None:
+                    head_key = k
+                if k != head_key:
+                    f = machine.flush()
+                    if f is not None:
+                        out.append(("fire", part, head_key, f[0], f[1]))
+                    done = True
+                    break
+                f = machine.step(int(t))
+                if f is not None:
+                    out.append(("fire", part, head_key, f[0], f[1]))
+        if out:
+            cols = ["kind", "part", "k", "fire_ms", "n", "cand", "cand_t", "exit_due", "exit_count"]
+            frame = pd.DataFrame([r + (None,) * 4 for r in out], columns=cols)
+            for c in cols[3:]:
+                frame[c] = frame[c].astype("Int64")
+            yield frame
+
+    return scan
+
+
+def _periodic_sequential(df: DataFrame, key: str, time_ms: str, tiebreak: str, period_ms: int) -> DataFrame:
+    """Exact per-key sequential scan (used when candidate summaries would be too large)."""
     rows = _ordered_by_key(df.select(key, time_ms, tiebreak), key, [time_ms, tiebreak])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

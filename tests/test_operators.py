@@ -268,3 +268,34 @@ def test_map_with_context_tears_down_once_per_task(spark, scratch_dir):
     opened = Counter(name.split("__")[1] for name in os.listdir(folder) if name.startswith("open__"))
     closed = Counter(name.split("__")[1] for name in os.listdir(folder) if name.startswith("close__"))
     assert len(opened) == 3 and set(opened.values()) == {1} and opened == closed
+
+
+@pytest.mark.parametrize("num_ranges", [1, 4, 13, 40])
+def test_periodic_counts_split_across_ranges(spark, num_ranges):
+    """Dense and sparse stretches, ties in time and several keys, across many ranges."""
+    rnd = random.Random(num_ranges)
+    data, expected = [], []
+    for key, count in [("hot", 500), ("k1", 30), ("k2", 3)]:
+        t, times = 0, []
+        for _ in range(count):
+            t += rnd.choice([0, 250, 400, 900, 3000, 9000, 10_000, 25_000])
+            times.append(t)
+        data += [(key, t_, i) for i, t_ in enumerate(times)]
+        expected += [(key, due, n) for due, n in brute_periodic(times, 10_000)]
+    df = spark.createDataFrame(data, "k string, t long, id long")
+    got = sorted(
+        (r["k"], r["fire_ms"], r["n"])
+        for r in timers.periodic_counts(df, "k", "t", "id", 10_000, num_ranges=num_ranges).collect()
+    )
+    assert got == sorted(expected)
+
+
+def test_periodic_counts_fallback_is_exact(spark):
+    rnd = random.Random(9)
+    times = sorted(rnd.sample(range(0, 100_000), 80))
+    df = spark.createDataFrame([("a", t, i) for i, t in enumerate(times)], "k string, t long, id long")
+    got = sorted(
+        (r["fire_ms"], r["n"])
+        for r in timers.periodic_counts(df, "k", "t", "id", 10_000, num_ranges=6, max_summary_rows=0).collect()
+    )
+    assert got == brute_periodic(times, 10_000)
