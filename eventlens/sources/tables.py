@@ -43,18 +43,24 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Files read per micro-batch. Keyed state functions see one micro-batch of a key at a
+# time, so bounding the batch bounds what any one group holds.
+MAX_FILES_PER_TRIGGER = 100
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
     name: str,
     schema: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Read table ``name`` as a stream.
 
     The file source watches folder ``root`` and picks only this table's files: the table
     file ``<name>.parquet`` and increments named ``<name>-<anything>.parquet`` added later,
-    each of which becomes new input for the next micro-batch.
+    each of which becomes new input for a micro-batch of at most ``max_files_per_trigger``
+    files.
     """
     reader = (
         spark.readStream.schema(schema or SCHEMAS[name])
