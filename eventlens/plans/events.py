@@ -239,6 +239,33 @@ def arrival_followups(spark: SparkSession, root: str, delay_ms: int = 10_000) ->
     )
 
 
+def late_event_lag_histogram(spark: SparkSession, root: str, delay_ms: int = ASCENDING_MS) -> DataFrame:
+    """Per channel, how far late events trailed the watermark, in power-of-two buckets.
+
+    A row is late when its time is behind its arrival watermark (greatest earlier time
+    minus ``delay_ms``); its lag is ``watermark - time`` in milliseconds. Bucket ``b``
+    holds lags in ``[2^b, 2^(b+1))``. The histogram tells how large a watermark delay would
+    have to be to accept a given share of the late rows.
+    Columns: ``channel``, ``lag_bucket``, ``lag_from_ms``, ``lag_to_ms``, ``n``, ``max_lag_ms``.
+    """
+    marked = events_with_max_before(spark, root).withColumn("wm", watermark_ms("max_before_ms", delay_ms))
+    lag = F.col("wm") - F.col("ts_ms")
+    late = marked.where(lateness.behind_watermark("ts_ms", "wm")).withColumn("lag", lag)
+    bucket = F.floor(F.log2(F.col("lag").cast("double"))).cast("int")
+    return (
+        late.groupBy("channel", bucket.alias("lag_bucket"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("lag").alias("max_lag_ms"))
+        .select(
+            "channel",
+            "lag_bucket",
+            F.expr("shiftleft(CAST(1 AS BIGINT), lag_bucket)").alias("lag_from_ms"),
+            F.expr("shiftleft(CAST(1 AS BIGINT), lag_bucket + 1)").alias("lag_to_ms"),
+            "n",
+            "max_lag_ms",
+        )
+    )
+
+
 # Jobs of this module that take (spark, root).
 JOBS = (
     "parse_event_lines",
@@ -256,4 +283,5 @@ JOBS = (
     "early_counts_event_time",
     "event_followups",
     "arrival_followups",
+    "late_event_lag_histogram",
 )

@@ -435,6 +435,15 @@ SELECT sensor_id, make_timestamp(min(t) FILTER (WHERE starts) * 1000) AS open_ts
 FROM p WHERE period > 0 GROUP BY sensor_id, period
 """
 
+LATE_EVENT_LAG_HISTOGRAM_SQL = f"""
+WITH {PARSED_LINES},
+l AS (SELECT channel, (max_before - 1) - ts_ms AS lag FROM mb WHERE ts_ms < max_before - 1),
+b AS (SELECT channel, lag, floor(log2(lag::DOUBLE))::INTEGER AS lag_bucket FROM l)
+SELECT channel, lag_bucket, (1::BIGINT << lag_bucket) AS lag_from_ms, (1::BIGINT << (lag_bucket + 1)) AS lag_to_ms,
+       count(*) AS n, max(lag) AS max_lag_ms
+FROM b GROUP BY channel, lag_bucket
+"""
+
 SENSOR_MIN_STATE_SQL = """
 SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
@@ -485,6 +494,7 @@ ORACLES: dict[str, str] = {
     "action_window_join": ACTION_WINDOW_JOIN_SQL,
     "attribute_co_map": ATTRIBUTE_CO_MAP_SQL,
     "sensor_gap_report": SENSOR_GAP_REPORT_SQL,
+    "late_event_lag_histogram": LATE_EVENT_LAG_HISTOGRAM_SQL,
     "gate_open_intervals": GATE_OPEN_INTERVALS_SQL,
     "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,
