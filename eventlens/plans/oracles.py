@@ -444,6 +444,17 @@ SELECT channel, lag_bucket, (1::BIGINT << lag_bucket) AS lag_from_ms, (1::BIGINT
 FROM b GROUP BY channel, lag_bucket
 """
 
+GATED_READING_SHARE_PER_HOUR_SQL = f"""
+WITH {GATE_CTES.strip()},
+cmd AS (SELECT DISTINCT sensor_id FROM c),
+tot AS (SELECT sensor_id, {_windowed(3600000)} AS h, count(*) AS n_readings
+        FROM keyed WHERE sensor_id IN (SELECT sensor_id FROM cmd) GROUP BY sensor_id, h),
+pas AS (SELECT sensor_id, {_windowed(3600000)} AS h, count(*) AS n_passed FROM passed GROUP BY sensor_id, h)
+SELECT t.sensor_id, make_timestamp(t.h * 1000) AS hour_start, t.n_readings,
+       coalesce(p.n_passed, 0) AS n_passed, coalesce(p.n_passed, 0) / t.n_readings AS share_passed
+FROM tot t LEFT JOIN pas p ON p.sensor_id = t.sensor_id AND p.h = t.h
+"""
+
 SENSOR_MIN_STATE_SQL = """
 SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
@@ -495,6 +506,7 @@ ORACLES: dict[str, str] = {
     "attribute_co_map": ATTRIBUTE_CO_MAP_SQL,
     "sensor_gap_report": SENSOR_GAP_REPORT_SQL,
     "late_event_lag_histogram": LATE_EVENT_LAG_HISTOGRAM_SQL,
+    "gated_reading_share_per_hour": GATED_READING_SHARE_PER_HOUR_SQL,
     "gate_open_intervals": GATE_OPEN_INTERVALS_SQL,
     "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,

@@ -499,6 +499,32 @@ def gate_open_intervals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gated_reading_share_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and UTC hour: readings, readings the gate passed, and the passed share.
+
+    Only sensors that received at least one valid command appear; a low share points at
+    commands that expire before their sensor's readings arrive.
+    Columns: ``sensor_id``, ``hour_start``, ``n_readings``, ``n_passed``, ``share_passed``.
+    """
+    rows = keyed_readings(spark, root).dropDuplicates(["reading_id"])
+    commanded = read_table(spark, root, "gate_commands").where(F.col("duration_ms") > 0).select("sensor_id").distinct()
+    hour = floor_ms("ts_ms", 3_600_000).alias("hour_ms")
+    totals = rows.join(commanded, "sensor_id", "left_semi").groupBy("sensor_id", hour).agg(
+        F.count(F.lit(1)).alias("n_readings")
+    )
+    passed = gated_readings(spark, root).groupBy("sensor_id", hour).agg(F.count(F.lit(1)).alias("n_passed"))
+    return (
+        totals.join(passed, ["sensor_id", "hour_ms"], "left")
+        .select(
+            "sensor_id",
+            ts_from_ms("hour_ms").alias("hour_start"),
+            "n_readings",
+            F.coalesce("n_passed", F.lit(0)).alias("n_passed"),
+            (F.coalesce("n_passed", F.lit(0)) / F.col("n_readings")).alias("share_passed"),
+        )
+    )
+
+
 # Jobs of this module that take (spark, root).
 JOBS = (
     "readings_ingest",
@@ -525,4 +551,5 @@ JOBS = (
     "gated_window_avg",
     "sensor_gap_report",
     "gate_open_intervals",
+    "gated_reading_share_per_hour",
 )

@@ -49,6 +49,7 @@ JOBS = {
     "attribute_co_map": attributes.attribute_co_map,
     "sensor_gap_report": readings.sensor_gap_report,
     "gate_open_intervals": readings.gate_open_intervals,
+    "gated_reading_share_per_hour": readings.gated_reading_share_per_hour,
     "late_event_lag_histogram": events.late_event_lag_histogram,
     "socket_windowed_word_count": streaming.socket_windowed_word_count,
     "streaming_readings_ingest": streaming.streaming_readings_ingest,
