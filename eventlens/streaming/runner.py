@@ -2,8 +2,9 @@
 
 A job here is a Structured Streaming query over a file source. ``run_stream`` starts it
 with ``Trigger.AvailableNow`` (process everything present, then stop), waits, and
-surfaces failures; a session setting switches it to a live processing-time trigger. Re-running with the same checkpoint location resumes where the
-previous run stopped: files already committed in the checkpoint are not read again.
+surfaces failures; a session setting switches it to a live processing-time trigger.
+Re-running with the same checkpoint location resumes where the previous run stopped:
+files already committed in the checkpoint are not read again.
 
 Sinks written from ``foreachBatch`` put every micro-batch in its own ``batch=<id>``
 folder and overwrite it, so a batch replayed after a failure replaces its own output
