@@ -425,13 +425,16 @@ def streaming_window_join(
 # ---------------------------------------------------------------- watermark per row
 
 
-def with_batch_watermark(df: DataFrame, buckets: int = 16) -> DataFrame:
+def with_batch_watermark(df: DataFrame, buckets: int | None = None) -> DataFrame:
     """Tag each row of a watermarked stream with the watermark of its micro-batch.
 
     Uses ``applyInPandasWithState`` without a timeout and without storing state: that mode
     passes every row through (late ones included) and exposes the current watermark.
-    Rows are spread over ``buckets`` groups so the tagging runs in parallel.
+    Rows are spread over ``buckets`` groups (by default the session's shuffle partitions)
+    by a hash of the whole row, so the tagging runs in parallel and no group grows with a
+    hot key.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = df.schema.simpleString()[len("struct<"):-1].replace(":", " ")
 
     def tag(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
