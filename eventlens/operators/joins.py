@@ -131,9 +131,11 @@ def timed_gate(
         F.lit(None).cast("int").alias("__flag"),
         F.struct(*reading_cols).alias("__reading"),
     )
-    staged_edges = edges.join(
-        readings.select(F.col(key).alias("__key")).distinct(), "__key", "left_semi"
-    ).withColumn("__reading", F.lit(None).cast(staged_readings.schema["__reading"].dataType))
+    # Edges of keys without readings pass through the scan and never open a reading's gate;
+    # keeping them is cheaper than a second pass over the readings to filter them out.
+    staged_edges = edges.withColumn(
+        "__reading", F.lit(None).cast(staged_readings.schema["__reading"].dataType)
+    )
     combined = staged_readings.unionByName(staged_edges)
     latest = F.when(
         F.col("__flag").isNotNull(), F.struct("__t", "__rank", "__id", "__flag")
