@@ -126,3 +126,31 @@ def test_live_mode_keeps_running_until_stopped(spark, scratch_dir):
         spark.conf.unset("eventlens.streaming.triggerInterval")
         for q in spark.streams.active:
             q.stop()
+
+
+COMMANDS = pa.schema([
+    ("command_id", pa.int64()), ("sensor_id", pa.string()), ("ts_ms", pa.int64()), ("duration_ms", pa.int64()),
+])
+
+
+def test_gate_state_carries_across_batches(spark, scratch_dir):
+    root, out, whole = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/whole"
+    base_ms = int(BASE.timestamp() * 1000)
+
+    def reading(i, s, sensor="a"):
+        return (i, sensor, base_ms + int(s * 1000), 20.0, BASE + dt.timedelta(seconds=s))
+
+    first_readings = [reading(1, 0.5), reading(2, 1), reading(3, 6), reading(4, 2, "b")]
+    second_readings = [reading(5, 10), reading(6, 11), reading(7, 14), reading(8, 16), reading(9, 30, "b")]
+    first_commands = [(1, "a", base_ms + 1000, 10_000), (2, "b", base_ms + 1500, 20_000)]
+    second_commands = [(3, "a", base_ms + 12_000, 3000), (4, "a", base_ms + 13_000, -1)]
+    put(root, "readings.parquet", first_readings, READINGS)
+    put(root, "gate_commands.parquet", first_commands, COMMANDS)
+    jobs.streaming_timed_gate(spark, root, out)
+    put(root, "readings-2.parquet", second_readings, READINGS)
+    put(root, "gate_commands-2.parquet", second_commands, COMMANDS)
+    streamed = sorted(r["reading_id"] for r in jobs.streaming_timed_gate(spark, root, out).collect())
+    put(whole, "readings.parquet", first_readings + second_readings, READINGS)
+    put(whole, "gate_commands.parquet", first_commands + second_commands, COMMANDS)
+    table = sorted(r["reading_id"] for r in readings.timed_gate(spark, whole).collect())
+    assert streamed == table == [2, 3, 4, 5, 7]
