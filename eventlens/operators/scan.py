@@ -151,12 +151,17 @@ def prefix_scan(
     keys: Sequence[str] = (),
     inclusive: bool = False,
     num_ranges: int | None = None,
+    copies_by: str | None = None,
 ) -> DataFrame:
     """Add one column per ``Scan``: its aggregate over the earlier rows of the same key.
 
     ``order`` must identify a row uniquely within a key. With ``inclusive=False`` the
     aggregate covers rows strictly before the row (null, or 0 for counts, for the first
     row); with ``inclusive=True`` it includes the row itself.
+
+    With ``copies_by``, rows equal in that column are exact copies and are kept once.
+    Copies share their keys and order, so they fall into the same range; the duplicate
+    removal runs inside the stored ranges, without a shuffle of its own.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -175,6 +180,8 @@ def prefix_scan(
         staged = materialize_bucketed(staged, "prefix-scan", _PART, n)
     else:
         staged = materialize(staged, "prefix-scan")
+    if copies_by is not None:
+        staged = staged.dropDuplicates([_PART, copies_by])
 
     order_struct = F.struct(*[F.col(c) for c in order])
     segments = staged.groupBy(_PART, *keys).agg(

@@ -23,9 +23,15 @@ def arrival_max_before(
     arrival_order: Sequence[str],
     out: str = "max_before_ms",
     num_ranges: int | None = None,
+    copies_by: str | None = None,
 ) -> DataFrame:
-    """Add ``out`` = greatest ``time_ms`` among rows strictly earlier in ``arrival_order``."""
-    return prefix_scan(df, arrival_order, [Scan(out, "max", time_ms)], num_ranges=num_ranges)
+    """Add ``out`` = greatest ``time_ms`` among rows strictly earlier in ``arrival_order``.
+
+    With ``copies_by``, repeated deliveries (equal in that column) are kept once.
+    """
+    return prefix_scan(
+        df, arrival_order, [Scan(out, "max", time_ms)], num_ranges=num_ranges, copies_by=copies_by
+    )
 
 
 def watermark_ms(max_before: Column | str, delay_ms: int) -> Column:

@@ -274,13 +274,14 @@ def sensor_running_min(spark: SparkSession, root: str) -> DataFrame:
     ``first_ts`` is the event time of the sensor's first reading. A busy sensor is spread
     over many tasks by the keyed prefix scan.
     """
-    rows = keyed_readings(spark, root).dropDuplicates(["reading_id"])
+    rows = keyed_readings(spark, root)
     scanned = prefix_scan(
         rows.select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"),
         order=ARRIVAL,
         scans=[Scan("min_temp", "min", "temperature"), Scan("first_ms", "first", "ts_ms")],
         keys=["sensor_id"],
         inclusive=True,
+        copies_by="reading_id",
     )
     return scanned.select("reading_id", "sensor_id", ts_from_ms("first_ms").alias("first_ts"), "min_temp")
 
@@ -291,13 +292,14 @@ def sensor_running_reduce(spark: SparkSession, root: str) -> DataFrame:
     The first reading is emitted unchanged; later steps carry ``ts_ms = 0`` (the reducer's
     placeholder) and the smaller of the previous result and the new temperature.
     """
-    rows = keyed_readings(spark, root).where(F.col("temperature").isNotNull()).dropDuplicates(["reading_id"])
+    rows = keyed_readings(spark, root).where(F.col("temperature").isNotNull())
     scanned = prefix_scan(
         rows.select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"),
         order=ARRIVAL,
         scans=[Scan("run_min", "min", "temperature"), Scan("steps", "count", F.lit(1))],
         keys=["sensor_id"],
         inclusive=True,
+        copies_by="reading_id",
     )
     first = F.col("steps") == 1
     return scanned.select(
@@ -321,10 +323,9 @@ def late_readings_audit(spark: SparkSession, root: str, delay_ms: int = 5000) ->
     rows = (
         raw_readings(spark, root)
         .where(F.col("ts_ms").isNotNull())
-        .dropDuplicates(["reading_id"])
         .select("reading_id", "sensor_id", "ts_ms", "ingest_ts")
     )
-    marked = arrival_max_before(rows, "ts_ms", ARRIVAL).withColumn(
+    marked = arrival_max_before(rows, "ts_ms", ARRIVAL, copies_by="reading_id").withColumn(
         "wm", watermark_ms("max_before_ms", delay_ms)
     )
     late = F.coalesce(F.col("ts_ms") < F.col("wm"), F.lit(False))
@@ -354,10 +355,11 @@ def readings_late_corrected_avg(
     rows = (
         raw_readings(spark, root)
         .where(_is_valid())
-        .dropDuplicates(["reading_id"])
         .select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts")
     )
-    marked = arrival_max_before(rows, "ts_ms", ARRIVAL).withColumn("wm", watermark_ms("max_before_ms", delay_ms))
+    marked = arrival_max_before(rows, "ts_ms", ARRIVAL, copies_by="reading_id").withColumn(
+        "wm", watermark_ms("max_before_ms", delay_ms)
+    )
     windowed = marked.withColumn("window_start_ms", floor_ms("ts_ms", size_ms)).withColumn(
         "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)
     )
@@ -458,8 +460,10 @@ def sensor_gap_report(spark: SparkSession, root: str, min_gap_ms: int = 60_000)
     scan, so a busy sensor is spread over many tasks.
     Columns: ``sensor_id``, ``gap_start``, ``gap_end``, ``gap_ms``.
     """
-    rows = keyed_readings(spark, root).dropDuplicates(["reading_id"]).select("reading_id", "sensor_id", "ts_ms")
-    scanned = prefix_scan(rows, ["ts_ms", "reading_id"], [Scan("prev_ms", "last", "ts_ms")], keys=["sensor_id"])
+    rows = keyed_readings(spark, root).select("reading_id", "sensor_id", "ts_ms")
+    scanned = prefix_scan(
+        rows, ["ts_ms", "reading_id"], [Scan("prev_ms", "last", "ts_ms")], keys=["sensor_id"], copies_by="reading_id"
+    )
     gap = F.col("ts_ms") - F.col("prev_ms")
     return scanned.where(gap > F.lit(min_gap_ms)).select(
         "sensor_id", ts_from_ms("prev_ms").alias("gap_start"), ts_from_ms("ts_ms").alias("gap_end"), gap.alias("gap_ms")
