@@ -107,6 +107,7 @@ def rising_alerts(
     """Alerts (``key``, ``alert_ms``) of ``RisingAlert`` per key in (time, tiebreak) order.
 
     Rows with a null value are ignored; deadlines pending after a key's last row fire.
+    Repeated deliveries (equal key, time and tiebreak) are applied once.
 
     The alert state resets at every fall (and at a 0.0 or first value): after such a row
     the deadline is cleared, whatever happened before. That makes the scan splittable
@@ -201,6 +202,7 @@ def _range_scan(carry: dict, hold_ms: int, zero_resets: bool):
         part, carry_k, carry_v = None, None, None
         rows_out: list[tuple] = []
         current, machine, first, head, status = None, None, True, False, "none"
+        last_row = None
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -208,6 +210,9 @@ def _range_scan(carry: dict, hold_ms: int, zero_resets: bool):
                 part = int(pdf["part"].iloc[0])
                 carry_k, carry_v = carry.get(part, (None, None))
             for k, t, tb, v in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["tb"].tolist(), pdf["v"].tolist()):
+                if (k, t, tb) == last_row:
+                    continue
+                last_row = (k, t, tb)
                 if machine is None or k != current:
                     if machine is not None and not head:
                         f = machine.flush()
@@ -257,7 +262,7 @@ def _run_heads(scanned, ready: dict, carry: dict, meta: dict, hold_ms: int, zero
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         part = int(pdf["part"].iloc[0])
-        pdf = pdf.sort_values(["t", "tb"])
+        pdf = pdf.sort_values(["t", "tb"]).drop_duplicates(["t", "tb"])
         machine = RisingAlert(hold_ms, zero_resets)
         machine.prev = carry[part][1]
         machine.deadline = ready[part]
@@ -293,7 +298,7 @@ def periodic_counts(
 ) -> DataFrame:
     """Firings (``key``, ``fire_ms``, ``n``) of ``PeriodicCount`` per key in time order.
 
-    A key's timer chain depends only on where it stands at a range boundary, so a busy key
+    Repeated deliveries (equal key, time and tiebreak) count once. A key's timer chain depends only on where it stands at a range boundary, so a busy key
     is split over ranges of (key, time, tiebreak), checkpointed, and scanned in parallel:
 
     1. Keys that start inside a range are exact there. For a key that continues from the
@@ -328,7 +333,7 @@ def periodic_counts(
         .agg(
             F.min_by("k", order).alias("first_k"),
             F.max_by("k", order).alias("last_k"),
-            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("t", "tb").alias("rows"),
         )
         .collect()
     }
@@ -402,13 +407,16 @@ def _periodic_range_scan(continuing: set, period_ms: int):
         part = None
         out: list[tuple] = []
         current, machine, first = None, None, True
-        sweep = None
+        sweep, last_row = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
             if part is None:
                 part = int(pdf["part"].iloc[0])
-            for k, t in zip(pdf["k"].tolist(), pdf["t"].tolist()):
+            for k, t, tb in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["tb"].tolist()):
+                if (k, t, tb) == last_row:
+                    continue
+                last_row = (k, t, tb)
                 t = int(t)
                 if (machine is None and sweep is None) or k != current:
                     if sweep is not None:
@@ -503,7 +511,7 @@ def _periodic_heads(entries: dict, period_ms: int):
     """Pass 3: re-run each continuing key of a range from its resolved entry state."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, machine = None, None
+        part, machine, last_row = None, None, None
         out, head_key, done = [], None, False
         for pdf in batches:
             if done:
@@ -516,7 +524,10 @@ def _periodic_heads(entries: dict, period_ms: int):
                     return
                 machine = PeriodicCount(period_ms)
                 machine.due, machine.count = entries[part]
-            for k, t in zip(pdf["k"].tolist(), pdf["t"].tolist()):
+            for k, t, tb in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["tb"].tolist()):
+                if (k, t, tb) == last_row:
+                    continue
+                last_row = (k, t, tb)
                 if head_key is None:
                     head_key = k
                 if k != head_key:
@@ -543,10 +554,13 @@ def _periodic_sequential(df: DataFrame, key: str, time_ms: str, tiebreak: str, p
     rows = _ordered_by_key(df.select(key, time_ms, tiebreak), key, [time_ms, tiebreak])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, machine = None, None
+        current, machine, last_row = None, None, None
         for pdf in batches:
             out = []
-            for k, t in zip(pdf[key].tolist(), pdf[time_ms].tolist()):
+            for k, t, tb in zip(pdf[key].tolist(), pdf[time_ms].tolist(), pdf[tiebreak].tolist()):
+                if (k, t, tb) == last_row:
+                    continue
+                last_row = (k, t, tb)
                 if machine is None or k != current:
                     if machine is not None:
                         f = machine.flush()

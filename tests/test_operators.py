@@ -299,3 +299,19 @@ def test_periodic_counts_fallback_is_exact(spark):
         for r in timers.periodic_counts(df, "k", "t", "id", 10_000, num_ranges=6, max_summary_rows=0).collect()
     )
     assert got == brute_periodic(times, 10_000)
+
+
+@pytest.mark.parametrize("num_ranges", [3, 17])
+def test_timer_scans_apply_repeated_deliveries_once(spark, num_ranges):
+    rnd = random.Random(40 + num_ranges)
+    t, rows = 0, []
+    for i in range(300):
+        t += rnd.choice([0, 300, 800, 1500, 12_000])
+        rows.append(("a", t, i, float(rnd.randint(0, 5))))
+    with_copies = rows + [r for r in rows if rnd.random() < 0.2] * 2
+    rnd.shuffle(with_copies)
+    df = spark.createDataFrame(with_copies, "k string, t long, id long, v double")
+    alerts = sorted(r["alert_ms"] for r in timers.rising_alerts(df, "k", "t", "v", "id", 1000, num_ranges=num_ranges).collect())
+    assert alerts == brute_rising([(r[1], r[3]) for r in rows], 1000)
+    fired = sorted((r["fire_ms"], r["n"]) for r in timers.periodic_counts(df, "k", "t", "id", 10_000, num_ranges=num_ranges).collect())
+    assert fired == brute_periodic([r[1] for r in rows], 10_000)
