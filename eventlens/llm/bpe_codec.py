@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.llm import segments
+from eventlens.llm.frames import id_and_text, kind_of
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = np.int32(2**31 - 1)
@@ -192,7 +192,6 @@ def encode_digests(df: DataFrame, rank_path: str, *, id_col: str = "doc_id", tex
                     ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
                 )
 
-    texts = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    out = texts.mapInArrow(digests, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    texts = id_and_text(df, id_col, text_col)
+    out = texts.mapInArrow(digests, f"id {kind_of(texts, 'id')}, n_tokens long, ids_sha256 string, decoded_sha256 string")
     return out.withColumnRenamed("id", id_col)

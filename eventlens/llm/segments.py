@@ -79,13 +79,18 @@ def split(texts: pa.Array, spaces: bytes = b" \t\n\v\f\r") -> Segments:
     cut[at[~_visible_end(data, at)]] = False
     cut[starts[:-1][np.diff(starts) > 0]] = True
     cuts = np.flatnonzero(cut)
-    found = _strings(data, np.append(cuts, len(data))).dictionary_encode()
+    found = distinct(data, cuts)
     chunks, ends, order = _join(found.dictionary, space)
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     return Segments(chunks, ends, place[found.indices.to_numpy()], np.searchsorted(cuts, starts))
 
 
+def distinct(data: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
+    """The segments that start at each cut, as a dictionary and indices into it."""
+    return _strings(data, np.append(cuts, len(data))).dictionary_encode()
+
+
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
