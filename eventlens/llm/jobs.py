@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, packing, token_counts, token_store
+from eventlens.llm import bpe_codec, packing, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -49,3 +49,9 @@ def stored_documents(spark: SparkSession, root: str, tokenizers: str | None = No
         table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), out or scratch_path(spark, "token-store"), end_id=2
     )
     return store.scan().withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by fingerprints of four-word shingles at most four bits apart."""
+    found = simhash.near_duplicates(table(spark, root, "documents"), shingle=4, max_bits=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
