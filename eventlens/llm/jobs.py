@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, packing, simhash, token_counts, token_store
+from eventlens.llm import bpe_codec, packing, quality, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -55,3 +55,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by fingerprints of four-word shingles at most four bits apart."""
     found = simhash.near_duplicates(table(spark, root, "documents"), shingle=4, max_bits=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of every document and whether it is fit for training."""
+    return quality.judge(table(spark, root, "documents"))
