@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, packing, quality, simhash, token_counts, token_store
+from eventlens.llm import bpe_codec, packing, quality, repeats, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -60,3 +60,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures of every document and whether it is fit for training."""
     return quality.judge(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    left = repeats.remove_repeats(table(spark, root, "documents"), width=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
