@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, packing, quality, repeats, simhash, token_counts, token_store
+from eventlens.llm import bpe_codec, embedding_links, packing, quality, repeats, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -66,3 +66,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere too."""
     left = repeats.remove_repeats(table(spark, root, "documents"), width=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label linked at a cosine of 0.93; one of each component is kept."""
+    found = embedding_links.link_embeddings(table(spark, root, "embeddings"), least_cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
