@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, embedding_links, packing, quality, repeats, simhash, token_counts, token_store
+from eventlens.llm import bpe_codec, embedding_links, main_text, packing, personal_data, quality, repeats, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -72,3 +72,26 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings of one label linked at a cosine of 0.93; one of each component is kept."""
     found = embedding_links.link_embeddings(table(spark, root, "embeddings"), least_cosine=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    return main_text.extract_main_text(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("regular", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.col("regular")), 256).alias("base_sha256"), listed(F.concat("regular", "added")).alias("spans")
+    )

@@ -111,7 +111,7 @@ STYLE_RULES = (
 """Texts full of symbols, in capitals, with the same lines again and again, or stuttering."""
 
 
-def by_rejection_per_cost(df: DataFrame, rules: tuple[Rule, ...], *, text_col: str = "text", sample_rows: int = 1000) -> tuple[Rule, ...]:
+def by_rejection_per_cost(df: DataFrame, rules: tuple[Rule, ...], *, text_col: str = "text", sample_rows: int = 500) -> tuple[Rule, ...]:
     """Order rules by the texts they reject per second on the first ``sample_rows`` rows."""
     sample = df.select(F.coalesce(text_col, F.lit("")).alias("text")).limit(sample_rows).persist()
     try:

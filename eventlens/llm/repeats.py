@@ -270,7 +270,7 @@ def removed_runs(packed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return start[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
 
 
-def _without_repeats(width: int, names: list[str]):
+def _without_repeats(width: int, names: list[str], as_text: bool):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             figures, kept = [], []
@@ -282,20 +282,30 @@ def _without_repeats(width: int, names: list[str]):
                 bounds = zip([0, *end.tolist()], [*start.tolist(), data.size])
                 kept.append(b"".join([memoryview(data)[a:b] for a, b in bounds]))
                 figures.append((data.size, int((end - start).sum()), len(start)))
+            left = pa.array([x.decode("utf-8", "ignore") for x in kept] if as_text else kept, pa.string() if as_text else pa.binary())
             numbers = np.array(figures, np.int64).reshape(-1, 3).T
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), *map(pa.array, numbers), pa.array(kept, pa.binary())],
+                [*(batch.column(c) for c in names), *map(pa.array, numbers), left],
                 [*names, "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
     return clean
 
 
-def remove_repeats(df: DataFrame, *, width: int = 200, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+    df: DataFrame,
+    *,
+    width: int = 200,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: tuple[str, ...] = (),
+    as_text: bool = False,
+) -> DataFrame:
     """Remove every byte covered by a string of ``width`` bytes that starts anywhere else too.
 
     Returns one row per input row: the id column and the columns ``keep``, then ``n_bytes``,
-    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the bytes left, binary).
+    ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the bytes left: binary, or a
+    string without characters cut in half if ``as_text``).
     ``width`` lies between 128 and 500.
 
     Documents are told apart by a 64-bit hash of id and text.
@@ -321,6 +331,7 @@ def remove_repeats(df: DataFrame, *, width: int = 200, id_col: str = "doc_id", t
 
     schema = ", ".join(f"{n} {df.schema[c].dataType.simpleString()}" for c, n in zip(kept, names))
     cleaned = rows.join(listed, "doc", "left").join(more, "doc", "left").mapInArrow(
-        _without_repeats(width, names), f"{schema}, n_bytes long, n_removed long, n_spans long, kept binary"
+        _without_repeats(width, names, as_text),
+        f"{schema}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}",
     )
     return cleaned.select(*(F.col(n).alias(c) for c, n in zip(kept, names)), "n_bytes", "n_removed", "n_spans", "kept")

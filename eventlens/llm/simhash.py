@@ -142,3 +142,16 @@ def near_duplicates(
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one(df: DataFrame, *, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row, with all its columns, of each group of near duplicates: that of smallest id.
+
+    Rows that agree in id and text count as one document.
+    """
+    key = F.xxhash64(id_col, text_col)
+    named = df.select(F.struct(F.col(id_col).alias("id"), key.alias("key")).alias("id"), F.col(text_col).alias("text"))
+    groups = near_duplicates(named, shingle=shingle, max_bits=max_bits, id_col="id", text_col="text")
+    chosen = groups.select(F.col("component_id.key").alias("key")).distinct()
+    rows = df.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
