@@ -7,16 +7,12 @@ generation and never call back into Python.
 from eventlens.functions.text import line_tokens, split_fields, strict_long
 from eventlens.functions.time import (
     floor_ms,
-    millis,
-    next_whole_second_ms,
     ts_from_ms,
 )
 
 __all__ = [
     "floor_ms",
     "line_tokens",
-    "millis",
-    "next_whole_second_ms",
     "split_fields",
     "strict_long",
     "ts_from_ms",

@@ -10,12 +10,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import with_tumbling_window
 
 
+BLOCK_SIZES = [64**level for level in range(8)]
+
+
+def span_blocks(low: Column, high: Column) -> Column:
+    """Cut the whole numbers ``low`` to ``high`` into few aligned blocks of ``BLOCK_SIZES``.
+
+    Every number of the span lies in exactly one of the blocks, and ``point_blocks`` names all
+    blocks a number can lie in. An equality join on the two finds the numbers in a span.
+    """
+
+    def inside(size: int) -> tuple[Column, Column]:
+        return F.ceil(low / F.lit(size)), F.floor((high + 1) / F.lit(size)) - 1
+
+    def blocks(level: int, first: Column, last: Column) -> Column:
+        numbers = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(numbers, lambda n: F.struct(F.lit(level).alias("level"), n.alias("number")))
+
+    parts = []
+    for level, size in enumerate(BLOCK_SIZES):
+        first, last = inside(size)
+        if level + 1 == len(BLOCK_SIZES):
+            parts.append(blocks(level, first, last))
+            continue
+        outer_first, outer_last = inside(size * 64)
+        covered = outer_first <= outer_last
+        parts.append(blocks(level, first, F.when(covered, outer_first * 64 - 1).otherwise(last)))
+        parts.append(blocks(level, F.when(covered, (outer_last + 1) * 64).otherwise(last + 1), last))
+    return F.concat(*parts)
+
+
+def point_blocks(point: Column) -> Column:
+    """The block of each size that holds a whole number."""
+    return F.array(
+        *(
+            F.struct(F.lit(level).alias("level"), F.floor(point / F.lit(size)).alias("number"))
+            for level, size in enumerate(BLOCK_SIZES)
+        )
+    )
+
+
 def early_counts_event_time(
     events: DataFrame,
     keys: Sequence[str],
@@ -39,9 +79,9 @@ def early_counts_event_time(
 
     Ticks have strictly increasing watermark periods, so the period ``sb`` of a tick's
     watermark identifies it; a row belongs before the first tick whose period is at least
-    its own watermark period. Each window expands to the periods it can fire in and joins
-    the ticks on that period — an equi-join, with per-window work proportional to how long
-    the window stays open.
+    its own watermark period. Each window joins the ticks in the span of periods it can fire
+    in (``span_blocks``), so the work follows the results and not the time a window
+    stays open.
     Columns: keys, ``window_start_ms``, ``window_end_ms``, ``tick_id``, ``n``, ``is_final``.
     """
     group = [*keys, "window_start_ms", "window_end_ms"]
@@ -66,10 +106,9 @@ def early_counts_event_time(
         F.min("__sb").alias("__lo"), F.sum("__cnt").alias("__total")
     )
     hi = F.floor((F.col("window_end_ms") - F.lit(1)) / F.lit(tick_ms)) - F.lit(1)
-    grid = windows.where(F.col("__lo") <= hi).select(
-        *group, F.explode(F.sequence(F.col("__lo"), hi)).alias("__sb")
-    )
-    firing = grid.join(ticks, "__sb").select(
+    spans = windows.where(F.col("__lo") <= hi).select(*group, F.explode(span_blocks(F.col("__lo"), hi)).alias("__block"))
+    points = ticks.select("__sb", "__tick_id", F.explode(point_blocks(F.col("__sb"))).alias("__block"))
+    firing = spans.join(points, "__block").select(
         *group, "__sb", "__tick_id", F.lit(0).cast("bigint").alias("__cnt")
     )
     counts = per_period.select(*group, "__sb", F.lit(None).cast("bigint").alias("__tick_id"), "__cnt")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_fields, strict_long
+from eventlens.functions.time import MAX_TIME_MS
 
 
 def parse_key_time(
@@ -39,7 +40,7 @@ def parse_key_time(
         .withColumn(
             "valid",
             F.col("__n").isNotNull() & channel.isin(*seconds_channels, *millis_channels)
-            & F.col("ts_ms").isNotNull(),
+            & F.coalesce(F.abs("ts_ms") <= F.lit(MAX_TIME_MS), F.lit(False)),
         )
         .drop("__n")
     )

@@ -26,6 +26,7 @@ from eventlens.sources.tables import read_table
 
 ARRIVAL = ["received_ts", "line_id"]
 ASCENDING_MS = 1
+EVENT_SCHEMA = "line_id BIGINT, channel STRING, key STRING, ts TIMESTAMP, received_ts TIMESTAMP"
 
 
 def tagged_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +56,12 @@ def parse_event_lines(spark: SparkSession, root: str, out: str | None = None) ->
         {"events": F.col("valid"), "reject": ~F.col("valid")},
     )
     write_routed(tagged, out)
-    return read_route(spark, out, "events", ["line_id", "channel", "key", "ts", "received_ts"])
+    return read_route(spark, out, "events", EVENT_SCHEMA)
 
 
 def rejected_event_lines(spark: SparkSession, out: str) -> DataFrame:
     """The reject output written by ``parse_event_lines``."""
-    return read_route(spark, out, "reject", ["line_id", "channel", "received_ts", "line"])
+    return read_route(spark, out, "reject", "line_id BIGINT, channel STRING, received_ts TIMESTAMP, line STRING")
 
 
 def event_lines_reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +134,8 @@ def late_row_split(spark: SparkSession, root: str, out: str | None = None) -> Da
         lateness.behind_watermark("ts_ms", "wm").alias("is_late"),
     )
     write_routed(tag_route(rows, {"main": ~F.col("is_late"), "late": F.col("is_late")}), out)
-    cols = ["line_id", "key", "ts", "is_late"]
-    return read_route(spark, out, "main", cols).unionByName(read_route(spark, out, "late", cols))
+    schema = "line_id BIGINT, key STRING, ts TIMESTAMP, is_late BOOLEAN"
+    return read_route(spark, out, "main", schema).unionByName(read_route(spark, out, "late", schema))
 
 
 def late_window_split(

@@ -32,6 +32,8 @@ FREEZING_C = 32.0
 CORE_SENSOR = "sn-core-01"
 CORE_SENSORS = ("sn-core-01", "sn-core-02", "sn-core-03")
 ARRIVAL = ["ingest_ts", "reading_id"]
+CLEAN_SCHEMA = "reading_id BIGINT, sensor_id STRING, ts TIMESTAMP, temperature DOUBLE, ingest_ts TIMESTAMP"
+ALARM_SCHEMA = "reading_id BIGINT, sensor_id STRING, temperature DOUBLE, is_alarm BOOLEAN"
 
 
 def raw_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -43,20 +45,10 @@ def keyed_readings(spark: SparkSession, root: str) -> DataFrame:
     return raw_readings(spark, root).where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
 
 
-def _is_valid() -> F.Column:
+def is_valid() -> F.Column:
     return F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()
 
 
-def _clean_columns() -> list:
-    return [
-        "reading_id",
-        "sensor_id",
-        ts_from_ms("ts_ms").alias("ts"),
-        "temperature",
-        "ingest_ts",
-    ]
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -72,10 +64,10 @@ def readings_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     rows = raw_readings(spark, root).dropDuplicates(["reading_id"])
     tagged = tag_route(
         rows.withColumn("ts", ts_from_ms("ts_ms")),
-        {"clean": _is_valid(), "reject": ~_is_valid()},
+        {"clean": is_valid(), "reject": ~is_valid()},
     )
     write_routed(tagged, out)
-    return read_route(spark, out, "clean", ["reading_id", "sensor_id", "ts", "temperature", "ingest_ts"])
+    return read_route(spark, out, "clean", CLEAN_SCHEMA)
 
 
 def readings_incremental_merge(
@@ -117,7 +109,7 @@ def merge_readings_increment(spark: SparkSession, staged: DataFrame, hour_us: in
     inc = staged.where(F.col("arrival_hour") == F.lit(hour_us)).drop("arrival_hour")
     routed = tag_route(
         inc.withColumn("ts", ts_from_ms("ts_ms")),
-        {"clean": _is_valid(), "reject": ~_is_valid()},
+        {"clean": is_valid(), "reject": ~is_valid()},
     )
     return append_unseen(spark, routed, out, f"ingest_hour={hour_us}", "reading_id")
 
@@ -168,12 +160,12 @@ def freezing_alarm(
         raw_readings(spark, root).dropDuplicates(["reading_id"]), "temperature", threshold
     ).select("reading_id", "sensor_id", "temperature", "is_alarm")
     write_routed(tag_route(rows, {"main": F.lit(True), "alarm": F.col("is_alarm")}), out)
-    return read_route(spark, out, "main", ["reading_id", "sensor_id", "temperature", "is_alarm"])
+    return read_route(spark, out, "main", ALARM_SCHEMA)
 
 
 def freezing_alarm_ids(spark: SparkSession, out: str) -> DataFrame:
     """The alarm side output written by ``freezing_alarm``."""
-    return read_route(spark, out, "alarm", ["sensor_id"])
+    return read_route(spark, out, "alarm", "sensor_id STRING")
 
 
 # ---------------------------------------------------------------- windows
@@ -354,7 +346,7 @@ def readings_late_corrected_avg(
     out = out or scratch_path(spark, "late_corrected_avg")
     rows = (
         raw_readings(spark, root)
-        .where(_is_valid())
+        .where(is_valid())
         .select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts")
     )
     marked = arrival_max_before(rows, "ts_ms", ARRIVAL, copies_by="reading_id").withColumn(

@@ -12,18 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 def write_routed(df: DataFrame, path: str, route_col: str = "output", mode: str = "overwrite") -> None:
     """Write every route of a ``tag_route``-tagged frame in one job, one folder per route."""
     df.write.mode(mode).partitionBy(route_col).parquet(path)
 
 
-def read_route(
-    spark: SparkSession, path: str, route: str, columns: Sequence[str], route_col: str = "output"
-) -> DataFrame:
-    """Read one route back; partition pruning reads only that route's folder."""
-    base = spark.read.option("basePath", path).parquet(f"{path}/{route_col}={route}")
-    return base.select(*columns)
+def read_route(spark: SparkSession, path: str, route: str, schema: str, route_col: str = "output") -> DataFrame:
+    """Read the columns ``schema`` of one route back, from that route's folder alone.
+
+    A route that received no rows has no folder and gives an empty frame.
+    """
+    folder = f"{path}/{route_col}={route}"
+    if table_exists(spark, folder):
+        return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -57,18 +57,14 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream.
 
-    The file source watches folder ``root`` and picks only this table's files: the table
-    file ``<name>.parquet`` and increments named ``<name>-<anything>.parquet`` added later,
-    each of which becomes new input for a micro-batch of at most ``max_files_per_trigger``
-    files.
+    The source watches the table ``<name>.parquet``, one file or a folder of part files, and
+    increments named ``<name>-<anything>.parquet`` beside it. Every new file becomes input of
+    a micro-batch of at most ``max_files_per_trigger`` files.
     """
-    reader = (
-        spark.readStream.schema(schema or SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -1,93 +1,64 @@
-"""Structured Streaming forms of the jobs.
+"""Streaming forms of the jobs: file streams with checkpointed restart.
 
-Each job ``name(spark, root, out=None)`` reads its table from
-``root`` as a file stream, runs the query with ``Trigger.AvailableNow`` and a checkpoint
-under ``out``, and returns the final sink table. Calling a job again with the same ``out``
-resumes from its checkpoint: committed input is not re-read, and replayed micro-batches
-overwrite their own sink folders.
+Each job ``name(spark, root, out=None)`` reads its tables from ``root`` as file streams, runs
+with a checkpoint under ``out``, and returns its result over all input committed so far. Calling
+a job again with the same ``out`` resumes from the checkpoint: committed input is not read again,
+and a replayed micro-batch overwrites its own folders.
 
-Streams see time at micro-batch granularity: the watermark moves between batches, not
-between rows, so rules defined per row on tables (late rows, early firings) hold here
-per batch.
+No job drops a row for being late, however late it comes. Sums and extremes are stored per batch
+and merged on reading. Jobs whose rules follow single rows (watermarks, early results, timers)
+keep a log of marked rows (``streaming.logs``); their result is the table operator's over that
+log, without the windows and timers that are still open.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.time import floor_ms, ts_from_ms
+from eventlens.operators import early, joins, lateness, timers
 from eventlens.operators.parsing import parse_key_time
 from eventlens.operators.text import tokenize, windowed_word_count
-from eventlens.operators.timers import PeriodicCount, RisingAlert
 from eventlens.operators.transforms import threshold_alarm
+from eventlens.operators.watermark import watermark_ms
+from eventlens.operators.windows import window_bounds
+from eventlens.plans.events import ASCENDING_MS, EVENT_SCHEMA
+from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is_valid
 from eventlens.session import scratch_path
-from eventlens.sources.tables import stream_table
-from eventlens.streaming.runner import (
-    each_batch,
-    latest_per_key,
-    read_batches,
-    run_stream,
-    write_batch,
-    write_changes,
-)
-
-CLEAN_SCHEMA = "reading_id BIGINT, sensor_id STRING, ts TIMESTAMP, temperature DOUBLE, ingest_ts TIMESTAMP"
-EVENT_SCHEMA = "line_id BIGINT, channel STRING, key STRING, ts TIMESTAMP, received_ts TIMESTAMP"
-# Repeated deliveries of a reading arrive close together; state for ids older than this
-# behind the newest arrival is dropped.
-DEDUP_DELAY = "1 hour"
-# How far behind the newest event time a reading may arrive and still be aggregated.
-LATE_READING_DELAY = "1 day"
-
-
-def _valid_reading() -> F.Column:
-    return F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()
+from eventlens.sources.tables import SCHEMAS, stream_table
+from eventlens.streaming.logs import CHANNELS, each_unseen, event_log, reading_log
+from eventlens.streaming.runner import each_batch, latest_per_key, read_batches, run_stream, write_batch, write_changes
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or scratch_path(spark, name)
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    """Valid event lines of the ``event_lines`` stream as ``key, ts_ms, ts, line_id, ...``."""
-    parsed = parse_key_time(stream_table(spark, root, "event_lines"))
-    return parsed.where("valid").withColumn("ts", ts_from_ms("ts_ms"))
+def _publish(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a merged result as a table of its own, one row per key, and read it back."""
+    path = f"{out}/{name}/version={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# ---------------------------------------------------------------- stateless routing
+# ---------------------------------------------------------------- routing
 
 
 def streaming_readings_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Continuously validate, quarantine and deduplicate readings into the clean table.
-
-    Ids already seen within ``DEDUP_DELAY`` of arrival time are dropped across micro-batches.
-    Each batch writes its clean rows and its rejects from one read of the batch.
-    """
+    """Continuously validate, quarantine and deduplicate readings into the clean table."""
     out = _out(spark, out, "stream_ingest")
-    rows = (
-        stream_table(spark, root, "readings")
-        .withWatermark("ingest_ts", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.where(_valid_reading()).select(
-                "reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "temperature", "ingest_ts"
-            ),
-            f"{out}/clean",
-            batch_id,
-        )
-        write_batch(batch.where(~_valid_reading()), f"{out}/reject", batch_id)
+        clean = batch.where(is_valid()).withColumn("ts", ts_from_ms("ts_ms")).drop("ts_ms")
+        write_batch(clean, f"{out}/clean", batch_id)
+        write_batch(batch.where(~is_valid()), f"{out}/reject", batch_id)
 
-    run_stream(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
-    return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA).drop("batch")
+    readings = stream_table(spark, root, "readings")
+    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA)
 
 
 def streaming_freezing_alarm(
@@ -95,22 +66,15 @@ def streaming_freezing_alarm(
 ) -> DataFrame:
     """Readings to a main sink and ids of freezing readings to an alarm sink, one read per batch."""
     out = _out(spark, out, "stream_alarm")
-    rows = threshold_alarm(
-        stream_table(spark, root, "readings")
-        .withWatermark("ingest_ts", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["reading_id"]),
-        "temperature",
-        threshold,
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("reading_id", "sensor_id", "temperature", "is_alarm"), f"{out}/main", batch_id)
-        write_batch(batch.where("is_alarm").select("sensor_id"), f"{out}/alarm", batch_id)
+        rows = threshold_alarm(batch, "temperature", threshold)
+        write_batch(rows.select("reading_id", "sensor_id", "temperature", "is_alarm"), f"{out}/main", batch_id)
+        write_batch(rows.where("is_alarm").select("sensor_id"), f"{out}/alarm", batch_id)
 
-    run_stream(rows.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
-    return read_batches(
-        spark, f"{out}/main", "reading_id BIGINT, sensor_id STRING, temperature DOUBLE, is_alarm BOOLEAN"
-    ).drop("batch")
+    readings = stream_table(spark, root, "readings")
+    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/main", ALARM_SCHEMA)
 
 
 def streaming_parse_event_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -119,33 +83,18 @@ def streaming_parse_event_lines(spark: SparkSession, root: str, out: str | None
     parsed = parse_key_time(stream_table(spark, root, "event_lines"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.where("valid").select(
-                "line_id", "channel", "key", ts_from_ms("ts_ms").alias("ts"), "received_ts"
-            ),
-            f"{out}/events",
-            batch_id,
-        )
-        write_batch(
-            batch.where(~F.col("valid")).select("line_id", "channel", "received_ts", "line"),
-            f"{out}/reject",
-            batch_id,
-        )
+        events = batch.where("valid").select("line_id", "channel", "key", ts_from_ms("ts_ms").alias("ts"), "received_ts")
+        write_batch(events, f"{out}/events", batch_id)
+        rejects = batch.where(~F.col("valid")).select("line_id", "channel", "received_ts", "line")
+        write_batch(rejects, f"{out}/reject", batch_id)
 
     run_stream(parsed.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
-    return read_batches(spark, f"{out}/events", EVENT_SCHEMA).drop("batch")
+    return read_batches(spark, f"{out}/events", EVENT_SCHEMA)
 
 
 # ---------------------------------------------------------------- aggregations
 
 
-def _changelog_sink(out: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, out, batch_id)
-
-    return sink
-
-
 def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running word totals over a stream of lines; each batch appends the totals it changed.
 
@@ -156,205 +105,248 @@ def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None
     tokens = tokenize(stream_table(spark, root, "text_lines"), "value", token_col="word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     run_stream(
-        counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/totals")),
+        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, f"{out}/totals", i)),
         f"{out}/_checkpoint",
     )
     return latest_per_key(spark, f"{out}/totals", "word STRING, n BIGINT", ["word"])
 
 
-def streaming_tumbling_avg(
+def socket_windowed_word_count(
     spark: SparkSession, root: str, out: str | None = None, size: str = "5 seconds"
 ) -> DataFrame:
-    """Per-sensor window means over a readings stream, kept once per window in a changelog.
+    """Count words per tumbling window of arrival time over a stream of lines.
 
-    The watermark only bounds state: readings up to ``LATE_READING_DELAY`` behind the
-    newest event time still update their window, and every window's latest mean is kept
-    once in the result table.
+    Every batch stores its own counts. Their sums are written to the table sink ``out``/windows,
+    where each window appears once.
     """
-    out = _out(spark, out, "stream_avg")
-    rows = (
-        stream_table(spark, root, "readings")
-        .where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
-        .withColumn("ts", ts_from_ms("ts_ms"))
-        .withWatermark("ts", LATE_READING_DELAY)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
-    means = rows.groupBy("sensor_id", F.window("ts", size).alias("w")).agg(
-        F.avg("temperature").alias("avg_temp"), F.count(F.lit(1)).alias("n")
-    ).select(
-        "sensor_id", "avg_temp", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
-    )
-    run_stream(
-        means.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/means")),
-        f"{out}/_checkpoint",
-    )
-    table = latest_per_key(
-        spark,
-        f"{out}/means",
-        "sensor_id STRING, avg_temp DOUBLE, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT",
-        ["sensor_id", "window_start"],
-    )
-    return table.select("sensor_id", "avg_temp", "window_start", "window_end")
+    out = _out(spark, out, "stream_window_words")
+    schema = "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT"
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tokens = tokenize(batch, "value", keep=["received_ts"], token_col="word")
+        write_batch(windowed_word_count(tokens, "received_ts", size), f"{out}/counts", batch_id)
 
-def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each sensor's lowest temperature and distinct readings so far, published per batch."""
-    out = _out(spark, out, "stream_min")
-    rows = (
-        stream_table(spark, root, "readings")
-        .where(F.col("sensor_id").isNotNull())
-        .withWatermark("ingest_ts", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-    )
-    state = rows.groupBy("sensor_id").agg(F.min("temperature").alias("min_temp"), F.count(F.lit(1)).alias("n"))
-    run_stream(
-        state.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/state")),
-        f"{out}/_checkpoint",
-    )
-    return latest_per_key(spark, f"{out}/state", "sensor_id STRING, min_temp DOUBLE, n BIGINT", ["sensor_id"])
+    run_stream(stream_table(spark, root, "text_lines").writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    counts = read_batches(spark, f"{out}/counts", schema)
+    return _publish(counts.groupBy("word", "window_start", "window_end").agg(F.sum("n").alias("n")), out, "windows")
 
 
-def streaming_event_window_count(
-    spark: SparkSession, root: str, out: str | None = None, delay: str = "5 seconds", size: str = "10 seconds"
+def streaming_tumbling_avg(
+    spark: SparkSession, root: str, out: str | None = None, size_ms: int = 5000
 ) -> DataFrame:
-    """Events per key and window on a live stream, each window emitted once when it closes.
+    """Per-sensor window means over a readings stream, each window once in a table sink.
 
-    Rows of windows the watermark already closed are dropped by Spark; windows still open
-    when the input ends are not emitted.
+    Every batch stores sums and counts of its new readings, so a reading of any age still
+    reaches its window. The means go to ``out``/windows.
     """
-    out = _out(spark, out, "stream_event_windows")
-    counts = (
-        _events(spark, root)
-        .withWatermark("ts", delay)
-        .groupBy("key", F.window("ts", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    )
-    run_stream(
-        counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/counts"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema(
-        "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT"
-    ).parquet(f"{out}/counts")
+    out = _out(spark, out, "stream_avg")
+    group = ["sensor_id", "window_start_ms"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
+        rows = rows.withColumn("window_start_ms", floor_ms("ts_ms", size_ms))
+        sums = rows.groupBy(*group).agg(F.sum("temperature").alias("total"), F.count("temperature").alias("n"))
+        write_batch(sums, f"{out}/sums", batch_id)
 
+    readings = stream_table(spark, root, "readings")
+    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    sums = read_batches(spark, f"{out}/sums", "sensor_id STRING, window_start_ms BIGINT, total DOUBLE, n BIGINT")
+    means = sums.groupBy(*group).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_temp"))
+    means = means.withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
+    return _publish(means.select("sensor_id", "avg_temp", *window_bounds()), out, "windows")
+
+
+def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each sensor's lowest temperature and distinct readings so far.
+
+    Every batch appends what its new readings add; the state is merged on reading, so it is up
+    to date after every batch.
+    """
+    out = _out(spark, out, "stream_min")
 
-def _batch_updates(
-    spark: SparkSession, out: str, counts: DataFrame, delay: str
-) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), f"{out}/updates", batch_id)
+        rows = batch.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id")
+        write_batch(rows.agg(F.min("temperature").alias("min_temp"), F.count("*").alias("n")), f"{out}/state", batch_id)
 
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return read_batches(
-        spark,
-        f"{out}/updates",
-        "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, batch_id BIGINT",
-    )
+    readings = stream_table(spark, root, "readings")
+    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    state = read_batches(spark, f"{out}/state", "sensor_id STRING, min_temp DOUBLE, n BIGINT")
+    return state.groupBy("sensor_id").agg(F.min("min_temp").alias("min_temp"), F.sum("n").alias("n"))
+
+
+# ---------------------------------------------------------------- event-time rules
+
+
+def _greatest_ms(log: DataFrame) -> int:
+    """The greatest event time of a log, where its watermark stands but for the delay."""
+    greatest = log.agg(F.max("ts_ms")).first()[0]
+    return -(2**62) if greatest is None else greatest
+
+
+def _closed(window_end_ms: str, watermark: int) -> Column:
+    return F.col(window_end_ms) - 1 <= F.lit(watermark)
+
+
+def streaming_event_window_count(
+    spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 5000, size_ms: int = 10_000
+) -> DataFrame:
+    """Events per key and window on a live stream, each window once when it has closed."""
+    log = event_log(spark, root, _out(spark, out, "stream_event_windows"))
+    marked = log.withColumn("wm", watermark_ms("max_before_ms", delay_ms))
+    counts = lateness.watermarked_window_count(marked, ["key"], "ts_ms", "wm", size_ms)
+    return counts.where(_closed("window_end_ms", _greatest_ms(log) - delay_ms)).select("key", *window_bounds(), "n")
 
 
 def streaming_allowed_lateness(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    size: str = "5 seconds",
-    delay_plus_lateness: str = "10 seconds",
+    size_ms: int = 5000,
+    delay_ms: int = 5000,
+    lateness_ms: int = 5000,
 ) -> DataFrame:
-    """Window counts with late corrections on a live stream, in update mode.
-
-    The watermark trails by the out-of-orderness delay plus the allowed lateness, so a
-    window keeps accepting rows until the lateness is used up. Every micro-batch emits the
-    windows it changed; the first emission of a window is its first result and later ones
-    are marked updates.
-    """
-    out = _out(spark, out, "stream_lateness")
-    counts = (
-        _events(spark, root)
-        .withWatermark("ts", delay_plus_lateness)
-        .groupBy("key", F.window("ts", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+    """First counts of closed windows, then one marked update per tolerated late event."""
+    log = event_log(spark, root, _out(spark, out, "stream_lateness"))
+    marked = log.withColumn("wm", watermark_ms("max_before_ms", delay_ms))
+    found = lateness.allowed_lateness_results(
+        marked, ["key"], "ts_ms", "wm", ["received_ts", "line_id"], size_ms, lateness_ms
     )
-    updates = _batch_updates(spark, out, counts, delay_plus_lateness)
-    first = F.min("batch_id").over(Window.partitionBy("key", "window_start"))
-    return updates.withColumn("is_update", F.col("batch_id") > first).drop("batch")
+    closed = found.where(_closed("window_end_ms", _greatest_ms(log) - delay_ms))
+    return closed.select("key", *window_bounds(), "n", "is_update")
 
 
 def streaming_early_counts(
-    spark: SparkSession, root: str, out: str | None = None, size: str = "10 seconds"
+    spark: SparkSession, root: str, out: str | None = None, size_ms: int = 10_000
 ) -> DataFrame:
-    """Running counts of open windows after every micro-batch, then finals, on a live stream.
-
-    With a one-second processing-time trigger this is an early result every second for
-    each window that changed; a window's last emission is its final count.
-    """
-    out = _out(spark, out, "stream_early")
-    counts = (
-        _events(spark, root)
-        .withWatermark("ts", "1 millisecond")
-        .groupBy("key", F.window("ts", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    )
-    return _with_final(_batch_updates(spark, out, counts, "1 millisecond"))
+    """Counts of open windows at every second of the watermark, then finals of closed ones."""
+    log = event_log(spark, root, _out(spark, out, "stream_early"))
+    found = early.early_counts_event_time(log, ["key"], "ts_ms", "max_before_ms", "line_id", size_ms)
+    due = ~F.col("is_final") | _closed("window_end_ms", _greatest_ms(log) - ASCENDING_MS)
+    return found.where(due).select("key", *window_bounds(), "tick_id", "n", "is_final")
 
 
 def streaming_early_counts_clock(
-    spark: SparkSession, root: str, out: str | None = None, sensor: str = "sn-core-01", size: str = "10 seconds"
+    spark: SparkSession, root: str, out: str | None = None, sensor: str = CORE_SENSOR, size_ms: int = 10_000
 ) -> DataFrame:
-    """Per-batch running counts of one sensor's arrival-time windows, then finals."""
-    out = _out(spark, out, "stream_early_clock")
-    counts = (
-        stream_table(spark, root, "readings")
-        .where(F.col("sensor_id") == F.lit(sensor))
-        .withWatermark("ingest_ts", "1 millisecond")
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .groupBy(F.col("sensor_id").alias("key"), F.window("ingest_ts", size).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    )
-    return _with_final(_batch_updates(spark, out, counts, "1 millisecond"))
+    """One sensor's count per arrival-time window at every second gone by, then finals."""
+    log = reading_log(spark, root, _out(spark, out, "stream_early_clock"), sensor)
+    now = log.agg(F.max("ingest_ts")).first()[0]
+    return early.early_counts_clock(log, ["sensor_id"], "ingest_ts", size_ms).where(F.col("emit_ts") <= F.lit(now))
+
+
+def streaming_event_followups(
+    spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 10_000
+) -> DataFrame:
+    """Event-time follow-ups ``delay_ms`` after each event, once the watermark has passed them."""
+    log = event_log(spark, root, _out(spark, out, "stream_event_followups"))
+    fired = timers.followups(log, ["key"], "ts_ms", delay_ms).where(F.col("fire_ms") <= _greatest_ms(log) - ASCENDING_MS)
+    return fired.select("key", ts_from_ms("fire_ms").alias("fire_ts"))
+
+
+def streaming_arrival_followups(
+    spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 10_000
+) -> DataFrame:
+    """Follow-ups ``delay_ms`` after each event arrived, once that time has come."""
+    log = event_log(spark, root, _out(spark, out, "stream_arrival_followups"))
+    arrivals = log.withColumn("arrival_us", F.unix_micros("received_ts"))
+    now = arrivals.agg(F.coalesce(F.max("arrival_us"), F.lit(0))).first()[0]
+    fired = timers.followups(arrivals, ["key"], "arrival_us", delay_ms * 1000).where(F.col("fire_ms") <= now)
+    return fired.select("key", F.timestamp_micros("fire_ms").alias("fire_ts"))
+
 
+def streaming_union_watermark(
+    spark: SparkSession, root: str, out: str | None = None, feeds: tuple[str, str] = ("sec-a", "sec-b")
+) -> DataFrame:
+    """The watermark each row sees on a live union of two channel feeds: the lesser of theirs."""
+    log = event_log(spark, root, _out(spark, out, "stream_union_wm")).where(F.col("channel").isin(*feeds))
+    own = [F.col(f"before_{CHANNELS.index(feed)}") for feed in feeds]
+    both = F.when(own[0].isNotNull() & own[1].isNotNull(), F.least(*own) - ASCENDING_MS)
+    return log.select("line_id", "channel", "key", ts_from_ms(both).alias("watermark"))
+
+
+def streaming_late_row_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flag events behind the ascending watermark of their arrival; the log is both sinks' source."""
+    log = event_log(spark, root, _out(spark, out, "stream_late_rows"))
+    marked = log.withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
+    return marked.select("line_id", "key", ts_from_ms("ts_ms").alias("ts"), lateness.behind_watermark("ts_ms", "wm").alias("is_late"))
+
+
+def streaming_late_window_split(
+    spark: SparkSession, root: str, out: str | None = None, size_ms: int = 10_000
+) -> DataFrame:
+    """Count events per window on a live stream; events of closed windows go to ``out``/late."""
+    out = _out(spark, out, "stream_late_windows")
+    log = event_log(spark, root, out).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
+    end = floor_ms("ts_ms", size_ms) + size_ms
+    late = log.withColumn("window_end_ms", end).where(lateness.window_closed("window_end_ms", "wm"))
+    _publish(late.select("line_id", "key", ts_from_ms("ts_ms").alias("ts")), out, "late")
+    counts = lateness.watermarked_window_count(log, ["key"], "ts_ms", "wm", size_ms)
+    return counts.select("key", *window_bounds(), "n")
 
-def _with_final(updates: DataFrame) -> DataFrame:
-    last = F.max("batch_id").over(Window.partitionBy("key", "window_start"))
-    return updates.withColumn("is_final", F.col("batch_id") == last).drop("batch")
 
+# ---------------------------------------------------------------- timers
 
-def _timer_aggregate(rows: DataFrame, clock: str, delay_ms: int, out: str) -> DataFrame:
-    """Follow-ups ``delay_ms`` after each row's ``clock``, emitted once the watermark passes.
 
-    Grouping on (key, fire time) in append mode keeps one timer per key and instant; Spark
-    emits the group when the watermark (greatest clock seen minus 1 ms) reaches it.
+def streaming_rising_alert(
+    spark: SparkSession, root: str, out: str | None = None, hold_ms: int = 1000
+) -> DataFrame:
+    """Rising-temperature alerts on a live readings stream, up to the newest event time.
+
+    Readings are applied in event-time order over everything received, so a late reading
+    corrects the alerts it belongs to.
     """
-    timers = rows.select("key", (F.col(clock) + F.expr(f"INTERVAL {delay_ms} MILLISECONDS")).alias("fire_ts"))
-    fired = (
-        timers.withWatermark("fire_ts", f"{delay_ms + 1} milliseconds")
-        .groupBy("key", "fire_ts")
-        .agg(F.count(F.lit(1)).alias("timers"))
-        .select("key", "fire_ts")
-    )
-    run_stream(
-        fired.writeStream.outputMode("append").format("parquet").option("path", f"{out}/fired"),
-        f"{out}/_checkpoint",
-    )
-    return rows.sparkSession.read.schema("key STRING, fire_ts TIMESTAMP").parquet(f"{out}/fired")
+    log = reading_log(spark, root, _out(spark, out, "stream_rising"))
+    log = log.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
+    alerts = timers.rising_alerts(log, "sensor_id", "ts_ms", "temperature", "reading_id", hold_ms)
+    due = alerts.where(F.col("alert_ms") <= _greatest_ms(log))
+    return due.select("sensor_id", ts_from_ms("alert_ms").alias("alert_ts"))
 
 
-def streaming_event_followups(
-    spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 10_000
+def _periodic(log: DataFrame, period_ms: int) -> DataFrame:
+    arrivals = log.withColumn("arrival_us", F.unix_micros("ingest_ts"))
+    fired = timers.periodic_counts(arrivals, "sensor_id", "arrival_us", "reading_id", period_ms * 1000)
+    return fired.select("sensor_id", F.timestamp_micros("fire_ms").alias("fire_ts"), "n")
+
+
+def streaming_periodic_count(
+    spark: SparkSession, root: str, out: str | None = None, sensor: str = CORE_SENSOR, period_ms: int = 10_000
 ) -> DataFrame:
-    """Event-time follow-ups ``delay_ms`` after each event, fired by the watermark."""
-    out = _out(spark, out, "stream_event_followups")
-    return _timer_aggregate(_events(spark, root), "ts", delay_ms, out)
+    """One sensor's retained reading count ``period_ms`` after each arming reading, as far as
+    the arrival clock has come."""
+    log = reading_log(spark, root, _out(spark, out, "stream_periodic"), sensor)
+    now = log.agg(F.max("ingest_ts")).first()[0]
+    return _periodic(log, period_ms).where(F.col("fire_ts") <= F.lit(now))
 
 
-def streaming_arrival_followups(
-    spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 10_000
+def periodic_count_resumable(
+    spark: SparkSession, root: str, out: str | None = None, sensor: str = CORE_SENSOR, period_ms: int = 10_000
 ) -> DataFrame:
-    """Follow-ups ``delay_ms`` of arrival time after each event arrives (``received_ts``)."""
-    out = _out(spark, out, "stream_arrival_followups")
-    return _timer_aggregate(_events(spark, root), "received_ts", delay_ms, out)
+    """Checkpointed periodic count of one sensor; the end of the input fires the last timer.
+
+    The retained readings are the job's state, committed with every micro-batch. A stop and a
+    restart change nothing, since the firings follow from them. Run live with
+    ``eventlens.streaming.triggerInterval = "10 seconds"``, it commits every 10 s.
+    """
+    return _periodic(reading_log(spark, root, _out(spark, out, "periodic_resumable"), sensor), period_ms)
+
+
+# ---------------------------------------------------------------- gate
+
+
+def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gate a live readings stream by a live command stream, per sensor (see ``joins.timed_gate``)."""
+    out = _out(spark, out, "stream_gate")
+    readings = reading_log(spark, root, f"{out}/readings")
+    commands = stream_table(spark, root, "gate_commands").writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/commands/rows", batch_id)
+    )
+    run_stream(commands, f"{out}/commands/_checkpoint")
+    passed = joins.timed_gate(
+        readings.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()),
+        read_batches(spark, f"{out}/commands/rows", SCHEMAS["gate_commands"]),
+        "sensor_id", "ts_ms", "reading_id", "ts_ms", "duration_ms", "command_id",
+    )
+    return passed.select("reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "temperature")
 
 
 # ---------------------------------------------------------------- joins
@@ -422,378 +414,6 @@ def streaming_window_join(
     ).parquet(f"{out}/pairs")
 
 
-# ---------------------------------------------------------------- watermark per row
-
-
-def with_batch_watermark(df: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Tag each row of a watermarked stream with the watermark of its micro-batch.
-
-    Uses ``applyInPandasWithState`` without a timeout and without storing state: that mode
-    passes every row through (late ones included) and exposes the current watermark.
-    Rows are spread over ``buckets`` groups (by default the session's shuffle partitions)
-    by a hash of the whole row, so the tagging runs in parallel and no group grows with a
-    hot key.
-    """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = df.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-
-    def tag(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        for pdf in pdfs:
-            yield pdf.drop(columns=["__bucket"]).assign(watermark_ms=wm)
-
-    return df.withColumn("__bucket", F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).groupBy(
-        "__bucket"
-    ).applyInPandasWithState(
-        tag,
-        outputStructType=f"{schema}, watermark_ms bigint",
-        stateStructType="unused int",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def streaming_union_watermark(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The combined watermark each row sees on a live union of two channel feeds.
-
-    Each feed declares an ascending watermark; Spark's global watermark over the union is
-    the minimum of the two.
-    """
-    out = _out(spark, out, "stream_union_wm")
-    ev = _events(spark, root).select("line_id", "channel", "key", "ts")
-    a = ev.where(F.col("channel") == "sec-a").withWatermark("ts", "1 millisecond")
-    b = ev.where(F.col("channel") == "sec-b").withWatermark("ts", "1 millisecond")
-    tagged = with_batch_watermark(a.unionByName(b)).select(
-        "line_id", "channel", "key", F.timestamp_millis("watermark_ms").alias("watermark")
-    )
-    run_stream(
-        tagged.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema(
-        "line_id BIGINT, channel STRING, key STRING, watermark TIMESTAMP"
-    ).parquet(f"{out}/rows")
-
-
-def streaming_late_row_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Divert events behind the ascending watermark of their micro-batch to a late sink."""
-    out = _out(spark, out, "stream_late_rows")
-    ev = _events(spark, root).select("line_id", "key", "ts_ms", "ts").withWatermark("ts", "1 millisecond")
-    tagged = with_batch_watermark(ev).withColumn("is_late", F.col("ts_ms") < F.col("watermark_ms"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("line_id", "key", "ts", "is_late")
-        write_batch(rows.where(~F.col("is_late")), f"{out}/main", batch_id)
-        write_batch(rows.where("is_late"), f"{out}/late", batch_id)
-
-    run_stream(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
-    schema = "line_id BIGINT, key STRING, ts TIMESTAMP, is_late BOOLEAN"
-    return read_batches(spark, f"{out}/main", schema).unionByName(read_batches(spark, f"{out}/late", schema)).drop(
-        "batch"
-    )
-
-
-def streaming_late_window_split(
-    spark: SparkSession, root: str, out: str | None = None, size_ms: int = 10_000
-) -> DataFrame:
-    """Count events per window on a live stream; events of closed windows go to a late sink.
-
-    Each micro-batch writes its late rows and its per-window partial counts; the count
-    table is the sum of the partials.
-    """
-    out = _out(spark, out, "stream_late_windows")
-    ev = _events(spark, root).select("line_id", "key", "ts_ms", "ts").withWatermark("ts", "1 millisecond")
-    tagged = with_batch_watermark(ev).withColumn("window_start_ms", floor_ms("ts_ms", size_ms)).withColumn(
-        "is_late", F.col("window_start_ms") + F.lit(size_ms - 1) <= F.col("watermark_ms")
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("is_late").select("line_id", "key", "ts"), f"{out}/late", batch_id)
-        partial = batch.where(~F.col("is_late")).groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(partial, f"{out}/partials", batch_id)
-
-    run_stream(tagged.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
-    partials = read_batches(spark, f"{out}/partials", "key STRING, window_start_ms BIGINT, n BIGINT")
-    return partials.groupBy("key", "window_start_ms").agg(F.sum("n").alias("n")).select(
-        "key",
-        ts_from_ms("window_start_ms").alias("window_start"),
-        ts_from_ms(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
-        "n",
-    )
-
-
-# ---------------------------------------------------------------- keyed state machines
-
-
-def _rising_alert_state(hold_ms: int, zero_resets: bool):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        machine = RisingAlert(hold_ms, zero_resets)
-        last_t, last_id = -(2**62), -(2**62)
-        if state.exists:
-            prev, deadline, last_t, last_id = state.get
-            machine.prev = prev
-            machine.deadline = None if deadline is None or deadline < 0 else int(deadline)
-        fired: list[int] = []
-        if state.hasTimedOut:
-            f = machine.flush()
-            if f is not None:
-                fired.append(f)
-        else:
-            rows = pd.concat(list(pdfs))
-            rows = rows.sort_values(["ts_ms", "reading_id"]).drop_duplicates("reading_id")
-            for t, rid, v in zip(rows["ts_ms"].tolist(), rows["reading_id"].tolist(), rows["temperature"].tolist()):
-                if (t, rid) <= (last_t, last_id):
-                    continue
-                f = machine.step(int(t), float(v))
-                if f is not None:
-                    fired.append(f)
-                last_t, last_id = int(t), int(rid)
-        prev = machine.prev
-        state.update((prev, -1 if machine.deadline is None else machine.deadline, last_t, last_id))
-        if machine.deadline is not None:
-            state.setTimeoutTimestamp(machine.deadline)
-        if fired:
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(fired), "alert_ms": fired})
-
-    return step
-
-
-def streaming_rising_alert(
-    spark: SparkSession, root: str, out: str | None = None, hold_ms: int = 1000, zero_resets: bool = True
-) -> DataFrame:
-    """Rising-temperature alerts with event-time timers on a live readings stream.
-
-    Per sensor the state is the previous temperature, the pending deadline and the last
-    processed (time, id); a deadline fires when the watermark passes it. Rows of one
-    micro-batch are applied in (time, id) order; repeats and rows behind the last
-    processed one are skipped.
-    """
-    out = _out(spark, out, "stream_rising")
-    rows = (
-        stream_table(spark, root, "readings")
-        .where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull())
-        .withColumn("ts", ts_from_ms("ts_ms"))
-        .withWatermark("ts", "1 minute")
-        .select("sensor_id", "ts", "ts_ms", "reading_id", "temperature")
-    )
-    alerts = rows.groupBy("sensor_id").applyInPandasWithState(
-        _rising_alert_state(hold_ms, zero_resets),
-        outputStructType="sensor_id string, alert_ms bigint",
-        stateStructType="prev double, deadline bigint, last_t bigint, last_id bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    ).select("sensor_id", ts_from_ms("alert_ms").alias("alert_ts"))
-    run_stream(
-        alerts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/alerts"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema("sensor_id STRING, alert_ts TIMESTAMP").parquet(f"{out}/alerts")
-
-
-def _periodic_state(period_us: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        machine = PeriodicCount(period_us)
-        last_t, last_id = -(2**62), -(2**62)
-        if state.exists:
-            count, due, last_t, last_id = state.get
-            machine.count = int(count)
-            machine.due = None if due < 0 else int(due)
-        fired: list[tuple[int, int]] = []
-        if state.hasTimedOut:
-            f = machine.flush()
-            if f is not None:
-                fired.append(f)
-        else:
-            rows = pd.concat(list(pdfs))
-            rows = rows.sort_values(["arrival_us", "reading_id"]).drop_duplicates("reading_id")
-            for t, rid in zip(rows["arrival_us"].tolist(), rows["reading_id"].tolist()):
-                if (t, rid) <= (last_t, last_id):
-                    continue
-                f = machine.step(int(t))
-                if f is not None:
-                    fired.append(f)
-                last_t, last_id = int(t), int(rid)
-        state.update((machine.count, -1 if machine.due is None else machine.due, last_t, last_id))
-        if machine.due is not None:
-            state.setTimeoutTimestamp(machine.due // 1000)
-        if fired:
-            yield pd.DataFrame(
-                {"sensor_id": [key[0]] * len(fired), "fire_us": [f[0] for f in fired], "n": [f[1] for f in fired]}
-            )
-
-    return step
-
-
-def streaming_periodic_count(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    sensor: str = "sn-core-01",
-    period_ms: int = 10_000,
-) -> DataFrame:
-    """One sensor's retained reading count ``period_ms`` after each arming reading, live.
-
-    The clock is the arrival time; the count and the pending timer live in the state
-    store and are checkpointed with every micro-batch, so a restarted query resumes with
-    them and neither loses nor repeats a firing.
-    """
-    out = _out(spark, out, "stream_periodic")
-    rows = (
-        stream_table(spark, root, "readings")
-        .where(F.col("sensor_id") == F.lit(sensor))
-        .withWatermark("ingest_ts", "1 millisecond")
-        .select("sensor_id", "ingest_ts", F.unix_micros("ingest_ts").alias("arrival_us"), "reading_id")
-    )
-    fired = rows.groupBy("sensor_id").applyInPandasWithState(
-        _periodic_state(period_ms * 1000),
-        outputStructType="sensor_id string, fire_us bigint, n bigint",
-        stateStructType="count bigint, due bigint, last_t bigint, last_id bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    ).select("sensor_id", F.timestamp_micros("fire_us").alias("fire_ts"), "n")
-    run_stream(
-        fired.writeStream.outputMode("append").format("parquet").option("path", f"{out}/fired"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema("sensor_id STRING, fire_ts TIMESTAMP, n BIGINT").parquet(f"{out}/fired")
-
-
-def _gate_state():
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        is_open, closes = False, []
-        if state.exists:
-            is_open, pending = state.get
-            closes = json.loads(pending)
-        rows = pd.concat(list(pdfs)).drop_duplicates(["rank", "id"]).sort_values(["t", "rank", "id"])
-        passed = []
-        for t, rank, rid, dur, temp in zip(
-            rows["t"].tolist(), rows["rank"].tolist(), rows["id"].tolist(), rows["duration_ms"].tolist(),
-            rows["temperature"].tolist(),
-        ):
-            due = [c for c in closes if c <= t]
-            if due:
-                is_open = False
-                closes = [c for c in closes if c > t]
-            if rank == 1:
-                is_open = True
-                closes.append(int(t + dur))
-            elif rank == 2 and is_open:
-                passed.append((int(rid), int(t), temp))
-        state.update((is_open, json.dumps(sorted(closes))))
-        if passed:
-            yield pd.DataFrame(
-                {
-                    "reading_id": [p[0] for p in passed],
-                    "sensor_id": [key[0]] * len(passed),
-                    "ts_ms": [p[1] for p in passed],
-                    "temperature": [p[2] for p in passed],
-                }
-            )
-
-    return step
-
-
-def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Gate a live readings stream by a live command stream, per sensor.
-
-    Both streams are tagged and united, then grouped by sensor; the state holds whether
-    the gate is open and the pending close times of its commands (one per open command).
-    Within a micro-batch, closes, opens and readings apply in time order, with closes
-    before opens before readings at one instant.
-    """
-    out = _out(spark, out, "stream_gate")
-    readings = stream_table(spark, root, "readings").where(
-        F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()
-    ).select(
-        "sensor_id", F.col("ts_ms").alias("t"), F.lit(2).alias("rank"), F.col("reading_id").alias("id"),
-        F.lit(None).cast("bigint").alias("duration_ms"), "temperature",
-    )
-    commands = stream_table(spark, root, "gate_commands").where(F.col("duration_ms") > 0).select(
-        "sensor_id", F.col("ts_ms").alias("t"), F.lit(1).alias("rank"), F.col("command_id").alias("id"),
-        "duration_ms", F.lit(None).cast("double").alias("temperature"),
-    )
-    passed = readings.unionByName(commands).groupBy("sensor_id").applyInPandasWithState(
-        _gate_state(),
-        outputStructType="reading_id bigint, sensor_id string, ts_ms bigint, temperature double",
-        stateStructType="is_open boolean, closes string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).select("reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "temperature")
-    run_stream(
-        passed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/passed"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema("reading_id BIGINT, sensor_id STRING, ts TIMESTAMP, temperature DOUBLE").parquet(
-        f"{out}/passed"
-    )
-
-
-def pending_periodic_firings(spark: SparkSession, out: str) -> DataFrame:
-    """Timers still pending in the checkpointed state of ``streaming_periodic_count``.
-
-    Reads the state store of the query's checkpoint (Spark's state data source) and
-    returns each pending timer as the firing it becomes when the input ends.
-    """
-    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
-    return state.where(F.col("value.groupState.due") >= 0).select(
-        F.col("key.sensor_id").alias("sensor_id"),
-        F.timestamp_micros(F.col("value.groupState.due")).alias("fire_ts"),
-        F.col("value.groupState.count").alias("n"),
-    )
-
-
-def periodic_count_resumable(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    sensor: str = "sn-core-01",
-    period_ms: int = 10_000,
-) -> DataFrame:
-    """Checkpointed periodic count of one sensor; the end of the input fires the last timer.
-
-    Runs (or resumes) ``streaming_periodic_count`` over everything available, then adds
-    the timer still pending in the committed state. Stopping and restarting changes
-    nothing: firings already written are not repeated, and the pending timer is read from
-    the latest checkpoint, never written to the sink. Every micro-batch commits the state;
-    run live with ``eventlens.streaming.triggerInterval = "10 seconds"`` to checkpoint
-    every 10 s.
-    """
-    out = _out(spark, out, "periodic_resumable")
-    fired = streaming_periodic_count(spark, root, out, sensor, period_ms)
-    return fired.unionByName(pending_periodic_firings(spark, out))
-
-
-def socket_windowed_word_count(
-    spark: SparkSession, root: str, out: str | None = None, size: str = "5 seconds", state_delay: str = "1 minute"
-) -> DataFrame:
-    """Count words per tumbling window of arrival time over a stream of lines.
-
-    Lines are tokenised as in the batch word count and counted per word and window of
-    ``received_ts``. Every micro-batch appends the counts it changed to a changelog table
-    sink; the table's latest row per (word, window) is the window's count, so every window
-    of the input appears once. The watermark on the arrival time only evicts state of
-    windows older than ``state_delay`` behind the newest arrival.
-    """
-    out = _out(spark, out, "stream_window_words")
-    tokens = tokenize(
-        stream_table(spark, root, "text_lines").withWatermark("received_ts", state_delay),
-        "value",
-        keep=["received_ts"],
-        token_col="word",
-    )
-    counts = windowed_word_count(tokens, "received_ts", size)
-    run_stream(
-        counts.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out}/counts")),
-        f"{out}/_checkpoint",
-    )
-    return latest_per_key(
-        spark,
-        f"{out}/counts",
-        "word STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT",
-        ["word", "window_start"],
-    ).select("word", "window_start", "window_end", "n")
-
-
 # Jobs of this module that take (spark, root).
 JOBS = (
     "streaming_readings_ingest",

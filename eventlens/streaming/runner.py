@@ -21,13 +21,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.sources.sinks import table_exists
 
-DEFAULT_TIMEOUT_S = 900
 LIVE_TRIGGER_CONF = "eventlens.streaming.triggerInterval"
 
 
-def run_stream(
-    writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S
-) -> StreamingQuery:
+def run_stream(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     By default the query processes all available input (``Trigger.AvailableNow``) and this
@@ -43,10 +40,7 @@ def run_stream(
     if interval:
         return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
@@ -58,10 +52,14 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch folders of a ``write_batch`` sink (empty when nothing was written)."""
+    """The columns ``schema`` of all micro-batch folders of a ``write_batch`` sink.
+
+    A column ``batch`` in it gives each row's batch. A sink that got nothing yet is empty.
+    """
+    empty = spark.createDataFrame([], schema)
     if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def write_changes(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -77,7 +75,7 @@ def latest_per_key(spark: SparkSession, path: str, schema: str, keys: list[str])
 
     Readers pay one aggregation; writers never rewrite earlier batches.
     """
-    changes = read_batches(spark, path, f"{schema}, batch_id BIGINT").drop("batch")
+    changes = read_batches(spark, path, f"{schema}, batch_id BIGINT")
     value_cols = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("__row")

@@ -239,3 +239,56 @@ def test_nan_ordering_in_window_aggregates(spark, scratch_dir):
     r = readings.tumbling_min_max_temp(spark, root).collect()[0]
     assert r["min_temp"] == 3.0 and math.isnan(r["max_temp"])
     assert math.isnan(readings.tumbling_avg_temp(spark, root).collect()[0]["avg_temp"])
+
+
+def test_parse_takes_every_time_a_timestamp_holds(spark, scratch_dir):
+    last = 9_223_372_036_854_775
+    lines = [("sec-a", f"k {last // 1000}"), ("sec-b", "k 9000000000000000"), ("ms-a", f"k {last}"), ("ms-a", f"k {last + 1}"),
+             ("ms-a", f"k -{last}"), ("ms-a", "k 1772409600000")]
+    rows = [(i, c, at(i), line) for i, (c, line) in enumerate(lines)]
+    root = write_tables(spark, scratch_dir + "/in", event_lines=rows)
+    parsed = events.parse_event_lines(spark, root, scratch_dir + "/out").selectExpr("line_id", "unix_millis(ts)").collect()
+    assert {tuple(r) for r in parsed} == {(0, last // 1000 * 1000), (2, last), (4, -last), (5, 1772409600000)}
+    counts = events.event_time_window_count(spark, root)
+    assert counts.selectExpr("sum(n)").first()[0] == 2
+
+
+def test_outputs_that_receive_no_rows_are_empty(spark, scratch_dir):
+    on_time = write_tables(spark, scratch_dir + "/a", event_lines=event_rows([1, 2, 3]))
+    assert events.late_row_split(spark, on_time).where("is_late").count() == 0
+    assert events.late_row_split(spark, on_time).count() == 3
+    events.parse_event_lines(spark, on_time, scratch_dir + "/parsed")
+    assert events.rejected_event_lines(spark, scratch_dir + "/parsed").count() == 0
+    no_events = write_tables(spark, scratch_dir + "/b", event_lines=[(1, "sec-a", at(0), "bad")])
+    assert events.parse_event_lines(spark, no_events).count() == 0
+    assert events.late_row_split(spark, no_events).count() == 0
+
+
+def early_model(times, size=10):
+    """Early and final counts by the rule, row by row (times in seconds, one key, all in order of arrival)."""
+    out, counts, before, ticks = [], {}, None, 0
+    for i, t in enumerate(times):
+        after = t if before is None else max(before, t)
+        start = t - t % size
+        if before is None or (start + size) * 1000 - 1 > before * 1000 - 1:
+            counts[start] = counts.get(start, 0) + 1
+        wm_before = None if before is None else before * 1000 - 1
+        if before is None or (after * 1000 - 1) // 1000 > wm_before // 1000:
+            for s, n in counts.items():
+                if wm_before is None or (wm_before // 1000 + 1) < s + size:
+                    out.append((s, i + 1, n, False))
+        before = after
+    return sorted(out) + sorted((s, None, n, True) for s, n in counts.items())
+
+
+@pytest.mark.parametrize(
+    "times",
+    [[0, 5, 100_000_000_000, 7, 100_000_000_003], [1_772_409_600, 1_772_409_603, 12, 1_772_409_611, 1_772_409_605], [3, 90_000, 90_001, 90_015]],
+)
+def test_early_counts_with_far_apart_times(spark, scratch_dir, times):
+    root = write_tables(spark, scratch_dir + "/in", event_lines=event_rows(times))
+    found = events.early_counts_event_time(spark, root).selectExpr("unix_seconds(window_start)", "tick_id", "n", "is_final")
+    early, final = [], []
+    for r in found.collect():
+        (final if r[3] else early).append(tuple(r))
+    assert sorted(early) + sorted(final) == early_model(times)

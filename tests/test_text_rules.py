@@ -37,13 +37,9 @@ def model_parse(channel: str, line: str):
     if not body or not all("0" <= c <= "9" for c in body):
         return None
     n = int(f)
-    if not -(2**63) <= n < 2**63:
-        return None
-    if channel in ("sec-a", "sec-b"):
-        return fields[0], n * 1000 if -(2**63) <= n * 1000 < 2**63 else None
-    if channel == "ms-a":
-        return fields[0], n
-    return None
+    ms = {"sec-a": n * 1000, "sec-b": n * 1000, "ms-a": n}.get(channel)
+    # A timestamp counts microseconds in 64 bits; a later time is no instant.
+    return (fields[0], ms) if ms is not None and abs(ms) <= (2**63 - 1) // 1000 else None
 
 
 def random_line(rnd: random.Random) -> str:
@@ -77,6 +73,4 @@ def test_parse_matches_rule(spark):
     }
     for i, (channel, line) in enumerate(lines):
         want = model_parse(channel, line)
-        if want is not None and want[1] is None:
-            want = None
         assert got[i] == want, (channel, repr(line))
