@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import actions, attributes, events, readings, text
+from eventlens.plans import actions, attributes, events, readings, reports, text
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Table jobs: every function of the plan modules taking ``(spark, root)``."""
     jobs = {}
-    for module in (readings, events, text, actions, attributes):
+    for module in (readings, reports, events, text, actions, attributes):
         for name in getattr(module, "JOBS", ()):
             jobs[name] = getattr(module, name)
     return jobs

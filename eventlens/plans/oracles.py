@@ -460,6 +460,79 @@ SELECT sensor_id, min(temperature) AS min_temp, count(DISTINCT reading_id) AS n
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 """
 
+FREEZING_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) *, temperature < 32.0 AND NOT isnan(temperature) AS cold FROM readings
+           WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL),
+s AS (SELECT *, cold AND NOT coalesce(lag(cold) OVER w, false) AS starts, lead(ts_ms) OVER w AS next_ms
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, reading_id)),
+e AS (SELECT *, sum(starts::INT) OVER (PARTITION BY sensor_id ORDER BY ts_ms, reading_id) AS k FROM s)
+SELECT sensor_id, arg_min(reading_id, (ts_ms, reading_id)) AS first_reading_id, make_timestamp(min(ts_ms) * 1000) AS start_ts,
+       make_timestamp(max(ts_ms) * 1000) AS end_ts,
+       make_timestamp(arg_max(struct_pack(x := next_ms), (ts_ms, reading_id)).x * 1000) AS recovered_ts,
+       count(*) AS n, min(temperature) AS min_temp
+FROM e WHERE cold GROUP BY sensor_id, k
+"""
+
+FINITE_READINGS = """
+f AS (SELECT DISTINCT ON (reading_id) * FROM readings
+      WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND isfinite(temperature))"""
+
+OUTLIER_READINGS_PER_WINDOW_SQL = f"""
+WITH {FINITE_READINGS},
+w AS (SELECT *, {_windowed(600000)} AS ws FROM f),
+m AS (SELECT sensor_id, ws, count(*) AS n, quantile_disc(temperature, 0.5) AS median_temp FROM w GROUP BY ALL),
+d AS (SELECT w.*, n, median_temp, abs(temperature - median_temp) AS off FROM w JOIN m USING (sensor_id, ws)),
+s AS (SELECT sensor_id, ws, quantile_disc(off, 0.5) AS spread FROM d GROUP BY ALL)
+SELECT reading_id, sensor_id, make_timestamp(ts_ms * 1000) AS ts, temperature, make_timestamp(ws * 1000) AS window_start,
+       median_temp, spread
+FROM d JOIN s USING (sensor_id, ws) WHERE n >= 5 AND off > 5 * spread
+"""
+
+TIME_WEIGHTED_AVG_PER_HOUR_SQL = f"""
+WITH {FINITE_READINGS},
+w AS (SELECT *, {_windowed(3600000)} AS ws FROM f),
+h AS (SELECT *, coalesce(lead(ts_ms) OVER (PARTITION BY sensor_id, ws ORDER BY ts_ms, reading_id) - ts_ms, 0) AS held FROM w)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000) * 1000) AS window_end,
+       count(*) AS n, max(ts_ms) - min(ts_ms) AS covered_ms,
+       CASE WHEN max(ts_ms) > min(ts_ms) THEN sum(temperature * held) / (max(ts_ms) - min(ts_ms))
+            ELSE arg_max(temperature, (ts_ms, reading_id)) END AS avg_temp
+FROM h GROUP BY sensor_id, ws
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH d AS (SELECT sensor_id, epoch_us(received_ts) AS us, min(epoch_us(received_ts)) OVER k AS first_us,
+                  row_number() OVER (PARTITION BY sensor_id, message_id ORDER BY received_ts, delivery_id) AS nth,
+                  count(*) OVER k AS copies
+           FROM reading_deliveries WHERE sensor_id IS NOT NULL WINDOW k AS (PARTITION BY sensor_id, message_id)),
+h AS (SELECT *, first_us - first_us % 3600000000 AS hour_us, (us - first_us) // 1000 AS lag_ms FROM d)
+SELECT sensor_id, make_timestamp(hour_us) AS hour_start, count(*) FILTER (WHERE nth = 1) AS n_readings,
+       count(*) FILTER (WHERE nth = 1 AND copies > 1) AS n_repeated, count(*) FILTER (WHERE nth > 1) AS n_repeats,
+       quantile_disc(lag_ms, 0.95) FILTER (WHERE nth > 1) AS p95_lag_ms, max(lag_ms) FILTER (WHERE nth > 1) AS max_lag_ms
+FROM h GROUP BY sensor_id, hour_us
+"""
+
+WINDOW_COUNT_RECONCILIATION_SQL = f"""
+WITH {PARSED_LINES},
+w AS (SELECT *, {_windowed(10000)} AS ws FROM mb),
+d AS (SELECT *, coalesce(ws + 9999 <= max_before - 5000, false) AS dropped FROM w)
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       count(*) FILTER (WHERE NOT dropped) AS live_n, count(*) AS full_n, max(received_ts) FILTER (WHERE dropped) AS complete_ts
+FROM d GROUP BY key, ws HAVING count(*) FILTER (WHERE dropped) > 0
+"""
+
+USER_SESSION_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (action_id) * FROM user_actions WHERE ts_ms IS NOT NULL),
+s AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) > 600000, true)::INT AS starts FROM r),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts_ms, starts DESC ROWS UNBOUNDED PRECEDING) AS k FROM s),
+c AS (SELECT *, min(ts_ms) FILTER (WHERE action = 'click') OVER (PARTITION BY user_id, k) AS click_ms FROM n)
+SELECT user_id, make_timestamp(min(ts_ms) * 1000) AS session_start, make_timestamp(max(ts_ms) * 1000) AS session_end,
+       count(*) AS n_actions, count(*) FILTER (WHERE action = 'browse') AS n_browses,
+       count(*) FILTER (WHERE action = 'click') AS n_clicks, make_timestamp(min(click_ms) * 1000) AS first_click_ts,
+       CASE WHEN min(click_ms) IS NOT NULL
+            THEN count(*) FILTER (WHERE action = 'browse' AND ts_ms <= click_ms) END AS n_browses_before
+FROM c GROUP BY user_id, k
+"""
+
 ORACLES: dict[str, str] = {
     "readings_ingest": CLEAN_READINGS_SQL,
     "readings_incremental_merge": CLEAN_READINGS_SQL,
@@ -508,6 +581,12 @@ ORACLES: dict[str, str] = {
     "late_event_lag_histogram": LATE_EVENT_LAG_HISTOGRAM_SQL,
     "gated_reading_share_per_hour": GATED_READING_SHARE_PER_HOUR_SQL,
     "gate_open_intervals": GATE_OPEN_INTERVALS_SQL,
+    "freezing_episodes": FREEZING_EPISODES_SQL,
+    "outlier_readings_per_window": OUTLIER_READINGS_PER_WINDOW_SQL,
+    "time_weighted_avg_per_hour": TIME_WEIGHTED_AVG_PER_HOUR_SQL,
+    "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
+    "window_count_reconciliation": WINDOW_COUNT_RECONCILIATION_SQL,
+    "user_session_report": USER_SESSION_REPORT_SQL,
     "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,
     "streaming_freezing_alarm": FREEZING_ALARM_SQL,

@@ -23,6 +23,10 @@ EVENT_LINES_SCHEMA = "line_id BIGINT, channel STRING, received_ts TIMESTAMP, lin
 USER_ACTIONS_SCHEMA = "action_id BIGINT, user_id STRING, action STRING, ts_ms BIGINT"
 # Weight and age records of persons on one feed.
 PERSON_ATTRIBUTES_SCHEMA = "attr_id BIGINT, name STRING, kind STRING, value INT"
+# Deliveries of readings over links that send again until answered; message_id names the reading.
+READING_DELIVERIES_SCHEMA = (
+    "delivery_id BIGINT, message_id BIGINT, sensor_id STRING, ts_ms BIGINT, temperature DOUBLE, received_ts TIMESTAMP"
+)
 
 SCHEMAS = {
     "readings": READINGS_SCHEMA,
@@ -31,6 +35,8 @@ SCHEMAS = {
     "event_lines": EVENT_LINES_SCHEMA,
     "user_actions": USER_ACTIONS_SCHEMA,
     "person_attributes": PERSON_ATTRIBUTES_SCHEMA,
+    "reading_deliveries": READING_DELIVERIES_SCHEMA,
+    "controller_commands": GATE_COMMANDS_SCHEMA,
 }
 
 

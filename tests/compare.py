@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "gate_commands", "text_lines", "event_lines", "user_actions", "person_attributes")
+TABLES = ("reading_deliveries", "readings", "gate_commands", "text_lines", "event_lines", "user_actions", "person_attributes")
 
 
 def duck(sql: str, root: str) -> pd.DataFrame:

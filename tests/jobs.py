@@ -1,9 +1,15 @@
 """Job name to job function, for tests that run every job against its SQL statement."""
 
-from eventlens.plans import actions, attributes, events, readings, text
+from eventlens.plans import actions, attributes, events, readings, reports, text
 from eventlens.streaming import jobs as streaming
 
 JOBS = {
+    "freezing_episodes": reports.freezing_episodes,
+    "outlier_readings_per_window": reports.outlier_readings_per_window,
+    "time_weighted_avg_per_hour": reports.time_weighted_avg_per_hour,
+    "duplicate_delivery_report": reports.duplicate_delivery_report,
+    "window_count_reconciliation": reports.window_count_reconciliation,
+    "user_session_report": reports.user_session_report,
     "readings_ingest": readings.readings_ingest,
     "readings_incremental_merge": readings.readings_incremental_merge,
     "sensor_id_projection": readings.sensor_id_projection,
