@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import Scan, prefix_scan
-from eventlens.operators.windows import dedup_within_groups, with_tumbling_window
+from eventlens.operators.windows import with_tumbling_window
 
 
 def interval_join(
@@ -37,21 +37,16 @@ def interval_join(
     not clash apart from ``keys``.
 
     With ``left_id`` / ``right_id``, repeated deliveries of a row (same id, same key and
-    time) are joined once. Copies share their key and bucket, so both sides are
-    hash-partitioned once on ``keys + bucket`` and the duplicate removal and the join reuse
-    that one exchange.
+    time) are joined once. They are removed by id before the join, whose own exchanges Spark
+    can then split where one key's bucket holds very many rows.
     """
     if lower_ms > upper_ms:
         raise ValueError("lower_ms must not exceed upper_ms")
     b = bucket_ms or max(upper_ms - lower_ms, 1)
     lo = F.floor((F.col(left_ms) + F.lit(lower_ms)) / F.lit(b))
     hi = F.floor((F.col(left_ms) + F.lit(upper_ms)) / F.lit(b))
-    l_b = left.withColumn("__bucket", F.explode(F.sequence(lo, hi)))
-    r_b = right.withColumn("__bucket", F.floor(F.col(right_ms) / F.lit(b)))
-    if left_id is not None:
-        l_b = dedup_within_groups(l_b, [*keys, "__bucket"], left_id)
-    if right_id is not None:
-        r_b = dedup_within_groups(r_b, [*keys, "__bucket"], right_id)
+    l_b = _once(left, left_id).withColumn("__bucket", F.explode(F.sequence(lo, hi)))
+    r_b = _once(right, right_id).withColumn("__bucket", F.floor(F.col(right_ms) / F.lit(b)))
     cond = [l_b[k] == r_b[k] for k in keys] + [
         l_b["__bucket"] == r_b["__bucket"],
         r_b[right_ms] >= l_b[left_ms] + F.lit(lower_ms),
@@ -63,6 +58,10 @@ def interval_join(
     )
 
 
+def _once(df: DataFrame, id_col: str | None) -> DataFrame:
+    return df if id_col is None else df.dropDuplicates([id_col])
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,
@@ -76,15 +75,10 @@ def window_join(
     """Every pair with equal ``keys`` in the same tumbling window; adds ``window_start_ms``.
 
     Rows in neighbouring windows never match, however close in time. With ``left_id`` /
-    ``right_id`` repeated deliveries are joined once, deduplicated inside the join's own
-    hash partitioning on ``keys + window``.
+    ``right_id`` repeated deliveries are joined once, as in ``interval_join``.
     """
-    lw = with_tumbling_window(left, left_ms, size_ms).drop("window_end_ms")
-    rw = with_tumbling_window(right, right_ms, size_ms).drop("window_end_ms")
-    if left_id is not None:
-        lw = dedup_within_groups(lw, [*keys, "window_start_ms"], left_id)
-    if right_id is not None:
-        rw = dedup_within_groups(rw, [*keys, "window_start_ms"], right_id)
+    lw = with_tumbling_window(_once(left, left_id), left_ms, size_ms).drop("window_end_ms")
+    rw = with_tumbling_window(_once(right, right_id), right_ms, size_ms).drop("window_end_ms")
     return lw.join(rw, [*keys, "window_start_ms"], "inner")
 
 

@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ from eventlens.session import scratch_path
 
 KINDS = ("max", "min", "sum", "count", "first", "last")
 _PART = "__range"
+_NTH = "__range_number"
 _ROWS = "__rows"
 _CARRY_ROWS = "__carry_rows"
 _LOCAL_ROWS = "__local_rows"
@@ -144,6 +146,35 @@ def materialize_bucketed(df: DataFrame, name: str, bucket_col: str, buckets: int
     return stored
 
 
+def bucket_labels(n: int) -> list[int]:
+    """For each of ``n`` buckets, an integer that Spark's bucketing puts there.
+
+    Range numbers themselves would collide: some buckets would hold several ranges and others
+    none. Spark's bucket of an integer is its 32-bit Murmur3 hash (seed 42) modulo ``n``.
+    """
+    labels = np.full(n, -1, np.int64)
+    start, missing = 0, n
+    while missing:
+        numbers = np.arange(start, start + 4 * n + 64, dtype=np.uint32)
+        start += len(numbers)
+        buckets = _murmur3(numbers).view(np.int32).astype(np.int64) % n
+        found, first = np.unique(buckets, return_index=True)
+        new = labels[found] < 0
+        labels[found[new]] = numbers[first[new]]
+        missing -= int(new.sum())
+    return labels.tolist()
+
+
+def _murmur3(values: np.ndarray, seed: int = 42) -> np.ndarray:
+    """The 32-bit Murmur3 hash of 4-byte integers."""
+    turn = lambda x, r: x << np.uint32(r) | x >> np.uint32(32 - r)
+    h = turn(values * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593) ^ np.uint32(seed)
+    h = turn(h, 13) * np.uint32(5) + np.uint32(0xE6546B64) ^ np.uint32(4)
+    h = (h ^ h >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+    h = (h ^ h >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+    return h ^ h >> np.uint32(16)
+
+
 def prefix_scan(
     df: DataFrame,
     order: Sequence[str],
@@ -174,7 +205,8 @@ def prefix_scan(
     staged = (
         df.withColumns(values)
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
-        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_NTH, F.spark_partition_id())
+        .withColumn(_PART, F.get(F.array(*map(F.lit, bucket_labels(n))), F.col(_NTH)))
     )
     if spark.conf.get("spark.sql.sources.bucketing.enabled", "true") == "true":
         staged = materialize_bucketed(staged, "prefix-scan", _PART, n)
@@ -185,10 +217,11 @@ def prefix_scan(
 
     order_struct = F.struct(*[F.col(c) for c in order])
     segments = staged.groupBy(_PART, *keys).agg(
+        F.any_value(_NTH).alias(_NTH),
         F.count(F.lit(1)).alias(_ROWS),
         *[_segment_agg(s.kind, v, order_struct).alias(v) for v, s in zip(values, scans)],
     )
-    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_NTH).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         segments.select(
             _PART,
@@ -222,5 +255,5 @@ def prefix_scan(
             for v, s in zip(values, scans)
         }
     )
-    drop = [_PART, _CARRY_ROWS, _LOCAL_ROWS, *values, *[v + "_carry" for v in values]]
+    drop = [_PART, _NTH, _CARRY_ROWS, _LOCAL_ROWS, *values, *[v + "_carry" for v in values]]
     return out.drop(*drop)

@@ -6,11 +6,12 @@ matter). Repeated deliveries share ``action_id`` and are joined once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import ts_from_ms
 from eventlens.operators import joins
+from eventlens.operators.scan import Scan, prefix_scan
 from eventlens.operators.transforms import copies_by_value, expand_rows
 from eventlens.sources.tables import read_table
 
@@ -43,36 +44,44 @@ def click_expand(spark: SparkSession, root: str) -> DataFrame:
     return expand_rows(rows, copies_by_value(F.col("action"), {"click": 2, "browse": 1}))
 
 
-def click_browse_pairs(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    clicks, browses = clicks_and_browses(spark, root)
-    return joins.interval_join(
-        clicks, browses, ["user_id"], "click_ms", "browse_ms", -lookback_ms, 0,
-        left_id="click_id", right_id="browse_id",
-    )
-
-
 def click_browse_interval_join(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
     """Each click paired with the same user's browses in ``[click - lookback, click]``."""
-    return click_browse_pairs(spark, root, lookback_ms).select(
+    clicks, browses = clicks_and_browses(spark, root)
+    pairs = joins.interval_join(
+        clicks, browses, ["user_id"], "click_ms", "browse_ms", -lookback_ms, 0, left_id="click_id", right_id="browse_id"
+    )
+    return pairs.select(
         "user_id", "click_id", "browse_id",
         ts_from_ms("click_ms").alias("click_ts"), ts_from_ms("browse_ms").alias("browse_ts"),
     )
 
 
 def click_browse_pairs_per_user(spark: SparkSession, root: str, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    """Per user with a click: clicks, clicks with a recent browse, and pairs."""
-    clicks = clicks_and_browses(spark, root)[0].dropDuplicates(["click_id"])
-    per_click = click_browse_pairs(spark, root, lookback_ms).groupBy("user_id", "click_id").agg(
-        F.count(F.lit(1)).alias("pairs")
+    """Per user with a click: clicks, clicks with a recent browse, and pairs.
+
+    The pairs are counted without being built. A running count of a user's browses is read at
+    each click and at the start of its lookback; the difference is the click's pairs.
+    """
+    clicks, browses = clicks_and_browses(spark, root)
+    clicks = clicks.dropDuplicates(["click_id"])
+
+    def mark(rows: DataFrame, id_col: str, at: Column, rank: int) -> DataFrame:
+        return rows.select("user_id", at.alias("t"), F.lit(rank).alias("rank"), F.col(id_col).alias("id"))
+
+    marks = (
+        mark(clicks, "click_id", F.col("click_ms") - lookback_ms, 0)
+        .unionByName(mark(browses.dropDuplicates(["browse_id"]), "browse_id", F.col("browse_ms"), 1))
+        .unionByName(mark(clicks, "click_id", F.col("click_ms"), 2))
+    )
+    is_browse = F.when(F.col("rank") == 1, 1)
+    counted = prefix_scan(marks, ["t", "rank", "id"], [Scan("browses", "count", is_browse)], keys=["user_id"])
+    per_click = (
+        counted.where(F.col("rank") != 1)
+        .groupBy("user_id", "id")
+        .agg(F.sum(F.when(F.col("rank") == 2, F.col("browses")).otherwise(-F.col("browses"))).alias("pairs"))
     )
-    return (
-        clicks.join(per_click, ["user_id", "click_id"], "left")
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_clicks"),
-            F.count("pairs").alias("n_matched_clicks"),
-            F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
-        )
+    return per_click.groupBy("user_id").agg(
+        F.count("*").alias("n_clicks"), F.count_if(F.col("pairs") > 0).alias("n_matched_clicks"), F.sum("pairs").alias("n_pairs")
     )
 
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from eventlens.operators.scan import Scan, prefix_scan
+from eventlens.operators.scan import bucket_labels, Scan, prefix_scan
 
 
 def _brute(rows, inclusive):
@@ -66,3 +66,9 @@ def test_prefix_scan_matches_brute_force(spark, inclusive, keyed):
         assert r["n"] == w[2], (r, w)
         assert _same(r["first"], w[3]), (r, w)
         assert _same(r["last"], w[4]), (r, w)
+
+
+@pytest.mark.parametrize("n", [1, 8, 200])
+def test_every_range_has_a_bucket_of_its_own(spark, n):
+    labels = spark.createDataFrame([(x,) for x in bucket_labels(n)], "label int")
+    assert [r[0] for r in labels.selectExpr(f"pmod(hash(label), {n})").collect()] == list(range(n))
