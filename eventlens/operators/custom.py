@@ -79,13 +79,15 @@ def window_accumulate(
     size_ms: int,
     agg: Accumulator,
     result_type: str,
+    max_groups: int = 10_000,
 ) -> DataFrame:
     """User-defined aggregate per key and tumbling window, merged in two phases.
 
     Phase one folds every partition's rows into one accumulator per (key, window) with
     ``mapInPandas`` (the map-side combine); phase two shuffles only those partial
     accumulators by (key, window) and merges them with ``applyInPandas``. A hot key's
-    window therefore ships one partial per task, not all of its rows.
+    window therefore ships a few partials per task, not all of its rows. A task that holds
+    ``max_groups`` accumulators hands them on and starts anew, which bounds its memory.
     Columns: keys, ``window_start_ms``, ``window_end_ms``, ``result``.
     """
     import pickle
@@ -94,15 +96,20 @@ def window_accumulate(
     staged = with_tumbling_window(df, time_ms, size_ms).select(*group, value)
     key_schema = ", ".join(f"{c} {staged.schema[c].dataType.simpleString()}" for c in group)
 
+    def handed_on(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*group, "__acc"])
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for pdf in batches:
             for k, part in pdf.groupby(group, sort=False, dropna=False):
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, part[value])
+            if len(accs) >= max_groups:
+                yield handed_on(accs)
+                accs = {}
         if accs:
-            rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=[*group, "__acc"])
+            yield handed_on(accs)
 
     partials = staged.mapInPandas(partial, schema=f"{key_schema}, __acc binary")
 

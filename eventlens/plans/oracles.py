@@ -499,6 +499,14 @@ SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws
 FROM h GROUP BY sensor_id, ws
 """
 
+TEMPERATURE_QUANTILES_PER_HOUR_SQL = f"""
+WITH {FINITE_READINGS},
+w AS (SELECT sensor_id, {_windowed(3600000)} AS ws, round_even(temperature * 10, 0) / 10 AS t FROM f)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000) * 1000) AS window_end,
+       count(*) AS n, quantile_disc(t, 0.5) AS median_temp, quantile_disc(t, 0.95) AS p95_temp
+FROM w GROUP BY sensor_id, ws
+"""
+
 DUPLICATE_DELIVERY_REPORT_SQL = """
 WITH d AS (SELECT sensor_id, epoch_us(received_ts) AS us, min(epoch_us(received_ts)) OVER k AS first_us,
                   row_number() OVER (PARTITION BY sensor_id, message_id ORDER BY received_ts, delivery_id) AS nth,
@@ -583,6 +591,7 @@ ORACLES: dict[str, str] = {
     "gate_open_intervals": GATE_OPEN_INTERVALS_SQL,
     "freezing_episodes": FREEZING_EPISODES_SQL,
     "outlier_readings_per_window": OUTLIER_READINGS_PER_WINDOW_SQL,
+    "temperature_quantiles_per_hour": TEMPERATURE_QUANTILES_PER_HOUR_SQL,
     "time_weighted_avg_per_hour": TIME_WEIGHTED_AVG_PER_HOUR_SQL,
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "window_count_reconciliation": WINDOW_COUNT_RECONCILIATION_SQL,

@@ -12,7 +12,6 @@ copies sharing ``reading_id`` and are counted once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,56 +69,23 @@ def readings_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     return read_route(spark, out, "clean", CLEAN_SCHEMA)
 
 
-def readings_incremental_merge(
-    spark: SparkSession, root: str, out: str | None = None, parallelism: int = 8
-) -> DataFrame:
-    """Load readings hour by hour of arrival and merge each increment by ``reading_id``.
-
-    Each increment is validated; its unseen ids are appended to the clean output and its
-    invalid rows to the reject output of the table at ``out``, which is partitioned by
-    arrival hour. Copies of a reading share its arrival hour, so a merge reads only the
-    partition its increment belongs to. Merging an increment again appends nothing and any
-    merge order gives the same table, which equals ``readings_ingest``'s clean output.
-    The table is first landed once, partitioned by arrival hour, as increments would arrive;
-    each merge then reads only its own hour. Increments of different hours touch different
-    partitions and are merged concurrently (``parallelism`` jobs at a time).
-    """
-    out = out or scratch_path(spark, "readings_merge")
-    landing = scratch_path(spark, "readings_landing")
-    us = F.unix_micros("ingest_ts")
-    raw_readings(spark, root).withColumn("arrival_hour", us - F.pmod(us, F.lit(HOUR_US))).write.partitionBy(
-        "arrival_hour"
-    ).parquet(landing)
-    staged = spark.read.parquet(landing)
-    hours = sorted(r[0] for r in staged.select("arrival_hour").distinct().collect())
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(lambda h: merge_readings_increment(spark, staged, h, out), hours))
-    return clean_merged_readings(spark, out)
-
-
-HOUR_US = 3600 * 1_000_000
-
+def readings_incremental_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge readings, delivered in increments by hour of arrival, into the table at ``out``.
 
-def merge_readings_increment(spark: SparkSession, staged: DataFrame, hour_us: int, out: str) -> str:
-    """Validate and merge the readings that arrived in the hour starting at ``hour_us``.
-
-    ``staged`` is the landing copy partitioned by ``arrival_hour``; the filter prunes the
-    read to that one partition.
+    All hours delivered are validated and merged in one job: unseen ids are appended to the
+    clean output and invalid rows to the reject output. Copies of a reading share its arrival
+    hour, so a merge reads only the hours it delivers. Merging an increment again appends
+    nothing and any order gives the same table, which equals ``readings_ingest``'s clean output.
     """
-    inc = staged.where(F.col("arrival_hour") == F.lit(hour_us)).drop("arrival_hour")
+    out = out or scratch_path(spark, "readings_merge")
+    hour = F.floor(F.unix_micros("ingest_ts") / F.lit(3_600_000_000))
     routed = tag_route(
-        inc.withColumn("ts", ts_from_ms("ts_ms")),
+        raw_readings(spark, root).withColumn("ts", ts_from_ms("ts_ms")).withColumn("arrival_hour", hour),
         {"clean": is_valid(), "reject": ~is_valid()},
     )
-    return append_unseen(spark, routed, out, f"ingest_hour={hour_us}", "reading_id")
-
-
-def clean_merged_readings(spark: SparkSession, out: str) -> DataFrame:
-    """The clean output of ``readings_incremental_merge``."""
-    return (
-        spark.read.parquet(out)
-        .where(F.col("output") == "clean")
-        .select("reading_id", "sensor_id", "ts", "temperature", "ingest_ts")
+    append_unseen(spark, routed, out, "reading_id", "arrival_hour")
+    return spark.read.schema(f"{CLEAN_SCHEMA}, output STRING").parquet(out).where("output = 'clean'").drop("output").select(
+        "reading_id", "sensor_id", "ts", "temperature", "ingest_ts"
     )
 
 
@@ -339,9 +305,9 @@ def readings_late_corrected_avg(
     """Window means that accept late readings within ``lateness_ms``, upserted by window.
 
     A reading counts when its arrival watermark is null or below ``window_end - 1 +
-    lateness``. First results (rows on time for the window) are upserted into the
-    result table, then the corrected results including tolerated late rows; the table
-    keeps the latest result per sensor and window.
+    lateness``. On a stored log a window's first result and its corrections are known at once,
+    so only the last one is upserted into the result table, which keeps the result of most
+    readings per sensor and window.
     """
     out = out or scratch_path(spark, "late_corrected_avg")
     rows = (
@@ -359,15 +325,8 @@ def readings_late_corrected_avg(
     on_time = F.col("wm").isNull() | (F.col("wm") < last)
     counted = on_time | (F.col("wm") < last + F.lit(lateness_ms))
     group = ["sensor_id", "window_start_ms", "window_end_ms"]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temp")]
-    windowed = windowed.where(counted).withColumn("__on_time", on_time).persist()
-    try:
-        firsts = windowed.where("__on_time").groupBy(*group).agg(*aggs)
-        corrected = windowed.groupBy(*group).agg(*aggs)
-        upsert(spark, firsts, out, group, ["n"])
-        final = upsert(spark, corrected, out, group, ["n"])
-    finally:
-        windowed.unpersist()
+    results = windowed.where(counted).groupBy(*group).agg(F.count("*").alias("n"), F.avg("temperature").alias("avg_temp"))
+    final = upsert(spark, results, out, group, ["n"])
     return _window_output(final, ["n", "avg_temp"])
 
 

@@ -6,6 +6,8 @@ repeated deliveries of a reading or action count once.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_ms, ts_from_ms
 from eventlens.operators import lateness, timers
-from eventlens.operators.custom import window_apply
+from eventlens.operators.custom import window_accumulate, window_apply
 from eventlens.operators.scan import Scan, prefix_scan
 from eventlens.operators.watermark import watermark_ms
 from eventlens.operators.windows import dedup_within_groups, window_bounds, with_tumbling_window
@@ -92,6 +94,38 @@ def outlier_readings_per_window(
     )
 
 
+class TenthsHistogram:
+    """Counts of values rounded to tenths: small, and mergeable over any rows or windows."""
+
+    def create(self) -> Counter:
+        return Counter()
+
+    def add(self, acc: Counter, values: pd.Series) -> Counter:
+        acc.update((values * 10).round().astype(int).tolist())
+        return acc
+
+    def merge(self, a: Counter, b: Counter) -> Counter:
+        return a + b
+
+    def result(self, acc: Counter) -> list[float]:
+        """Count, median and 95th percentile: the least value that so many do not exceed."""
+        tenths = sorted(acc)
+        upto = np.cumsum([acc[t] for t in tenths])
+        return [float(upto[-1]), *(tenths[int(np.searchsorted(upto, q * upto[-1]))] / 10 for q in (0.5, 0.95))]
+
+
+def temperature_quantiles_per_hour(spark: SparkSession, root: str, size_ms: int = HOUR_MS) -> DataFrame:
+    """Median and 95th percentile of each sensor's hourly temperatures, to a tenth of a degree.
+
+    The histograms behind them merge, so a hot sensor ships a few of them per task and no rows.
+    Columns: ``sensor_id``, ``window_start``, ``window_end``, ``n``, ``median_temp``, ``p95_temp``.
+    """
+    rows = keyed_readings(spark, root).where(_is_finite("temperature")).dropDuplicates(["reading_id"])
+    found = window_accumulate(rows, ["sensor_id"], "ts_ms", "temperature", size_ms, TenthsHistogram(), "array<double>")
+    n, median, p95 = (F.col("result")[i] for i in range(3))
+    return found.select("sensor_id", *window_bounds(), n.cast("long").alias("n"), median.alias("median_temp"), p95.alias("p95_temp"))
+
+
 def time_weighted_avg_per_hour(spark: SparkSession, root: str, size_ms: int = HOUR_MS) -> DataFrame:
     """Each sensor's hourly mean temperature, each reading weighted by how long it held."""
     rows = keyed_readings(spark, root).where(_is_finite("temperature")).select("reading_id", "sensor_id", "ts_ms", "temperature")
@@ -255,6 +289,7 @@ def command_cut_short_report(spark: SparkSession, root: str) -> DataFrame:
 JOBS = (
     "freezing_episodes",
     "outlier_readings_per_window",
+    "temperature_quantiles_per_hour",
     "time_weighted_avg_per_hour",
     "sensor_daily_health",
     "duplicate_delivery_report",

@@ -37,6 +37,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_scratch: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one intermediate table."""
-    return f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/eventlens/{name}-{uuid.uuid4().hex}"
+    _scratch.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete every table that this process has written under ``scratch_path`` so far.
+
+    Call it once the results are stored elsewhere: frames still reading such a table fail
+    afterwards, and so do jobs' outputs for which no folder was named.
+    """
+    jvm = spark.sparkContext._jvm
+    while _scratch:
+        path = jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -92,33 +92,28 @@ def _fs(spark: SparkSession, path: str):
 
 
 def append_unseen(
-    spark: SparkSession,
-    rows: DataFrame,
-    table: str,
-    partition: str,
-    id_col: str,
-    route_col: str = "output",
+    spark: SparkSession, rows: DataFrame, table: str, id_col: str, within: str, route_col: str = "output"
 ) -> str:
-    """Insert-if-absent of ``rows`` into one partition folder of an id-keyed table.
-
-    Rows whose ``id_col`` the partition ``<table>/<partition>`` already holds are skipped,
-    so re-delivering the same rows appends nothing and the final table does not depend on
-    delivery order. The rows are written, split by ``route_col`` (for example clean and
-    reject outputs), under a hidden pending folder and renamed to ``delivery=<id>`` only
-    after the write succeeded, so readers never see a half-written delivery. Different
-    partitions may be merged concurrently; one partition must be merged by one writer at
-    a time. Returns the delivery folder.
+    """Insert-if-absent of ``rows`` into an id-keyed table, in one job.
+
+    Copies of a row share its value of ``within``, such as its arrival hour, by which the table
+    is partitioned. Rows whose ``id_col`` the table already holds under that value are skipped,
+    so delivering rows again appends nothing and the table does not depend on the order of
+    deliveries. Only the partitions that ``rows`` reach are read. The rows are written, split by
+    ``route_col`` (for example clean and reject outputs), under a hidden pending folder and
+    renamed to ``delivery=<id>`` once complete, so readers never see half a delivery. One writer
+    at a time may merge into a table. Returns the delivery folder.
     """
-    part_path = f"{table}/{partition}"
     fresh = rows.dropDuplicates([id_col])
-    fs, hpart = _fs(spark, part_path)
-    if fs.exists(hpart):
-        id_type = rows.schema[id_col].dataType.simpleString()
-        existing = spark.read.schema(f"{id_col} {id_type}").parquet(part_path)
-        fresh = fresh.join(existing, id_col, "left_anti")
+    fs, folder = _fs(spark, table)
+    if fs.exists(folder):
+        reached = [r[0] for r in rows.select(within).distinct().collect()]
+        schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in (id_col, within))
+        known = spark.read.schema(schema).parquet(table).where(F.col(within).isin(reached))
+        fresh = fresh.join(known, [within, id_col], "left_anti")
     token = uuid.uuid4().hex
-    pending, final = f"{part_path}/_pending-{token}", f"{part_path}/delivery={token}"
-    fresh.write.mode("errorifexists").partitionBy(route_col).parquet(pending)
+    pending, final = f"{table}/_pending-{token}", f"{table}/delivery={token}"
+    fresh.write.mode("errorifexists").partitionBy(within, route_col).parquet(pending)
     jvm = spark.sparkContext._jvm
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(pending), jvm.org.apache.hadoop.fs.Path(final)):
         raise OSError(f"could not commit delivery {pending}")

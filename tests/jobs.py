@@ -6,6 +6,7 @@ from eventlens.streaming import jobs as streaming
 JOBS = {
     "freezing_episodes": reports.freezing_episodes,
     "outlier_readings_per_window": reports.outlier_readings_per_window,
+    "temperature_quantiles_per_hour": reports.temperature_quantiles_per_hour,
     "time_weighted_avg_per_hour": reports.time_weighted_avg_per_hour,
     "duplicate_delivery_report": reports.duplicate_delivery_report,
     "window_count_reconciliation": reports.window_count_reconciliation,

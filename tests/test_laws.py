@@ -11,6 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlens.plans import events, readings
+from eventlens.session import remove_scratch, scratch_path
+from eventlens.sources.sinks import table_exists
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,13 @@ def test_longer_delay_counts_at_least_as_much(spark, root):
 def test_lateness_report_bounds(spark, root):
     report = events.lateness_report_per_key(spark, root)
     assert report.where((F.col("n_behind") > F.col("n")) | (F.col("n_closed") > F.col("n"))).count() == 0
+
+
+def test_scratch_tables_can_be_removed(spark, root, scratch_dir):
+    out = f"{scratch_dir}/kept"
+    events.late_row_split(spark, root, out)
+    path = scratch_path(spark, "probe")
+    spark.range(3).write.parquet(path)
+    remove_scratch(spark)
+    assert not table_exists(spark, path)
+    assert table_exists(spark, out)

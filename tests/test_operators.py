@@ -173,13 +173,14 @@ def test_upsert_keeps_latest_and_replays_idempotently(spark, scratch_dir):
 
 
 def test_append_unseen_is_idempotent_and_order_free(spark, scratch_dir):
-    rows_a = spark.createDataFrame([(1, "x", "clean"), (2, "y", "reject")], "id long, v string, output string")
-    rows_b = spark.createDataFrame([(2, "y", "reject"), (3, "z", "clean")], "id long, v string, output string")
+    schema = "id long, v string, hour long, output string"
+    rows_a = spark.createDataFrame([(1, "x", 0, "clean"), (2, "y", 1, "reject")], schema)
+    rows_b = spark.createDataFrame([(2, "y", 1, "reject"), (3, "z", 1, "clean")], schema)
     p1, p2 = f"{scratch_dir}/one", f"{scratch_dir}/two"
     for rows in (rows_a, rows_b, rows_a):
-        sinks.append_unseen(spark, rows, p1, "h=0", "id")
+        sinks.append_unseen(spark, rows, p1, "id", "hour")
     for rows in (rows_b, rows_a):
-        sinks.append_unseen(spark, rows, p2, "h=0", "id")
+        sinks.append_unseen(spark, rows, p2, "id", "hour")
     def read(p):
         return sorted((r["id"], r["v"], r["output"]) for r in spark.read.parquet(p).collect())
 

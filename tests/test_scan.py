@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from eventlens.operators.scan import bucket_labels, Scan, prefix_scan
+from eventlens.operators.scan import Scan, bucket_labels, prefix_scan
 
 
 def _brute(rows, inclusive):
