@@ -103,7 +103,6 @@ def unpack_block(code: np.ndarray) -> tuple[np.ndarray, ...]:
 def text_chunks(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
     """Bytes and starts of a few texts at a time, the first one's number, and, for a part of a
     long text, where it begins. Parts overlap so that each string lies in exactly one."""
-    offsets = segments.text_offsets(texts)
     row = 0
     for few in segments.slices(pa.record_batch([texts], ["text"]), "text", CHUNK):
         data, starts = segments.text_bytes(few.column(0))
@@ -112,7 +111,6 @@ def text_chunks(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.nd
             if len(part) >= width:
                 yield part, np.array([0, len(part)]) if few.num_rows == 1 else starts, row, begin
         row += few.num_rows
-    assert row == len(offsets) - 1
 
 
 def _blocks_of(width: int):
