@@ -265,10 +265,13 @@ def streaming_union_watermark(
 
 
 def streaming_late_row_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flag events behind the ascending watermark of their arrival; the log is both sinks' source."""
-    log = event_log(spark, root, _out(spark, out, "stream_late_rows"))
-    marked = log.withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
-    return marked.select("line_id", "key", ts_from_ms("ts_ms").alias("ts"), lateness.behind_watermark("ts_ms", "wm").alias("is_late"))
+    """Flag events behind the ascending watermark of their arrival; they also go to ``out``/late."""
+    out = _out(spark, out, "stream_late_rows")
+    marked = event_log(spark, root, out).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
+    late = lateness.behind_watermark("ts_ms", "wm").alias("is_late")
+    rows = marked.select("line_id", "key", ts_from_ms("ts_ms").alias("ts"), late)
+    _publish(rows.where("is_late").drop("is_late"), out, "late")
+    return rows
 
 
 def streaming_late_window_split(
