@@ -379,7 +379,7 @@ def periodic_count(
 
 
 def gated_readings(spark: SparkSession, root: str) -> DataFrame:
-    rows = keyed_readings(spark, root).dropDuplicates(["reading_id"])
+    rows = keyed_readings(spark, root).select("reading_id", "sensor_id", "ts_ms", "temperature").dropDuplicates(["reading_id"])
     commands = read_table(spark, root, "gate_commands")
     return joins.timed_gate(
         rows, commands, "sensor_id", "ts_ms", "reading_id", "ts_ms", "duration_ms", "command_id"
