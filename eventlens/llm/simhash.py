@@ -139,7 +139,8 @@ def near_duplicates(
     rooted = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join has exchanges of its own and Spark can split a very large component.
+    smallest = materialise(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
