@@ -215,7 +215,8 @@ def link_embeddings(
     parts = usable.groupBy(cell).agg(F.ceil(F.count("*") / block_rows).alias("parts"))
     dealt = usable.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
     blocks = materialise(
-        dealt.select("row", "data", *cell, "part").groupBy(*cell, "part").applyInArrow(
+        # Dealt anew by part: the join's partitioning by cell would leave a large cell in one task.
+        dealt.select("row", "data", *cell, "part").repartition(*cell, "part").groupBy(*cell, "part").applyInArrow(
             _gather,
             f"label {kinds['label']}, size int, cell int, part long, centre array<double>, radius double, rows array<long>, data binary",
         )
@@ -238,5 +239,5 @@ def link_embeddings(
     roots = components(found.select("row", "other")).withColumnRenamed("node", "row")
     counts = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     rooted = vectors.select("row", "id").join(counts, "row", "left").join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    smallest = materialise(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
     return rooted.join(smallest, "root").select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id")
