@@ -198,8 +198,9 @@ def link_embeddings(
     and ``component_id`` (the smallest id reachable by links, itself included).
     """
     given = df.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    count = given.count()
-    wanted = min(MAX_CENTRES, count // block_rows)
+    sizes = given.where(F.col("label").isNotNull()).groupBy("label").count()
+    count, largest = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    wanted = min(MAX_CENTRES, largest // block_rows)  # more would cut the labels into needlessly small blocks
     sample = given.where(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x)))
     sample = sample.sample(min(1.0, 4 * wanted / max(count, 1)), 1).limit(wanted).collect() if wanted > 1 else []
     centres = np.array([r.vector for r in sample if len(r.vector) == len(sample[0].vector)], np.float64) if sample else None
