@@ -1,11 +1,11 @@
 """Main text of web pages, with the site's own template removed.
 
-A site repeats its menus, footers and boxes from page to page. Every element outside an article
-is hashed with all it contains, and Spark counts each hash per host. Elements that recur on
-several pages of a host with different text are template, and are cut from its pages. Markup
-tells the rest: navigation, forms, scripts and boxes named as adverts, notices or comments go
-even on a host seen once. Articles themselves are never taken for template, so copies of a page
-keep their text.
+A site repeats its menus, footers and boxes from page to page. Every element is hashed with all
+it contains, and Spark counts each hash per host. Elements that recur on several pages of a host
+with different text are template, and are cut from its pages, inside articles too. Markup tells
+the rest: navigation, forms, scripts and boxes named as adverts, notices or comments go even on a
+host seen once. An article that holds most of a page and would lose nearly all its text is a near
+copy of others, not template, and keeps it.
 
 Null, empty and text-free pages give an empty text. Pages without a host share the empty host.
 Repeated rows are extracted alike, and an empty table gives an empty result.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,10 @@ from eventlens.llm.frames import kind_of, materialise
 
 MIN_PAGES = 3
 """An element on fewer pages of a host is not taken for template."""
+ARTICLE_LEFT = 0.2
+"""A page's main article keeps its text if the template would leave a smaller share of it."""
+BROADCAST_ELEMENTS = 1_000_000
+"""Up to so many template elements are sent to every task, which spares a shuffle of the pages."""
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas audio video".split())
@@ -117,25 +122,29 @@ class Page(HTMLParser):
                 self.pieces.append(None)
 
     def template_candidates(self) -> set[int]:
-        """Hashes of the blocks that hold text and neither contain an article nor lie in one."""
-        articles = [e for e in self.elements if e.content]
-        apart = lambda e: all(e.stop <= a.start or a.stop <= e.start for a in articles)
-        holds = lambda e: any(p and not p.isspace() for p in self.pieces[e.start : e.stop])
-        return {e.hash for e in self.elements if e.tag in BLOCKS and apart(e) and holds(e)}
+        """Hashes of the blocks that hold text."""
+        size = self._sizes([True] * len(self.pieces))
+        return {e.hash for e in self.elements if e.tag in BLOCKS and size[e.stop] > size[e.start]}
+
+    def _sizes(self, keep: list[bool]) -> list[int]:
+        """Characters of kept text before each piece, and in all."""
+        return list(accumulate((len(p.strip()) if p and kept else 0 for p, kept in zip(self.pieces, keep)), initial=0))
 
     def text(self, template: set[int]) -> str:
         """The page's main text without furniture and without the elements in ``template``."""
-        own = self.template_candidates() & template if template else set()
-        keep = [True] * len(self.pieces)
+        whole = [True] * len(self.pieces)
+        for e in self.elements:
+            if e.furniture:
+                whole[e.start : e.stop] = [False] * (e.stop - e.start)
+        keep = whole.copy()
         for e in self.elements:
-            if e.furniture or e.hash in own:
+            if e.tag in BLOCKS and e.hash in template:
                 keep[e.start : e.stop] = [False] * (e.stop - e.start)
-        articles = [e for e in self.elements if e.content and any(keep[e.start : e.stop])]
-        if articles:
-            inside = [False] * len(self.pieces)
-            for e in articles:
-                inside[e.start : e.stop] = [True] * (e.stop - e.start)
-            keep = [a and b for a, b in zip(keep, inside)]
+        before, after = self._sizes(whole), self._sizes(keep)
+        for e in self.elements:
+            size = before[e.stop] - before[e.start]
+            if e.content and 2 * size > before[-1] and after[e.stop] - after[e.start] < ARTICLE_LEFT * size:
+                keep[e.start : e.stop] = whole[e.start : e.stop]
         blocks: list[list[str]] = [[]]
         for piece, kept in zip(self.pieces, keep):
             if piece is None:
@@ -149,13 +158,13 @@ class Page(HTMLParser):
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             parsed = Page(html)
             content = xxhash.xxh64_intdigest(parsed.text(set())) - 2**63
-            rows += [(page, host, h, content) for h in parsed.template_candidates()]
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["page", "host", "subtree", "content"])
+            rows += [(host, h, content) for h in parsed.template_candidates()]
+        columns = list(zip(*rows)) or [()] * 3
+        kinds = (pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "subtree", "content"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,19 +184,14 @@ def extract_main_text(
     """
     html = F.coalesce(html_col, F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = df.select(
-        F.xxhash64(id_col, url_col, html).alias("page"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), html.alias("html")
-    )
-    subtrees = materialise(
-        rows.select("page", "host", "html").mapInArrow(
-            _subtrees, "page long, host string, subtree long, content long"
-        )
-    )
+    rows = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), html.alias("html"))
+    subtrees = rows.select("host", "html").mapInArrow(_subtrees, "host string, subtree long, content long")
     seen = subtrees.groupBy("host", "subtree").agg(
         F.count("*").alias("pages"), F.min("content").alias("one"), F.max("content").alias("other")
     )
-    template = seen.where((F.col("pages") >= min_pages) & (F.col("one") != F.col("other"))).select("host", "subtree")
-    of_page = subtrees.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
-    joined = rows.join(of_page, "page", "left").select("id", "url", "html", "template")
+    template = seen.where((F.col("pages") >= min_pages) & (F.col("one") != F.col("other")))
+    of_host = materialise(template.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    elements = of_host.agg(F.sum(F.size("template"))).first()[0] or 0
+    joined = rows.join(F.broadcast(of_host) if elements <= BROADCAST_ELEMENTS else of_host, "host", "left")
     out = joined.mapInArrow(_texts, f"id {kind_of(rows, 'id')}, url string, text string")
     return out.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

@@ -105,6 +105,21 @@ def test_page_texts(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def page_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").repartition(3)
+    return [r.text for r in main_text.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_template_counts_decide_with_articles_too(spark):
+    texts = [" ".join(sentence(i, 30).split()) for i in range(10)]
+    teaser = "<article><h2>Read next</h2><p>A teaser</p></article>"
+    beside = [("http://a.example/", page(f"<div><p>{t}</p></div>{teaser}")) for t in texts[:4]]
+    inside = [("http://b.example/", page(f"<article><p>{t}</p><p>All rights reserved</p></article>")) for t in texts[4:8]]
+    near = [("http://c.example/", page(f"<article><p>{texts[8]}</p><p>{texts[9]}</p><p>Copy {i}</p></article>")) for i in range(3)]
+    found = page_texts(spark, beside + inside + near)
+    assert found == texts[:8] + [f"{texts[8]}\n{texts[9]}\nCopy {i}" for i in range(3)]
+
+
 def test_stages_take_odd_documents(spark, data_dir):
     good = sentence(1, 120)
     texts = [*ODD_TEXTS, good, good, good + " end", sentence(2, 90) + " me@mail.example.org"]
