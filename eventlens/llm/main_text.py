@@ -1,10 +1,10 @@
 """Main text of web pages, with the site's own template removed.
 
 A site repeats its menus, footers and boxes from page to page. Every element is hashed with all
-it contains, and Spark counts each hash per host. Elements that recur on several pages of a host
-with different text are template, and are cut from its pages, inside articles too. Markup tells
-the rest: navigation, forms, scripts and boxes named as adverts, notices or comments go even on a
-host seen once. An article that holds most of a page and would lose nearly all its text is a near
+it contains, and Spark counts each hash per host. Elements that recur on at least half of a host's
+pages, with different text, are template, and are cut from its pages, inside articles too. Markup
+tells the rest: navigation, forms, scripts and boxes named as adverts, notices or comments go even
+on a host seen once. An article that holds most of a page and would lose nearly all its text is a near
 copy of others, not template, and keeps it.
 
 Null, empty and text-free pages give an empty text. Pages without a host share the empty host.
@@ -28,6 +28,8 @@ from eventlens.llm.frames import kind_of, materialise
 
 MIN_PAGES = 3
 """An element on fewer pages of a host is not taken for template."""
+MIN_SHARE = 0.5
+"""Nor is one on a smaller share of the host's pages, so that a phrase some pages share stays."""
 ARTICLE_LEFT = 0.2
 """A page's main article keeps its text if the template would leave a smaller share of it."""
 BROADCAST_ELEMENTS = 1_000_000
@@ -175,7 +177,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_main_text(
-    df: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES
+    df: DataFrame,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    min_pages: int = MIN_PAGES,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Extract the main text of every page.
 
@@ -189,7 +197,9 @@ def extract_main_text(
     seen = subtrees.groupBy("host", "subtree").agg(
         F.count("*").alias("pages"), F.min("content").alias("one"), F.max("content").alias("other")
     )
-    template = seen.where((F.col("pages") >= min_pages) & (F.col("one") != F.col("other")))
+    often = seen.where((F.col("pages") >= min_pages) & (F.col("one") != F.col("other")))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("of_host"))
+    template = often.join(hosts, "host").where(F.col("pages") >= min_share * F.col("of_host"))
     of_host = materialise(template.groupBy("host").agg(F.collect_list("subtree").alias("template")))
     elements = of_host.agg(F.sum(F.size("template"))).first()[0] or 0
     joined = rows.join(F.broadcast(of_host) if elements <= BROADCAST_ELEMENTS else of_host, "host", "left")

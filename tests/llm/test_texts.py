@@ -120,6 +120,13 @@ def test_template_counts_decide_with_articles_too(spark):
     assert found == texts[:8] + [f"{texts[8]}\n{texts[9]}\nCopy {i}" for i in range(3)]
 
 
+def test_what_few_pages_of_a_host_share_is_text(spark):
+    texts = [" ".join(sentence(i, 30).split()) for i in range(12)]
+    menu = "<div><a href='/'>Home</a></div>"
+    pages = [("http://a.example/", page(f"{menu}<h2>Summary</h2><p>{t}</p>" if i < 3 else f"{menu}<p>{t}</p>")) for i, t in enumerate(texts)]
+    assert page_texts(spark, pages) == [f"Summary\n{t}" for t in texts[:3]] + texts[3:]
+
+
 def test_stages_take_odd_documents(spark, data_dir):
     good = sentence(1, 120)
     texts = [*ODD_TEXTS, good, good, good + " end", sentence(2, 90) + " me@mail.example.org"]
