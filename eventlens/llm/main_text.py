@@ -32,12 +32,15 @@ MIN_SHARE = 0.5
 """Nor is one on a smaller share of the host's pages, so that a phrase some pages share stays."""
 ARTICLE_LEFT = 0.2
 """A page's main article keeps its text if the template would leave a smaller share of it."""
+BESIDE = 0.25
+"""A long box is no main text if articles outside it have this share of its length."""
 BROADCAST_ELEMENTS = 1_000_000
 """Up to so many template elements are sent to every task, which spares a shuffle of the pages."""
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEAD = frozenset("html head title base link meta script style noscript template".split())
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas audio video".split())
-FURNITURE = frozenset("nav footer aside form button select textarea dialog menu".split())
+FURNITURE = frozenset("nav footer aside button select textarea dialog menu".split())
 CONTENT = frozenset("article main".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -51,6 +54,8 @@ BOX_NAMES = frozenset(
     " sharing social related popup modal widget".split()
 )
 """Words in a class, id or role that mark a box beside the text."""
+LAYOUT = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
+"""Names that tell what stands beside an element, not what it is."""
 
 
 class Element(NamedTuple):
@@ -60,6 +65,8 @@ class Element(NamedTuple):
     stop: int
     hash: int
     furniture: bool
+    box: bool
+    """Named as a box, or a form: furniture unless the page's text is in it."""
     content: bool
 
 
@@ -70,13 +77,15 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
-        self.open: list[tuple[str, int, xxhash.xxh64, bool, bool]] = []
+        self.open: list[tuple[str, int, xxhash.xxh64, bool, bool, bool]] = []
         self.hidden = 0
         self.feed(html)
         self.close()
         self._end(0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head(always=tag == "body")
         if tag in BLOCKS:
             self._end_open(("p",), until=BLOCKS)
             self._end_open(ITEMS.get(tag, ()), until=("ul", "ol", "dl", "table", "select"))
@@ -86,12 +95,13 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        words = set(re.findall(r"[a-z]+", names.lower()))
-        in_content = any(x[4] for x in self.open)
-        furniture = tag in FURNITURE or bool(words & BOX_NAMES) or tag == "header" and not in_content
-        content = tag in CONTENT or "main" in words and dict(attrs).get("role") == "main"
+        words = set(re.findall(r"[a-z]+", LAYOUT.sub("", names.lower())))
+        in_content = any(x[5] for x in self.open)
+        furniture = tag in FURNITURE or tag == "header" and not in_content
+        box = tag == "form" or bool(words & BOX_NAMES)
+        content = tag in CONTENT and "comment" not in words or "main" in words and dict(attrs).get("role") == "main"
         self.hidden += tag in HIDDEN
-        self.open.append((tag, len(self.pieces), xxhash.xxh64(f"{tag} {names}"), furniture and not content, content))
+        self.open.append((tag, len(self.pieces), xxhash.xxh64(f"{tag} {names}"), furniture and not content, box and not content, content))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -100,11 +110,21 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._end_head()
         if not self.hidden:
             self.pieces.append(data)
             if self.open and (words := " ".join(data.split())):
                 self.open[-1][2].update(words)
 
+    def _end_head(self, always: bool = False) -> None:
+        """End a head without an end tag, as what follows belongs to the body."""
+        if self.hidden and (always or self.open[-1][0] == "head"):
+            for i, element in enumerate(self.open):
+                if element[0] == "head":
+                    self._end(i)
+                    return
+
     def _end_open(self, tags: tuple[str, ...], until) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
@@ -115,11 +135,11 @@ class Page(HTMLParser):
 
     def _end(self, depth: int) -> None:
         while len(self.open) > depth:
-            tag, start, digest, furniture, content = self.open.pop()
+            tag, start, digest, furniture, box, content = self.open.pop()
             self.hidden -= tag in HIDDEN
             if self.open:
                 self.open[-1][2].update(digest.digest())
-            self.elements.append(Element(tag, start, len(self.pieces), digest.intdigest() - 2**63, furniture, content))
+            self.elements.append(Element(tag, start, len(self.pieces), digest.intdigest() - 2**63, furniture, box, content))
             if tag in BLOCKS:
                 self.pieces.append(None)
 
@@ -132,12 +152,38 @@ class Page(HTMLParser):
         """Characters of kept text before each piece, and in all."""
         return list(accumulate((len(p.strip()) if p and kept else 0 for p, kept in zip(self.pieces, keep)), initial=0))
 
-    def text(self, template: set[int]) -> str:
-        """The page's main text without furniture and without the elements in ``template``."""
-        whole = [True] * len(self.pieces)
+    def _without_furniture(self) -> list[bool]:
+        """Which pieces stay once furniture and boxes are gone.
+
+        A box with most of the page's article text stays. So does one with most of the page's text,
+        such as a form around all of it, unless an article of some length stands outside it.
+        """
+        keep, in_article = [True] * len(self.pieces), [False] * len(self.pieces)
         for e in self.elements:
             if e.furniture:
-                whole[e.start : e.stop] = [False] * (e.stop - e.start)
+                keep[e.start : e.stop] = [False] * (e.stop - e.start)
+        size = self._sizes(keep)
+        for e in self.elements:
+            if e.content:
+                in_article[e.start : e.stop] = keep[e.start : e.stop]
+        article = self._sizes(in_article)
+        latest = -1
+        for e in self.elements:  # inner elements come first
+            own, own_article = size[e.stop] - size[e.start], article[e.stop] - article[e.start]
+            if e.content and own:
+                latest = max(latest, e.start)
+            if e.box:
+                if latest >= e.start:
+                    stays = 2 * own_article >= article[-1]
+                else:
+                    stays = 2 * own > size[-1] and article[-1] - own_article < BESIDE * own
+                if not stays:
+                    keep[e.start : e.stop] = [False] * (e.stop - e.start)
+        return keep
+
+    def text(self, template: set[int]) -> str:
+        """The page's main text without furniture and without the elements in ``template``."""
+        whole = self._without_furniture()
         keep = whole.copy()
         for e in self.elements:
             if e.tag in BLOCKS and e.hash in template:

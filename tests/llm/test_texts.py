@@ -127,6 +127,23 @@ def test_what_few_pages_of_a_host_share_is_text(spark):
     assert page_texts(spark, pages) == [f"Summary\n{t}" for t in texts[:3]] + texts[3:]
 
 
+def test_markup_does_not_delete_a_page(spark):
+    text, other = (" ".join(sentence(i, 30).split()) for i in (1, 2))
+    htmls = [
+        f"<html><body class='has-sidebar'><p>{text}</p><div class='sidebar'>Side</div></body></html>",
+        f"<body class='sidebar-left'><article><p>{text}</p></article><div id='comments'><article class='comment-body'>{other}</article></div>",
+        f"<div>Top</div><div class='content with-sidebar'><p>{text}</p></div>",
+        f"<main><h1>Title</h1><div class='widget'><p>{text}</p></div></main>",
+        f"<form><p>{text}</p><button>Send</button></form>",
+        f"<html><head><title>T</title><body><p>{text}</p></body></html>",
+        f"<html><head><title>T</title><noscript><img src='x'></noscript><p>{text}</p></html>",
+        f"<head><title>T</title>{text}",
+    ]
+    before = {2: "Top\n", 3: "Title\n"}
+    found = page_texts(spark, [(f"http://{i}.example/", html) for i, html in enumerate(htmls)])
+    assert found == [before.get(i, "") + text for i in range(len(htmls))]
+
+
 def test_stages_take_odd_documents(spark, data_dir):
     good = sentence(1, 120)
     texts = [*ODD_TEXTS, good, good, good + " end", sentence(2, 90) + " me@mail.example.org"]
