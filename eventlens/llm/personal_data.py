@@ -4,8 +4,9 @@ Emails, IP addresses, card numbers and phone numbers of regular form are found b
 patterns. They also serve as seeds. The words before a seed are a lexical pattern; looser forms
 of the same kinds, such as ``jane at example dot org`` or a phone number without its country
 code, are candidates. Spark links patterns with the values they precede and scores both in turn:
-a pattern is trusted once most of the different values after it are known, and the candidates
-after a trusted pattern become known themselves.
+a pattern is trusted once known values after it far outnumber those that contradict the kind, such
+as dates and small numbers where a phone number would stand. Undecided candidates count neither
+way. Those after a trusted pattern become known themselves, until nothing new is found.
 
 Offsets count code points. Null and empty texts hold nothing. Repeated rows get equal finds; equal
 values count once in the scores. An empty table gives an empty result.
@@ -30,12 +31,20 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SPELLED_EMAIL = re.compile(r"\b[\w.+-]{1,64} ?[\[(]?\b(?:at|AT)\b[\])]? ?[\w-]{1,64}(?: ?[\[(]?\b(?:dot|DOT)\b[\])]? ?[\w-]{1,24}\b)+")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![\w-])")
+DATE = re.compile(
+    r"(?:1[0-9]|20)[0-9]{2}([ .-]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])"
+    r"|(?:[0-2][0-9]|3[01])([ .-])(?:[0-2][0-9]|3[01])\2(?:1[0-9]|20)[0-9]{2}"
+    r"|(?:1[0-9]|20)[0-9]{2}[ -](?:1[0-9]|20)[0-9]{2}"
+)
+"""Days and spans of years, which look like local phone numbers."""
+SMALL_NUMBER = re.compile(r"(?<![\w.,:/+(-])(?<![0-9)] )[0-9]{1,4}(?![\w-]|[.,:/ ]?[0-9])")
+PROSE = re.compile(r"\bat (?:the|a|an|this|that|these|those|each|every|any|its|his|her|their|our|my|your)\b", re.IGNORECASE)
+"""Phrases such as "look at the dot product", which look like spelled addresses."""
 HAS_ANY = re.compile(r"[0-9@]|\b(?:dot|DOT)\b")
 
 CONTEXT_CHARS = 60
 MIN_KNOWN = 5
 MIN_SHARE = 0.8
-ROUNDS = 3
 
 SPAN = "array<struct<kind: int, start: int, end: int>>"
 CANDIDATE = "array<struct<kind: int, start: int, end: int, value: string, known: boolean, patterns: array<string>>>"
@@ -89,6 +98,11 @@ def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     return free
 
 
+def contradicts(kind: int, value: str) -> bool:
+    """Whether a loose form speaks against its kind: prose, a wrong check digit, or a date."""
+    return bool(PROSE.search(value) if kind == 0 else kind == 2 or DATE.fullmatch(value))
+
+
 def patterns_before(text: str, start: int) -> list[str]:
     """The last word before a place, and the last two."""
     words = text[max(0, start - CONTEXT_CHARS) : start].lower().split()[-2:]
@@ -103,12 +117,16 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             base = regular_spans(text) if HAS_ANY.search(text) else []
             loose = loose_spans(text, base) if HAS_ANY.search(text) else []
+            small = [(3, *m.span()) for m in SMALL_NUMBER.finditer(text)]
             regular.append([dict(zip(("kind", "start", "end"), s)) for s in base])
             candidates.append(
                 [
                     {"kind": k, "start": a, "end": b, "value": text[a:b].lower(), "known": known, "patterns": patterns_before(text, a)}
-                    for known, spans in ((True, base), (False, loose))
-                    for k, a, b in spans
+                    for k, a, b, known in (
+                        *((*s, True) for s in base),
+                        *((k, a, b, False if contradicts(k, text[a:b]) else None) for k, a, b in loose),
+                        *((*s, False) for s in small),
+                    )
                 ]
             )
         yield pa.RecordBatch.from_arrays(
@@ -117,24 +135,25 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def trusted_values(seen: DataFrame, *, min_known: int, min_share: float, rounds: int) -> DataFrame:
+def trusted_values(seen: DataFrame, *, min_known: int, min_share: float) -> DataFrame:
     """Candidates (``kind``, ``value``) that follow a trusted pattern.
 
-    ``seen`` has a row for each find: ``kind``, ``value``, ``known`` and one ``pattern``.
+    ``seen`` has a row for each find: ``kind``, ``value``, one ``pattern``, and ``known``, which
+    is false for a value that contradicts the kind and null for an undecided one.
     """
     links = materialise(seen.groupBy("kind", "pattern", "value").agg(F.max("known").alias("known")))
-    found = links.where("known").select("kind", "value").distinct().limit(0)
-    for _ in range(rounds):
+    # A trusted pattern reveals mistyped card numbers too, though each counts against a pattern until then.
+    open_links = links.where(F.col("known").isNull() | ~F.col("known") & (F.col("kind") == KINDS.index("card")))
+    found, size = links.select("kind", "value").limit(0), 0
+    while True:
         marked = links.join(found.withColumn("new", F.lit(True)), ["kind", "value"], "left")
-        known = F.col("known") | F.coalesce("new", F.lit(False))
-        share = F.avg(known.cast("double"))
-        trusted = marked.groupBy("kind", "pattern").agg(F.count_if(known).alias("n"), share.alias("share"))
+        known = F.coalesce("new", "known")
+        trusted = marked.groupBy("kind", "pattern").agg(F.count_if(known).alias("n"), F.avg(known.cast("double")).alias("share"))
         trusted = trusted.where((F.col("n") >= min_known) & (F.col("share") >= min_share)).select("kind", "pattern")
-        grown = materialise(links.where(~F.col("known")).join(trusted, ["kind", "pattern"], "left_semi").select("kind", "value").distinct())
-        if grown.count() == found.count():
-            return grown
-        found = grown
-    return found
+        found = materialise(open_links.join(trusted, ["kind", "pattern"], "left_semi").select("kind", "value").distinct())
+        before, size = size, found.count()
+        if size == before:
+            return found
 
 
 def find_personal_data(
@@ -144,14 +163,13 @@ def find_personal_data(
     text_col: str = "text",
     min_known: int = MIN_KNOWN,
     min_share: float = MIN_SHARE,
-    rounds: int = ROUNDS,
 ) -> DataFrame:
     """Find personal data in every text.
 
     Returns one row per input row: the id column and two arrays of ``kind`` (its number in
     ``KINDS``), ``start`` and ``end``: ``regular``, found by form, and ``added``, found by
     context. A pattern is trusted if ``min_known`` different values after it are known, and
-    ``min_share`` of all.
+    ``min_share`` of those that are known or contradict the kind.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text"))
@@ -159,9 +177,9 @@ def find_personal_data(
     found = materialise(rows.mapInArrow(_spans, schema))
     finds = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
     seen = finds.select("kind", "value", "known", F.explode("patterns").alias("pattern"))
-    trusted = trusted_values(seen, min_known=min_known, min_share=min_share, rounds=rounds)
+    trusted = trusted_values(seen, min_known=min_known, min_share=min_share)
     added = (
-        finds.where(~F.col("known"))
+        finds.where(~F.coalesce("known", F.lit(False)))
         .join(trusted, ["kind", "value"], "left_semi")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))

@@ -80,6 +80,19 @@ def test_context_reveals_what_has_no_regular_form(spark):
     assert masked[21] == texts[21] and masked[len(texts)] is None
 
 
+def test_unseen_values_do_not_hide_a_context(spark):
+    # All numbers are made up for this test.
+    regular = [f"call me on +1 (555) 010-{i:04d}" for i in range(60)]
+    local = [f"call me on 555-010-{i:04d}" for i in range(1000, 1040)]
+    dates = [f"it was seen on {year}-01-15, on {year} and on {year}-{year + 4}" for year in range(1900, 1990)]
+    chain = [f"{'abcdef'[i]}: 555-020-{10 * i + j:04d}" for i in range(6) for j in range(15)]
+    seeds = [f"a: +1 (555) 030-{i:04d}" for i in range(5)]
+    rows = {r.doc_id: r.added for r in personal_data.find_personal_data(corpus(spark, [*regular, *local, *dates, *chain, *seeds])).collect()}
+    expected = [[]] * 60 + [[("phone", 11, 23)]] * 40 + [[]] * 90
+    assert [named(rows[i]) for i in range(190)] == expected
+    assert all(len(rows[i]) == 1 for i in range(190, 280))
+
+
 def page(body: str) -> str:
     return f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body>{body}</body></html>"
 
