@@ -14,6 +14,7 @@ log, without the windows and timers that are still open.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from eventlens.plans.events import ASCENDING_MS, EVENT_SCHEMA
 from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is_valid
 from eventlens.session import scratch_path
 from eventlens.sources.tables import SCHEMAS, stream_table
-from eventlens.streaming.logs import CHANNELS, each_unseen, event_log, reading_log
+from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, reading_log
 from eventlens.streaming.runner import each_batch, latest_per_key, read_batches, run_stream, write_batch, write_changes
 
 
@@ -355,66 +356,88 @@ def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None)
 # ---------------------------------------------------------------- joins
 
 
-def _actions(spark: SparkSession, root: str, action: str, prefix: str) -> DataFrame:
-    return (
-        stream_table(spark, root, "user_actions")
-        .where((F.col("action") == F.lit(action)) & F.col("ts_ms").isNotNull())
-        .select(
-            F.col("user_id").alias(f"{prefix}_user"),
-            F.col("action_id").alias(f"{prefix}_id"),
-            ts_from_ms("ts_ms").alias(f"{prefix}_ts"),
-        )
-        .withWatermark(f"{prefix}_ts", "1 minute")
-        .dropDuplicatesWithinWatermark([f"{prefix}_id"])
+DELAY = "1 minute"
+"""How far the watermark of the joins trails the newest action."""
+
+
+def _side(actions: DataFrame, action: str) -> DataFrame:
+    return actions.where((F.col("action") == F.lit(action)) & F.col("ts_ms").isNotNull()).select(
+        F.col("user_id").alias(f"{action}_user"),
+        F.col("action_id").alias(f"{action}_id"),
+        ts_from_ms("ts_ms").alias(f"{action}_ts"),
     )
 
 
+def _join_actions(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    schema: str,
+    live: Callable[[DataFrame, DataFrame], DataFrame],
+    stored: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Pairs of clicks and browses: ``live`` joins the streams, ``stored`` joins tables.
+
+    The stream join drops rows behind its watermark. Those are joined with all stored actions on
+    reading, and the pairs that the stream join lacks are added.
+    """
+    actions = stream_table(spark, root, "user_actions")
+    clicks, browses = (
+        _side(actions, a).withWatermark(f"{a}_ts", DELAY).dropDuplicatesWithinWatermark([f"{a}_id"]) for a in ("click", "browse")
+    )
+    pairs = live(clicks, browses).writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs")
+    run_stream(pairs, f"{out}/_checkpoint")
+    found = spark.read.schema(schema).parquet(f"{out}/pairs")
+    log, late = action_log(spark, root, f"{out}/actions", DELAY)
+    if late.isEmpty():
+        return found
+    log, late = log.dropDuplicates(["action_id"]), late.dropDuplicates(["action_id"])
+    missed = stored(_side(late, "click"), _side(log, "browse")).unionByName(stored(_side(log, "click"), _side(late, "browse")))
+    ids = ["click_id", "browse_id"]
+    return found.unionByName(missed.dropDuplicates(ids).join(found.select(ids), ids, "left_anti"))
+
+
 def streaming_interval_join(
     spark: SparkSession, root: str, out: str | None = None, lookback: str = "10 minutes"
 ) -> DataFrame:
     """Stream-stream join of clicks to the same user's browses of the preceding interval.
 
     Watermarks on both sides and the time-range condition let Spark drop browse state
-    once no future click can match it.
+    once no future click can match it. Pairs of later rows are added on reading.
     """
-    out = _out(spark, out, "stream_interval_join")
-    clicks = _actions(spark, root, "click", "click")
-    browses = _actions(spark, root, "browse", "browse")
-    pairs = clicks.join(
-        browses,
-        F.expr(
-            f"click_user = browse_user AND browse_ts >= click_ts - INTERVAL {lookback} AND browse_ts <= click_ts"
-        ),
-        "inner",
-    ).select(
-        F.col("click_user").alias("user_id"), "click_id", "browse_id", "click_ts", "browse_ts"
-    )
-    run_stream(
-        pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema(
-        "user_id STRING, click_id BIGINT, browse_id BIGINT, click_ts TIMESTAMP, browse_ts TIMESTAMP"
-    ).parquet(f"{out}/pairs")
+    lookback_ms = spark.sql(f"SELECT unix_millis(timestamp_seconds(0) + INTERVAL {lookback})").first()[0]
+    columns = [F.col("click_user").alias("user_id"), "click_id", "browse_id", "click_ts", "browse_ts"]
+
+    def live(clicks: DataFrame, browses: DataFrame) -> DataFrame:
+        near = f"click_user = browse_user AND browse_ts >= click_ts - INTERVAL {lookback} AND browse_ts <= click_ts"
+        return clicks.join(browses, F.expr(near), "inner").select(columns)
+
+    def stored(clicks: DataFrame, browses: DataFrame) -> DataFrame:
+        clicks = clicks.withColumn("click_ms", F.unix_millis("click_ts"))
+        browses = browses.withColumn("browse_ms", F.unix_millis("browse_ts")).withColumnRenamed("browse_user", "click_user")
+        return joins.interval_join(clicks, browses, ["click_user"], "click_ms", "browse_ms", -lookback_ms, 0).select(columns)
+
+    schema = "user_id STRING, click_id BIGINT, browse_id BIGINT, click_ts TIMESTAMP, browse_ts TIMESTAMP"
+    return _join_actions(spark, root, _out(spark, out, "stream_interval_join"), schema, live, stored)
 
 
 def streaming_window_join(
     spark: SparkSession, root: str, out: str | None = None, size: str = "10 seconds"
 ) -> DataFrame:
-    """Stream-stream join of clicks and browses by user within tumbling event-time windows."""
-    out = _out(spark, out, "stream_window_join")
-    clicks = _actions(spark, root, "click", "click").withColumn("click_w", F.window("click_ts", size))
-    browses = _actions(spark, root, "browse", "browse").withColumn("browse_w", F.window("browse_ts", size))
-    pairs = clicks.join(
-        browses, F.expr("click_user = browse_user AND click_w = browse_w"), "inner"
-    ).select(F.col("click_user").alias("user_id"), F.col("click_w.start").alias("window_start"), "click_id", "browse_id")
-    run_stream(
-        pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs"),
-        f"{out}/_checkpoint",
-    )
-    return spark.read.schema(
-        "user_id STRING, window_start TIMESTAMP, click_id BIGINT, browse_id BIGINT"
-    ).parquet(f"{out}/pairs")
+    """Stream-stream join of clicks and browses by user within tumbling event-time windows.
+
+    Pairs of rows behind the watermark are added on reading.
+    """
+
+    def pairs(clicks: DataFrame, browses: DataFrame) -> DataFrame:
+        clicks = clicks.withColumn("click_w", F.window("click_ts", size))
+        browses = browses.withColumn("browse_w", F.window("browse_ts", size))
+        return clicks.join(browses, F.expr("click_user = browse_user AND click_w = browse_w"), "inner").select(
+            F.col("click_user").alias("user_id"), F.col("click_w.start").alias("window_start"), "click_id", "browse_id"
+        )
+
+    schema = "user_id STRING, window_start TIMESTAMP, click_id BIGINT, browse_id BIGINT"
+    return _join_actions(spark, root, _out(spark, out, "stream_window_join"), schema, pairs, pairs)
 
 
 # Jobs of this module that take (spark, root).

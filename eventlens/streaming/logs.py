@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.parsing import parse_key_time
@@ -87,3 +87,24 @@ def event_log(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     run_stream(stream_table(spark, root, "event_lines").writeStream.foreachBatch(mark), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/rows", MARKED_SCHEMA)
+
+
+def action_log(spark: SparkSession, root: str, out: str, delay: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the log of clicks and browses under ``out`` up to date; return it and its late rows.
+
+    A row is late if a file that may have been read before its own holds an action newer by
+    ``delay`` or more. However a stream cuts the files into micro-batches, it drops no others.
+    """
+    rows = stream_table(spark, root, "user_actions").where(F.col("action").isin("click", "browse") & F.col("ts_ms").isNotNull())
+    rows = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written"))
+    run_stream(rows.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/rows", i)), f"{out}/_checkpoint")
+    log = read_batches(spark, f"{out}/rows", f"{SCHEMAS['user_actions']}, file STRING, written TIMESTAMP, batch BIGINT")
+    files = log.groupBy("batch", "file", "written").agg(F.min("ts_ms").alias("oldest"), F.max("ts_ms").alias("newest"))
+    # Files written at the same moment may be read in any order, so each counts as before the others.
+    orders = [Window.orderBy("written", name).rowsBetween(Window.unboundedPreceding, -1) for name in (F.asc("file"), F.desc("file"))]
+    orders.append(Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1))
+    before = F.greatest(*(F.max("newest").over(order) for order in orders))
+    limit = F.unix_millis(F.timestamp_millis(before) - F.expr(f"INTERVAL {delay}"))
+    behind = files.select("batch", "file", "oldest", limit.alias("limit")).where(F.col("oldest") <= F.col("limit"))
+    late = log.join(behind, ["batch", "file"]).where(F.col("ts_ms") <= F.col("limit"))
+    return log, late.select(log.columns)

@@ -28,6 +28,7 @@ TEXT = pa.schema([
     ("line_id", pa.int64()), ("source", pa.string()),
     ("received_ts", pa.timestamp("us", tz="UTC")), ("value", pa.string()),
 ])
+ACTIONS = pa.schema([("action_id", pa.int64()), ("user_id", pa.string()), ("action", pa.string()), ("ts_ms", pa.int64())])
 
 
 def put(root: str, name: str, rows: list[tuple], schema: pa.Schema) -> None:
@@ -154,3 +155,14 @@ def test_gate_state_carries_across_batches(spark, scratch_dir):
     put(whole, "gate_commands.parquet", first_commands + second_commands, COMMANDS)
     table = sorted(r["reading_id"] for r in readings.timed_gate(spark, whole).collect())
     assert streamed == table == [2, 3, 4, 5, 7]
+
+
+def test_joins_keep_pairs_of_actions_behind_the_watermark(spark, scratch_dir):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    hour = 3_600_000
+    put(root, "user_actions.parquet", [(1, "u", "browse", 1000), (2, "u", "click", 5 * hour), (3, "u", "browse", 5 * hour)], ACTIONS)
+    for job in (jobs.streaming_interval_join, jobs.streaming_window_join):
+        assert as_set(job(spark, root, f"{out}/{job.__name__}"), ["click_id", "browse_id"]) == [(2, 3)]
+    put(root, "user_actions-2.parquet", [(4, "u", "click", 2000), (5, "u", "browse", 1500), (2, "u", "click", 5 * hour)], ACTIONS)
+    for job in (jobs.streaming_interval_join, jobs.streaming_window_join):
+        assert as_set(job(spark, root, f"{out}/{job.__name__}"), ["click_id", "browse_id"]) == [(2, 3), (4, 1), (4, 5)]
