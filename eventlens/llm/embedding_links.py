@@ -27,8 +27,10 @@ from eventlens.llm.frames import kind_of, materialise
 BLOCK_ROWS = 2048
 MAX_CENTRES = 1024
 """Most sampled vectors that blocks are formed around; it bounds what every task receives."""
-SLACK = 1e-9
-"""Bounds closer to the threshold than this are not trusted; the vectors decide."""
+SLACK = 1e-7
+"""Distances are not trusted to be more exact than this. The distance of near copies carries an
+error of some 3e-8, because their cosine is rounded; where a bound is this close to the threshold,
+the vectors decide."""
 
 
 class Node:
@@ -42,7 +44,7 @@ class Node:
         if len(members) > 1 and self.radius > SLACK:
             while reach >= self.radius:
                 reach /= 2
-            self.children = [Node(vectors, m, reach) for m in cover(vectors, members, reach)]
+            self.children = [Node(vectors, m, reach / 2) for m in cover(vectors, members, reach)]
         self.centres = np.array([c.centre for c in self.children])
         self.radii = np.array([c.radius for c in self.children])
 
@@ -105,6 +107,14 @@ class Links:
             self.join(b.members, a.centre)
         self.join(a.members, b.centre)
 
+    def by_vector(self, vectors: np.ndarray, a: Node, b: Node, least_cosine: float) -> None:
+        """Compare the members of two nodes one by one."""
+        linked = vectors[a.members] @ vectors[b.members].T >= least_cosine
+        self.counts[a.members] += linked.sum(axis=1)
+        self.counts[b.members] += linked.sum(axis=0)
+        for i in np.flatnonzero(linked.any(axis=1)).tolist():
+            self.join(b.members[linked[i]], a.members[i])
+
 
 def traverse(vectors: np.ndarray, a: Node, b: Node, least_cosine: float, links: Links) -> None:
     """Find all links between the members of two nodes, or within one node."""
@@ -121,9 +131,11 @@ def traverse(vectors: np.ndarray, a: Node, b: Node, least_cosine: float, links:
             open_ += [(c, c) for c in a.children if len(c.members) > 1]
         for i, j in zip(*np.nonzero(apart - radii <= limit + SLACK)):
             p, q = a.children[i], b.children[j]
-            if apart[i, j] + radii[i, j] < limit - SLACK or p.is_leaf and q.is_leaf and cosine[i, j] >= least_cosine:
+            if apart[i, j] + radii[i, j] < limit - SLACK:
                 links.all_between(p, q)
-            elif not (p.is_leaf and q.is_leaf):
+            elif p.is_leaf and q.is_leaf:
+                links.by_vector(vectors, p, q, least_cosine)
+            else:
                 open_.append((p, q))
 
 

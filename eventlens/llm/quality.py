@@ -6,7 +6,8 @@ per second and stops at a text's first failure. The order changes the speed alon
 verdict.
 
 Words are runs without ASCII white space. Null and empty texts have no words, and are
-rejected as too short. Repeated rows are judged alike, and an empty table stays empty.
+rejected as too short. Repeated rows are judged alike, and an empty table stays empty. Figures are
+64-bit integers, so that texts may be as long as a column can hold.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 
+Figure = Callable[[Column], Column]
+"""A number that describes a text, such as ``n_words``."""
+
 
 class Rule(NamedTuple):
-    """``fails(text)`` is true for texts the rule rejects."""
+    """``fails(of)`` is true for texts the rule rejects; ``of(n_words)`` is a text's number of words."""
 
     name: str
-    fails: Callable[[Column], Column]
+    fails: Callable[[Callable[[Figure], Column]], Column]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -96,24 +100,50 @@ def n_stutters(text: Column) -> Column:
     return let(words(text), lambda w: F.size(F.filter(w, lambda x, i: (i > 0) & (F.get(w, i - 1) == x))))
 
 
+def n_lines(text: Column) -> Column:
+    """Lines that hold a word."""
+    return F.size(lines(text))
+
+
+def n_capitals(text: Column) -> Column:
+    return count_of(text, r"\p{Lu}+")
+
+
 BASE_RULES = (
-    Rule("too_short", lambda text: n_words(text) < 10),
-    Rule("repeated_passages", lambda text: 100 * n_repeat_words(text) > 20 * n_words(text)),
+    Rule("too_short", lambda of: of(n_words) < 10),
+    Rule("repeated_passages", lambda of: 100 * of(n_repeat_words) > 20 * of(n_words)),
 )
 """Texts of a few words, and texts that largely repeat themselves."""
 
 STYLE_RULES = (
-    Rule("symbols", lambda text: 10 * n_symbols(text) > n_words(text)),
-    Rule("capitals", lambda text: 100 * count_of(text, r"\p{Lu}+") > 60 * word_chars(text)),
-    Rule("repeated_lines", lambda text: 100 * n_dup_lines(text) > 40 * F.size(lines(text))),
-    Rule("stutter", lambda text: 100 * n_stutters(text) > 30 * n_words(text)),
+    Rule("symbols", lambda of: 10 * of(n_symbols) > of(n_words)),
+    Rule("capitals", lambda of: 100 * of(n_capitals) > 60 * of(word_chars)),
+    Rule("repeated_lines", lambda of: 100 * of(n_dup_lines) > 40 * of(n_lines)),
+    Rule("stutter", lambda of: 100 * of(n_stutters) > 30 * of(n_words)),
 )
 """Texts full of symbols, in capitals, with the same lines again and again, or stuttering."""
 
 
-def by_rejection_per_cost(df: DataFrame, rules: tuple[Rule, ...], *, text_col: str = "text", sample_rows: int = 500) -> tuple[Rule, ...]:
-    """Order rules by the texts they reject per second on the first ``sample_rows`` rows."""
-    sample = df.select(F.coalesce(text_col, F.lit("")).alias("text")).limit(sample_rows).persist()
+def with_figures(df: DataFrame, figures: tuple[Figure, ...]) -> DataFrame:
+    """Add a column with each figure of the column ``text``, which holds no nulls."""
+    return df.select("*", *(figure(F.col("text")).cast("long").alias(figure.__name__) for figure in figures))
+
+
+def figures_of(df: DataFrame) -> Callable[[Figure], Column]:
+    """Look a figure up in the columns of ``df``, or else derive it from the column ``text``."""
+    return lambda f: F.col(f.__name__) if f.__name__ in df.columns else f(F.col("text")).cast("long")
+
+
+def by_rejection_per_cost(
+    df: DataFrame, rules: tuple[Rule, ...], known: tuple[Figure, ...] = (), *, text_col: str = "text", sample_rows: int = 500
+) -> tuple[Rule, ...]:
+    """Order rules by the texts they reject per second on about ``sample_rows`` random rows.
+
+    Figures that are ``known`` anyway cost a rule nothing.
+    """
+    share = min(1.0, sample_rows / max(df.count(), 1))
+    texts = df.select(F.coalesce(text_col, F.lit("")).alias("text")).sample(share, 1)
+    sample = with_figures(texts, known).persist()
     try:
         sample.count()
 
@@ -123,22 +153,24 @@ def by_rejection_per_cost(df: DataFrame, rules: tuple[Rule, ...], *, text_col: s
             return rejected, time.perf_counter() - began
 
         idle = min(measured(F.col("text").isNull())[1] for _ in range(2))
-        runs = {rule.name: min((measured(rule.fails(F.col("text"))) for _ in range(2)), key=lambda r: r[1]) for rule in rules}
+        runs = {rule.name: min((measured(rule.fails(figures_of(sample))) for _ in range(2)), key=lambda r: r[1]) for rule in rules}
     finally:
         sample.unpersist()
     gain = lambda rule: runs[rule.name][0] / max(runs[rule.name][1] - idle, 1e-3)
     return tuple(sorted(rules, key=gain, reverse=True))
 
 
-def passes(text: Column, rules: tuple[Rule, ...]) -> Column:
-    """Whether a text passes all rules, tried in this order up to the first failure."""
-    return reduce(lambda rest, rule: F.when(rule.fails(text), False).otherwise(rest), reversed(rules), F.lit(True))
+def passes(df: DataFrame, rules: tuple[Rule, ...]) -> Column:
+    """Whether the text of a row passes all rules, tried in this order up to the first failure."""
+    return reduce(lambda rest, rule: F.when(rule.fails(figures_of(df)), False).otherwise(rest), reversed(rules), F.lit(True))
 
 
 def keep_good(df: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + STYLE_RULES, *, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text passes every rule."""
-    ordered = by_rejection_per_cost(df, rules, text_col=text_col)
-    return df.where(passes(F.coalesce(text_col, F.lit("")), ordered))
+    ordered = by_rejection_per_cost(df, rules, (n_words,), text_col=text_col)
+    texts = df.select(F.struct(*df.columns).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    counted = with_figures(texts, (n_words,))
+    return counted.where(passes(counted, ordered)).select("row.*")
 
 
 def judge(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,13 +180,11 @@ def judge(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> D
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (by ``BASE_RULES``) and ``kept``
     (passes these and ``STYLE_RULES``).
     """
-    ordered = by_rejection_per_cost(df, STYLE_RULES, text_col=text_col)
-    figures = {f.__name__: f for f in (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)}
-    text = F.col("text")
-    counted = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select(
-        "id", "text", *(f(text).cast("long").alias(name) for name, f in figures.items())
-    )
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    figures = (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)
+    ordered = by_rejection_per_cost(df, STYLE_RULES, figures, text_col=text_col)
+    texts = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    counted = with_figures(texts, figures)
+    good = passes(counted, BASE_RULES)
     return counted.select(
-        F.col("id").alias(id_col), *figures, base.alias("base_failed"), (~base & passes(text, ordered)).alias("kept")
+        F.col("id").alias(id_col), *(f.__name__ for f in figures), (~good).alias("base_failed"), (good & passes(counted, ordered)).alias("kept")
     )

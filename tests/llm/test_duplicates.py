@@ -132,6 +132,26 @@ def test_embedding_links(spark):
             assert row.component_id == expected[row.vec_id]
 
 
+def test_vectors_that_differ_by_almost_nothing(spark):
+    rng = np.random.default_rng(4)
+    vectors = []
+    for apart in (1e-12, 1e-9, 1e-8, 3e-8, 1e-7):
+        base = rng.normal(size=64)
+        vectors += [base + rng.normal(size=64) * apart for _ in range(60)]
+    least = rng.normal(size=64).astype(np.float32)
+    for i in range(60):
+        copy = least.copy()
+        copy[i] = np.nextafter(copy[i], np.float32(9))
+        vectors.append(copy.astype(float))
+    unit = np.array([v / np.linalg.norm(v) for v in vectors])
+    near = unit @ unit.T >= 0.93
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    for block_rows in (2048, 20):
+        for row in embedding_links.link_embeddings(df, block_rows=block_rows).collect():
+            assert row.n_links == near[row.vec_id].sum() - 1
+            assert row.component_id == row.vec_id // 60 * 60
+
+
 def test_empty_tables(spark):
     empty = corpus(spark, ["x"]).limit(0)
     assert simhash.near_duplicates(empty).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 
 import corpus_pipeline
@@ -23,6 +24,16 @@ def figures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside), failed
 
 
+def is_good(text: str | None) -> bool:
+    n_words, word_chars, n_symbols, n_dup_lines, _, failed = figures(text)
+    text = text or ""
+    words, n_lines = WORD.findall(text), sum(bool(WORD.search(line)) for line in text.split("\n"))
+    capitals = sum(unicodedata.category(c) == "Lu" for c in text)
+    stutters = sum(a == b for a, b in zip(words, words[1:]))
+    symbols, loud = 10 * n_symbols > n_words, 100 * capitals > 60 * word_chars
+    return not (failed or symbols or loud or 100 * n_dup_lines > 40 * n_lines or 100 * stutters > 30 * n_words)
+
+
 def test_quality_figures_and_verdicts(spark):
     good = [sentence(i, 80) for i in range(5)]
     shouting = ["LOUD " + sentence(9, 40).upper(), " ### ".join(good[0].split()), "the the " + " ".join(w + " " + w for w in good[1].split())]
@@ -33,14 +44,22 @@ def test_quality_figures_and_verdicts(spark):
     for row in rows:
         assert tuple(row)[1:7] == figures(texts[row.doc_id])
     kept = {row.doc_id for row in rows if row.kept}
-    assert kept == {texts.index(t) for t in good}
+    assert kept == {texts.index(t) for t in good} == {i for i, t in enumerate(texts) if is_good(t)}
     assert {r.doc_id for r in quality.keep_good(corpus(spark, texts)).collect()} == kept
 
 
+def test_quality_of_a_text_of_40_million_characters(spark):
+    long = " ".join("xY" * 2_000_000 + str(i) for i in range(10))
+    df = corpus(spark, [long, None])
+    assert [r.kept for r in quality.judge(df).orderBy("doc_id").collect()] == [True, False]
+    assert [r.doc_id for r in quality.keep_good(df).select("doc_id").collect()] == [0]
+    assert quality.judge(df.limit(0)).count() == quality.keep_good(df.limit(0)).count() == 0
+
+
 def test_rule_order_does_not_change_the_verdict(spark):
     df = corpus(spark, [*ODD_TEXTS, *(sentence(i, 30) for i in range(5)), "A B C " * 9])
     rules = quality.BASE_RULES + quality.STYLE_RULES
-    verdicts = [df.select("doc_id", quality.passes(df.text, r)).orderBy("doc_id").collect() for r in (rules, rules[::-1])]
+    verdicts = [df.select("doc_id", quality.passes(df, r)).orderBy("doc_id").collect() for r in (rules, rules[::-1])]
     assert verdicts[0] == verdicts[1]
 
 
