@@ -27,9 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that occur more than once."""
+    """Cut passages of 200 bytes and more that occur more than once, and drop documents that were nothing else."""
     cut = repeats.remove_repeats(docs, width=200, keep=tuple(docs.columns), as_text=True)
-    return _with_text(cut, docs.columns, F.col("kept"))
+    return _with_text(cut.where(F.col("kept") != ""), docs.columns, F.col("kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
