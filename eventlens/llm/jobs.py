@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe_codec, embedding_links, main_text, packing, personal_data, quality, repeats, simhash, token_counts, token_store
+from eventlens.llm import bpe_codec, centroids, embedding_links, main_text, packing, personal_data, quality, repeats, simhash, token_counts, token_store
 from eventlens.session import scratch_path
 
 
@@ -74,6 +74,12 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters, with their distances and a digest of the centroid."""
+    found = centroids.cluster_vectors(table(spark, root, "embeddings"), clusters=16, rounds=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     return main_text.extract_main_text(table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
