@@ -114,7 +114,18 @@ def append_unseen(
     token = uuid.uuid4().hex
     pending, final = f"{table}/_pending-{token}", f"{table}/delivery={token}"
     fresh.write.mode("errorifexists").partitionBy(within, route_col).parquet(pending)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(pending), jvm.org.apache.hadoop.fs.Path(final)):
-        raise OSError(f"could not commit delivery {pending}")
+    move(spark, pending, final)
     return final
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, which makes everything in it visible at once."""
+    fs, path = _fs(spark, source)
+    if not fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)

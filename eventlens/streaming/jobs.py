@@ -30,7 +30,8 @@ from eventlens.plans.events import ASCENDING_MS, EVENT_SCHEMA
 from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is_valid
 from eventlens.session import scratch_path
 from eventlens.sources.tables import SCHEMAS, stream_table
-from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, reading_log
+from eventlens.streaming import keyed
+from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, follow_events, reading_log
 from eventlens.streaming.runner import each_batch, latest_per_key, read_batches, run_stream, write_batch, write_changes
 
 
@@ -58,7 +59,7 @@ def streaming_readings_ingest(spark: SparkSession, root: str, out: str | None =
         write_batch(batch.where(~is_valid()), f"{out}/reject", batch_id)
 
     readings = stream_table(spark, root, "readings")
-    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/clean", CLEAN_SCHEMA)
 
 
@@ -74,7 +75,7 @@ def streaming_freezing_alarm(
         write_batch(rows.where("is_alarm").select("sensor_id"), f"{out}/alarm", batch_id)
 
     readings = stream_table(spark, root, "readings")
-    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/main", ALARM_SCHEMA)
 
 
@@ -89,7 +90,7 @@ def streaming_parse_event_lines(spark: SparkSession, root: str, out: str | None
         rejects = batch.where(~F.col("valid")).select("line_id", "channel", "received_ts", "line")
         write_batch(rejects, f"{out}/reject", batch_id)
 
-    run_stream(parsed.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    run_stream(spark, parsed.writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/events", EVENT_SCHEMA)
 
 
@@ -106,6 +107,7 @@ def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None
     tokens = tokenize(stream_table(spark, root, "text_lines"), "value", token_col="word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     run_stream(
+        spark,
         counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_changes(b, f"{out}/totals", i)),
         f"{out}/_checkpoint",
     )
@@ -127,7 +129,7 @@ def socket_windowed_word_count(
         tokens = tokenize(batch, "value", keep=["received_ts"], token_col="word")
         write_batch(windowed_word_count(tokens, "received_ts", size), f"{out}/counts", batch_id)
 
-    run_stream(stream_table(spark, root, "text_lines").writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    run_stream(spark, stream_table(spark, root, "text_lines").writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     counts = read_batches(spark, f"{out}/counts", schema)
     return _publish(counts.groupBy("word", "window_start", "window_end").agg(F.sum("n").alias("n")), out, "windows")
 
@@ -150,7 +152,7 @@ def streaming_tumbling_avg(
         write_batch(sums, f"{out}/sums", batch_id)
 
     readings = stream_table(spark, root, "readings")
-    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     sums = read_batches(spark, f"{out}/sums", "sensor_id STRING, window_start_ms BIGINT, total DOUBLE, n BIGINT")
     means = sums.groupBy(*group).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_temp"))
     means = means.withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
@@ -170,7 +172,7 @@ def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None =
         write_batch(rows.agg(F.min("temperature").alias("min_temp"), F.count("*").alias("n")), f"{out}/state", batch_id)
 
     readings = stream_table(spark, root, "readings")
-    run_stream(readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     state = read_batches(spark, f"{out}/state", "sensor_id STRING, min_temp DOUBLE, n BIGINT")
     return state.groupBy("sensor_id").agg(F.min("min_temp").alias("min_temp"), F.sum("n").alias("n"))
 
@@ -188,14 +190,20 @@ def _closed(window_end_ms: str, watermark: int) -> Column:
     return F.col(window_end_ms) - 1 <= F.lit(watermark)
 
 
+def _window_counts(spark: SparkSession, root: str, out: str, size_ms: int, delay_ms: int, lateness_ms: int) -> DataFrame:
+    """Write live window counts to ``out``/results as they arise, and return those written so far."""
+    counts = keyed.window_counts(follow_events(spark, root, out), size_ms, delay_ms, lateness_ms)
+    found = counts.select("key", *window_bounds(), "n", "is_update")
+    with keyed.rocksdb(spark):
+        run_stream(spark, found.writeStream.format("parquet").option("path", f"{out}/results"), f"{out}/_results_checkpoint")
+    return read_batches(spark, f"{out}/results", "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, n BIGINT, is_update BOOLEAN")
+
+
 def streaming_event_window_count(
     spark: SparkSession, root: str, out: str | None = None, delay_ms: int = 5000, size_ms: int = 10_000
 ) -> DataFrame:
-    """Events per key and window on a live stream, each window once when it has closed."""
-    log = event_log(spark, root, _out(spark, out, "stream_event_windows"))
-    marked = log.withColumn("wm", watermark_ms("max_before_ms", delay_ms))
-    counts = lateness.watermarked_window_count(marked, ["key"], "ts_ms", "wm", size_ms)
-    return counts.where(_closed("window_end_ms", _greatest_ms(log) - delay_ms)).select("key", *window_bounds(), "n")
+    """Events per key and window on a live stream, each window once, when it has closed."""
+    return _window_counts(spark, root, _out(spark, out, "stream_event_windows"), size_ms, delay_ms, 0).drop("is_update")
 
 
 def streaming_allowed_lateness(
@@ -206,14 +214,11 @@ def streaming_allowed_lateness(
     delay_ms: int = 5000,
     lateness_ms: int = 5000,
 ) -> DataFrame:
-    """First counts of closed windows, then one marked update per tolerated late event."""
-    log = event_log(spark, root, _out(spark, out, "stream_lateness"))
-    marked = log.withColumn("wm", watermark_ms("max_before_ms", delay_ms))
-    found = lateness.allowed_lateness_results(
-        marked, ["key"], "ts_ms", "wm", ["received_ts", "line_id"], size_ms, lateness_ms
-    )
-    closed = found.where(_closed("window_end_ms", _greatest_ms(log) - delay_ms))
-    return closed.select("key", *window_bounds(), "n", "is_update")
+    """The count of every window when it closes, then one marked update per tolerated late event.
+
+    Each result goes to ``out``/results once, in the micro-batch that causes it.
+    """
+    return _window_counts(spark, root, _out(spark, out, "stream_lateness"), size_ms, delay_ms, lateness_ms)
 
 
 def streaming_early_counts(
@@ -259,47 +264,75 @@ def streaming_union_watermark(
     spark: SparkSession, root: str, out: str | None = None, feeds: tuple[str, str] = ("sec-a", "sec-b")
 ) -> DataFrame:
     """The watermark each row sees on a live union of two channel feeds: the lesser of theirs."""
-    log = event_log(spark, root, _out(spark, out, "stream_union_wm")).where(F.col("channel").isin(*feeds))
-    own = [F.col(f"before_{CHANNELS.index(feed)}") for feed in feeds]
-    both = F.when(own[0].isNotNull() & own[1].isNotNull(), F.least(*own) - ASCENDING_MS)
-    return log.select("line_id", "channel", "key", ts_from_ms(both).alias("watermark"))
+    out = _out(spark, out, "stream_union_wm")
+
+    def sink(log: DataFrame, batch_id: int) -> None:
+        own = [F.col(f"before_{CHANNELS.index(feed)}") for feed in feeds]
+        both = F.when(own[0].isNotNull() & own[1].isNotNull(), F.least(*own) - ASCENDING_MS)
+        rows = log.where(F.col("channel").isin(*feeds)).select("line_id", "channel", "key", ts_from_ms(both).alias("watermark"))
+        write_batch(rows, f"{out}/watermarks", batch_id)
+
+    event_log(spark, root, out, sink)
+    return read_batches(spark, f"{out}/watermarks", "line_id BIGINT, channel STRING, key STRING, watermark TIMESTAMP")
 
 
 def streaming_late_row_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flag events behind the ascending watermark of their arrival; they also go to ``out``/late."""
+    """Flag events behind the ascending watermark of their arrival; they also go to ``out``/late.
+
+    Both outputs grow with every micro-batch.
+    """
     out = _out(spark, out, "stream_late_rows")
-    marked = event_log(spark, root, out).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
-    late = lateness.behind_watermark("ts_ms", "wm").alias("is_late")
-    rows = marked.select("line_id", "key", ts_from_ms("ts_ms").alias("ts"), late)
-    _publish(rows.where("is_late").drop("is_late"), out, "late")
-    return rows
+
+    def sink(log: DataFrame, batch_id: int) -> None:
+        late = lateness.behind_watermark("ts_ms", "wm").alias("is_late")
+        rows = log.withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS)).select("line_id", "key", ts_from_ms("ts_ms").alias("ts"), late)
+        write_batch(rows, f"{out}/main", batch_id)
+        write_batch(rows.where("is_late").drop("is_late"), f"{out}/late", batch_id)
+
+    event_log(spark, root, out, sink)
+    return read_batches(spark, f"{out}/main", "line_id BIGINT, key STRING, ts TIMESTAMP, is_late BOOLEAN")
 
 
 def streaming_late_window_split(
     spark: SparkSession, root: str, out: str | None = None, size_ms: int = 10_000
 ) -> DataFrame:
-    """Count events per window on a live stream; events of closed windows go to ``out``/late."""
+    """Count events per window on a live stream; events of closed windows go to ``out``/late.
+
+    Every micro-batch stores its late events and what it adds to the windows that are open.
+    """
     out = _out(spark, out, "stream_late_windows")
-    log = event_log(spark, root, out).withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
-    end = floor_ms("ts_ms", size_ms) + size_ms
-    late = log.withColumn("window_end_ms", end).where(lateness.window_closed("window_end_ms", "wm"))
-    _publish(late.select("line_id", "key", ts_from_ms("ts_ms").alias("ts")), out, "late")
-    counts = lateness.watermarked_window_count(log, ["key"], "ts_ms", "wm", size_ms)
-    return counts.select("key", *window_bounds(), "n")
+    window = ["key", "window_start_ms", "window_end_ms"]
+
+    def sink(log: DataFrame, batch_id: int) -> None:
+        marked = log.withColumn("wm", watermark_ms("max_before_ms", ASCENDING_MS))
+        ended = marked.withColumn("window_end_ms", floor_ms("ts_ms", size_ms) + size_ms)
+        late = ended.where(lateness.window_closed("window_end_ms", "wm"))
+        write_batch(late.select("line_id", "key", ts_from_ms("ts_ms").alias("ts")), f"{out}/late", batch_id)
+        write_batch(lateness.watermarked_window_count(marked, ["key"], "ts_ms", "wm", size_ms), f"{out}/counts", batch_id)
+
+    event_log(spark, root, out, sink)
+    counts = read_batches(spark, f"{out}/counts", "key STRING, window_start_ms BIGINT, window_end_ms BIGINT, n BIGINT")
+    return counts.groupBy(*window).agg(F.sum("n").alias("n")).select("key", *window_bounds(), "n")
 
 
 # ---------------------------------------------------------------- timers
 
 
 def streaming_rising_alert(
-    spark: SparkSession, root: str, out: str | None = None, hold_ms: int = 1000
+    spark: SparkSession, root: str, out: str | None = None, hold_ms: int = 1000, delay: str = "1 minute"
 ) -> DataFrame:
     """Rising-temperature alerts on a live readings stream, up to the newest event time.
 
-    Readings are applied in event-time order over everything received, so a late reading
-    corrects the alerts it belongs to.
+    Alerts go to ``out``/alerts as soon as the watermark, ``delay`` behind the newest reading, has
+    passed them. The result is the corrected list: it applies everything received in event-time
+    order, so that a reading of any age corrects the alerts it belongs to.
     """
-    log = reading_log(spark, root, _out(spark, out, "stream_rising"))
+    out = _out(spark, out, "stream_rising")
+    alerts = keyed.rising_alerts(stream_table(spark, root, "readings"), hold_ms, delay)
+    found = alerts.select("sensor_id", ts_from_ms("alert_ms").alias("alert_ts")).writeStream
+    with keyed.rocksdb(spark):
+        run_stream(spark, found.format("parquet").option("path", f"{out}/alerts"), f"{out}/_alerts_checkpoint")
+    log = reading_log(spark, root, out)
     log = log.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull())
     alerts = timers.rising_alerts(log, "sensor_id", "ts_ms", "temperature", "reading_id", hold_ms)
     due = alerts.where(F.col("alert_ms") <= _greatest_ms(log))
@@ -344,7 +377,7 @@ def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None)
     commands = stream_table(spark, root, "gate_commands").writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{out}/commands/rows", batch_id)
     )
-    run_stream(commands, f"{out}/commands/_checkpoint")
+    run_stream(spark, commands, f"{out}/commands/_checkpoint")
     passed = joins.timed_gate(
         readings.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()),
         read_batches(spark, f"{out}/commands/rows", SCHEMAS["gate_commands"]),
@@ -386,7 +419,7 @@ def _join_actions(
         _side(actions, a).withWatermark(f"{a}_ts", DELAY).dropDuplicatesWithinWatermark([f"{a}_id"]) for a in ("click", "browse")
     )
     pairs = live(clicks, browses).writeStream.outputMode("append").format("parquet").option("path", f"{out}/pairs")
-    run_stream(pairs, f"{out}/_checkpoint")
+    run_stream(spark, pairs, f"{out}/_checkpoint")
     found = spark.read.schema(schema).parquet(f"{out}/pairs")
     log, late = action_log(spark, root, f"{out}/actions", DELAY)
     if late.isEmpty():

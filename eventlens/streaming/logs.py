@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.parsing import parse_key_time
 from eventlens.operators.scan import Scan, prefix_scan
+from eventlens.sources.sinks import make_folder
 from eventlens.sources.tables import SCHEMAS, stream_table
-from eventlens.streaming.runner import read_batches, run_stream, write_batch
+from eventlens.streaming.runner import read_batches, run_stream, write_batch, write_batch_once
 
 CHANNELS = ("sec-a", "sec-b", "ms-a")
 MARKED_SCHEMA = (
@@ -59,15 +60,16 @@ def reading_log(spark: SparkSession, root: str, out: str, sensor: str | None = N
     if sensor is not None:
         rows = rows.where(F.col("sensor_id") == F.lit(sensor))
     sink = each_unseen(lambda batch, batch_id: write_batch(batch, f"{out}/rows", batch_id), out)
-    run_stream(rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    run_stream(spark, rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/rows", SCHEMAS["readings"])
 
 
-def event_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+def event_log(spark: SparkSession, root: str, out: str, sink: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Bring the log of valid event lines under ``out`` up to date and return it.
 
     Each line carries ``max_before_ms``, the greatest event time among all lines that arrived
-    before it, in its batch or an earlier one, and the same per channel (``before_0``, ...).
+    before it, in its batch or an earlier one, and the same per channel (``before_0``, ...). A
+    ``sink`` gets every micro-batch of the log as it comes.
     """
 
     def mark(batch: DataFrame, batch_id: int) -> None:
@@ -80,15 +82,24 @@ def event_log(spark: SparkSession, root: str, out: str) -> DataFrame:
         earlier = {n: F.greatest(F.col(n), F.lit(g).cast("bigint")) for n, g in zip(names, greatest)}
         marked = marked.withColumns(earlier).withColumn("max_before_ms", F.greatest(*names)).persist()
         try:
-            write_batch(marked, f"{out}/rows", batch_id)
+            if sink is not None:
+                sink(marked, batch_id)
+            write_batch_once(marked, f"{out}/rows", batch_id)
             write_batch(marked.agg(*(F.max(c).alias(n) for n, c in zip(names, of))), f"{out}/greatest", batch_id)
         finally:
             marked.unpersist()
 
-    run_stream(stream_table(spark, root, "event_lines").writeStream.foreachBatch(mark), f"{out}/_checkpoint")
+    run_stream(spark, stream_table(spark, root, "event_lines").writeStream.foreachBatch(mark), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/rows", MARKED_SCHEMA)
 
 
+def follow_events(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Keep the log of ``event_log`` up to date and read it as a stream."""
+    event_log(spark, root, out)
+    make_folder(spark, f"{out}/rows")
+    return spark.readStream.schema(f"{MARKED_SCHEMA}, batch BIGINT").parquet(f"{out}/rows")
+
+
 def action_log(spark: SparkSession, root: str, out: str, delay: str) -> tuple[DataFrame, DataFrame]:
     """Bring the log of clicks and browses under ``out`` up to date; return it and its late rows.
 
@@ -97,7 +108,7 @@ def action_log(spark: SparkSession, root: str, out: str, delay: str) -> tuple[Da
     """
     rows = stream_table(spark, root, "user_actions").where(F.col("action").isin("click", "browse") & F.col("ts_ms").isNotNull())
     rows = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written"))
-    run_stream(rows.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/rows", i)), f"{out}/_checkpoint")
+    run_stream(spark, rows.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out}/rows", i)), f"{out}/_checkpoint")
     log = read_batches(spark, f"{out}/rows", f"{SCHEMAS['user_actions']}, file STRING, written TIMESTAMP, batch BIGINT")
     files = log.groupBy("batch", "file", "written").agg(F.min("ts_ms").alias("oldest"), F.max("ts_ms").alias("newest"))
     # Files written at the same moment may be read in any order, so each counts as before the others.

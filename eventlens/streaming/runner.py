@@ -13,18 +13,19 @@ instead of duplicating it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.sources.sinks import table_exists
+from eventlens.sources.sinks import move, table_exists
 
 LIVE_TRIGGER_CONF = "eventlens.streaming.triggerInterval"
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     By default the query processes all available input (``Trigger.AvailableNow``) and this
@@ -34,8 +35,7 @@ def run_stream(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     returned table is then a snapshot of its sink at that moment; read the sink again
     (for example with ``latest_per_key``) to see later batches.
     """
-    spark = SparkSession.getActiveSession()
-    interval = spark.conf.get(LIVE_TRIGGER_CONF, None) if spark is not None else None
+    interval = spark.conf.get(LIVE_TRIGGER_CONF, None)
     writer = writer.option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()
@@ -51,6 +51,20 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to a folder that another stream follows.
+
+    The folder appears complete, and a replay leaves it as it is, so the other stream reads every
+    row once.
+    """
+    spark, final = batch.sparkSession, f"{path}/batch={batch_id}"
+    if table_exists(spark, final):
+        return
+    pending = f"{path}/_pending-{uuid.uuid4().hex}"
+    batch.write.parquet(pending)
+    move(spark, pending, final)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The columns ``schema`` of all micro-batch folders of a ``write_batch`` sink.
 
