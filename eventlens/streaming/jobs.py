@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_ms, ts_from_ms
 from eventlens.operators import early, joins, lateness, timers
 from eventlens.operators.parsing import parse_key_time
-from eventlens.operators.text import tokenize, windowed_word_count
+from eventlens.operators.text import running_word_count, tokenize, windowed_word_count, word_count
 from eventlens.operators.transforms import threshold_alarm
 from eventlens.operators.watermark import watermark_ms
 from eventlens.operators.windows import window_bounds
@@ -114,6 +114,29 @@ def streaming_word_count_totals(spark: SparkSession, root: str, out: str | None
     return latest_per_key(spark, f"{out}/totals", "word STRING, n BIGINT", ["word"])
 
 
+def streaming_word_running_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For every token that arrives, the count of its word so far, each occurrence once.
+
+    Counts go to ``out``/counts with the micro-batch that brings the line. Lines of a micro-batch
+    count by id. The totals of all words are stored after every batch, and the next one starts from
+    them, so a restart goes on where the stream stopped and a replayed batch repeats its own counts.
+    """
+    out = _out(spark, out, "stream_running_words")
+    totals = "word STRING, n BIGINT, batch BIGINT"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tokens = tokenize(batch, "value", keep=["line_id"], token_col="word")
+        before = read_batches(batch.sparkSession, f"{out}/totals", totals).where(F.col("batch") == batch_id - 1)
+        before = before.select("word", F.col("n").alias("before"))
+        counted = running_word_count(tokens, ["line_id", "pos"]).join(before, "word", "left")
+        write_batch(counted.select("line_id", "pos", "word", (F.coalesce("before", F.lit(0)) + F.col("n")).alias("n")), f"{out}/counts", batch_id)
+        added = before.withColumnRenamed("before", "n").unionByName(word_count(tokens))
+        write_batch(added.groupBy("word").agg(F.sum("n").alias("n")), f"{out}/totals", batch_id)
+
+    run_stream(spark, stream_table(spark, root, "text_lines").writeStream.foreachBatch(each_batch(sink)), f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/counts", "line_id BIGINT, pos INT, word STRING, n BIGINT")
+
+
 def socket_windowed_word_count(
     spark: SparkSession, root: str, out: str | None = None, size: str = "5 seconds"
 ) -> DataFrame:
@@ -479,6 +502,7 @@ JOBS = (
     "streaming_freezing_alarm",
     "streaming_parse_event_lines",
     "streaming_word_count_totals",
+    "streaming_word_running_count",
     "streaming_tumbling_avg",
     "streaming_sensor_min_state",
     "streaming_event_window_count",

@@ -6,7 +6,8 @@ the time at which a result is due comes from Spark's watermark. That one runs on
 time so far, which never falls, so Spark drops no row for being late.
 
 Keys are dealt into a fixed number of groups. A group keeps all its open items in one list and sets
-one timer, for the next item due. A micro-batch thus costs a few state calls per group, not per key.
+one timer, for the next item due. The list is stored as Arrow batches, so a micro-batch costs a few
+state calls per group, not per key or row.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -47,6 +49,22 @@ def on_clock(log: DataFrame, greatest_ms: Column) -> DataFrame:
     return log.withColumn("clock", clock).withWatermark("clock", "1 millisecond")
 
 
+def pack(rows: list[tuple], schema: pa.Schema) -> tuple[bytes]:
+    """Rows as the value of a state."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    batch = pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, schema) as writer:
+        writer.write_batch(batch)
+    return (sink.getvalue().to_pybytes(),)
+
+
+def unpack(value: tuple[bytes]) -> Iterator[tuple]:
+    """The rows that ``pack`` stored."""
+    table = pa.ipc.open_stream(value[0]).read_all()
+    return zip(*(column.to_pylist() for column in table.columns))
+
+
 class WindowCounts(StatefulProcessor):
     """Counts per key and tumbling window, then an update for every tolerated late row.
 
@@ -54,7 +72,7 @@ class WindowCounts(StatefulProcessor):
     forgotten once the watermark has passed it by ``lateness_ms``, since later rows are dropped.
     """
 
-    OPEN = "key STRING, window_start_ms BIGINT, n BIGINT, fired BOOLEAN"
+    OPEN = pa.schema([("key", pa.string()), ("window_start_ms", pa.int64()), ("n", pa.int64()), ("fired", pa.bool_())])
     RESULT = "key STRING, window_start_ms BIGINT, n BIGINT, is_update BOOLEAN"
 
     def __init__(self, size_ms: int, delay_ms: int, lateness_ms: int) -> None:
@@ -62,7 +80,7 @@ class WindowCounts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getListState("open", self.OPEN)
+        self.open = handle.getValueState("open", "packed BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(rows)
@@ -89,7 +107,8 @@ class WindowCounts(StatefulProcessor):
         return self._close(self._windows(), [], timerValues.getCurrentWatermarkInMs())
 
     def _windows(self) -> dict[tuple[str, int], tuple[int, bool]]:
-        return {(key, start): (n, fired) for key, start, n, fired in self.open.get()}
+        stored = self.open.get()
+        return {(key, start): (n, fired) for key, start, n, fired in unpack(stored)} if stored else {}
 
     def _close(self, windows: dict, results: list[tuple], clock_ms: int) -> Iterator[pd.DataFrame]:
         """Report windows that the clock has closed, and wait for the next one."""
@@ -104,7 +123,7 @@ class WindowCounts(StatefulProcessor):
                 left.append((key, start, n, fired))
                 due.append(ends)
         if left:
-            self.open.put(left)
+            self.open.update(pack(left, self.OPEN))
         else:
             self.open.clear()
         for timer in list(self.handle.listTimers()):
@@ -132,8 +151,8 @@ class RisingAlerts(StatefulProcessor):
     in time cancels the alert that is pending.
     """
 
-    WAITING = "sensor_id STRING, ts_ms BIGINT, reading_id BIGINT, temperature DOUBLE"
-    SENSORS = "sensor_id STRING, previous DOUBLE, deadline_ms BIGINT"
+    WAITING = pa.schema([("sensor_id", pa.string()), ("ts_ms", pa.int64()), ("reading_id", pa.int64()), ("temperature", pa.float64())])
+    SENSORS = pa.schema([("sensor_id", pa.string()), ("previous", pa.float64()), ("deadline_ms", pa.int64())])
     RESULT = "sensor_id STRING, alert_ms BIGINT"
 
     def __init__(self, hold_ms: int) -> None:
@@ -141,20 +160,21 @@ class RisingAlerts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", self.WAITING)
-        self.sensors = handle.getListState("sensors", self.SENSORS)
+        self.waiting = handle.getListState("waiting", "packed BINARY")
+        self.sensors = handle.getValueState("sensors", "packed BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(rows)[["sensor_id", "ts_ms", "reading_id", "temperature"]]
-        self.waiting.appendList(list(new.itertuples(index=False, name=None)))
+        new = pd.concat(rows)
+        self.waiting.appendValue(pack(list(zip(*(new[c].tolist() for c in self.WAITING.names))), self.WAITING))
         self._wait_for(int(new["ts_ms"].min()))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         clock_ms, alerts = timerValues.getCurrentWatermarkInMs(), []
-        waiting = sorted(set(self.waiting.get()))  # copies of a reading come once
+        waiting = sorted({row for value in self.waiting.get() for row in unpack(value)})  # copies of a reading count once
         sensors: dict[str, RisingAlert] = {}
-        for sensor, previous, deadline in self.sensors.get():
+        stored = self.sensors.get()
+        for sensor, previous, deadline in unpack(stored) if stored else ():
             sensors[sensor] = RisingAlert(self.hold_ms)
             sensors[sensor].prev, sensors[sensor].deadline = previous, deadline
         for sensor, ts_ms, _, temperature in waiting:
@@ -164,8 +184,8 @@ class RisingAlerts(StatefulProcessor):
             if state.deadline is not None and state.deadline <= clock_ms:
                 alerts.append((sensor, state.flush()))
         left = [row for row in waiting if row[1] > clock_ms]
-        self.waiting.put(left) if left else self.waiting.clear()
-        self.sensors.put([(sensor, state.prev, state.deadline) for sensor, state in sensors.items()])
+        self.waiting.put([pack(left, self.WAITING)])
+        self.sensors.update(pack([(sensor, state.prev, state.deadline) for sensor, state in sensors.items()], self.SENSORS))
         due = [row[1] for row in left] + [s.deadline for s in sensors.values() if s.deadline is not None]
         if due:
             self._wait_for(min(due))

@@ -166,3 +166,16 @@ def test_joins_keep_pairs_of_actions_behind_the_watermark(spark, scratch_dir):
     put(root, "user_actions-2.parquet", [(4, "u", "click", 2000), (5, "u", "browse", 1500), (2, "u", "click", 5 * hour)], ACTIONS)
     for job in (jobs.streaming_interval_join, jobs.streaming_window_join):
         assert as_set(job(spark, root, f"{out}/{job.__name__}"), ["click_id", "browse_id"]) == [(2, 3), (4, 1), (4, 5)]
+
+
+def test_running_counts_go_on_after_a_restart(spark, scratch_dir):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    columns = ["line_id", "pos", "word", "n"]
+    put(root, "text_lines.parquet", [(5, "tap-01", BASE, "a b a"), (7, "tap-01", BASE, ""), (8, "tap-02", BASE, "  ")], TEXT)
+    first = as_set(jobs.streaming_word_running_count(spark, root, out), columns)
+    assert first == [(5, 0, "a", 1), (5, 1, "b", 1), (5, 2, "a", 2), (7, 0, "", 1)]
+    put(root, "text_lines-2.parquet", [(2, "tap-01", BASE, "a  c"), (1, "tap-03", BASE, "a")], TEXT)
+    second = as_set(jobs.streaming_word_running_count(spark, root, out), columns)
+    assert second == sorted([*first, (1, 0, "a", 3), (2, 0, "a", 4), (2, 1, "", 2), (2, 2, "c", 1)])
+    put(root, "text_lines-3.parquet", [(9, "tap-01", BASE, "b")], TEXT)
+    assert (9, 0, "b", 2) in as_set(jobs.streaming_word_running_count(spark, root, out), columns)

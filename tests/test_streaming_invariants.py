@@ -20,6 +20,7 @@ PAIRS = [
     (jobs.streaming_freezing_alarm, readings.freezing_alarm, 0),
     (jobs.streaming_parse_event_lines, events.parse_event_lines, 0),
     (jobs.streaming_word_count_totals, text.word_count_totals, 0),
+    (jobs.streaming_word_running_count, text.batch_word_running_count, 0),
     (jobs.streaming_tumbling_avg, readings.tumbling_avg_temp, 0),
     (jobs.streaming_event_window_count, events.event_time_window_count, 40),
     (jobs.streaming_allowed_lateness, events.allowed_lateness_counts, 40),
