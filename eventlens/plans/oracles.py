@@ -363,6 +363,24 @@ SELECT line_id, pos, token AS word,
 FROM tokens
 """
 
+TRENDING_WORDS_PER_HOUR_SQL = f"""
+WITH {LINE_TOKENS},
+words AS (SELECT date_trunc('hour', received_ts) AS hour_start, token AS word, count(*) AS n FROM tokens WHERE token <> '' GROUP BY ALL),
+pairs AS (
+  SELECT w.hour_start, w.word, w.n,
+         (SELECT coalesce(sum(n), 0) FROM words e WHERE e.word = w.word AND e.hour_start < w.hour_start)::DOUBLE AS before,
+         (SELECT sum(n) FROM words e WHERE e.hour_start = w.hour_start)::DOUBLE AS total,
+         (SELECT sum(n) FROM words e WHERE e.hour_start < w.hour_start)::DOUBLE AS total_before
+  FROM words w
+),
+scored AS (
+  SELECT hour_start, word, n, total * before / total_before AS expected, (n - expected) * (n - expected) / (n + expected) AS score
+  FROM pairs WHERE total_before > 0 AND n > total * before / total_before
+)
+SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY score DESC, word))::INTEGER AS rank, word, n, expected, score
+FROM scored QUALIFY rank <= 10
+"""
+
 CLICK_EXPAND_SQL = """
 SELECT action_id, user_id, action
 FROM user_actions, range(CASE WHEN action = 'click' THEN 2 WHEN action = 'browse' THEN 1 ELSE 0 END)
@@ -580,6 +598,7 @@ ORACLES: dict[str, str] = {
     "word_count_totals": WORD_COUNT_TOTALS_SQL,
     "word_count_per_source": WORD_COUNT_PER_SOURCE_SQL,
     "batch_word_running_count": BATCH_WORD_RUNNING_COUNT_SQL,
+    "trending_words_per_hour": TRENDING_WORDS_PER_HOUR_SQL,
     "click_expand": CLICK_EXPAND_SQL,
     "click_browse_interval_join": CLICK_BROWSE_INTERVAL_JOIN_SQL,
     "click_browse_pairs_per_user": CLICK_BROWSE_PAIRS_PER_USER_SQL,

@@ -8,7 +8,8 @@ Unicode normalisation, so ``Word`` and ``word`` are different words.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventlens.operators import text as text_ops
 from eventlens.operators.custom import map_with_context
@@ -46,6 +47,27 @@ def batch_word_running_count(spark: SparkSession, root: str) -> DataFrame:
     return text_ops.running_word_count(tokens, ["line_id", "pos"]).select("line_id", "pos", "word", "n")
 
 
+def trending_words_per_hour(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The words of each hour that occur most above what all earlier hours let expect.
+
+    A word is expected to keep its share of all earlier words. Its score is the squared excess over
+    the sum of both counts, so rare words need more than chance to rank. The first hour has no words
+    to compare with, and ranks none.
+    """
+    hour = F.date_trunc("hour", "received_ts").alias("hour_start")
+    tokens = text_ops.tokenize(lines(spark, root), "value", keep=[hour], token_col="word").where("word != ''")
+    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    words = text_ops.word_count(tokens, by=["hour_start"]).withColumn("before", F.sum("n").over(earlier.partitionBy("word")))
+    hours = tokens.groupBy("hour_start").agg(F.count("*").alias("total")).withColumn("total_before", F.sum("total").over(earlier))
+    # One row per hour: small enough for a broadcast and for one ordered window.
+    expected = F.col("total") * F.coalesce("before", F.lit(0)) / F.col("total_before")
+    excess = F.col("n") - F.col("expected")
+    scored = words.join(F.broadcast(hours.where("total_before > 0")), "hour_start").withColumn("expected", expected).where("n > expected")
+    scored = scored.withColumn("score", excess * excess / (F.col("n") + F.col("expected")))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("hour_start", "rank", "word", "n", "expected", "score")
+
+
 class TaggingFunction:
     """Tags rows with the name of the task that handled them; counts setup and teardown."""
 
@@ -81,4 +103,5 @@ JOBS = (
     "word_count_per_source",
     "batch_word_running_count",
     "task_context_map",
+    "trending_words_per_hour",
 )

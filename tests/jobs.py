@@ -49,6 +49,7 @@ JOBS = {
     "word_count_totals": text.word_count_totals,
     "word_count_per_source": text.word_count_per_source,
     "batch_word_running_count": text.batch_word_running_count,
+    "trending_words_per_hour": text.trending_words_per_hour,
     "click_expand": actions.click_expand,
     "click_browse_interval_join": actions.click_browse_interval_join,
     "click_browse_pairs_per_user": actions.click_browse_pairs_per_user,
