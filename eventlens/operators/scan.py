@@ -30,8 +30,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.session import scratch_path
@@ -146,33 +145,23 @@ def materialize_bucketed(df: DataFrame, name: str, bucket_col: str, buckets: int
     return stored
 
 
-def bucket_labels(n: int) -> list[int]:
-    """For each of ``n`` buckets, an integer that Spark's bucketing puts there.
+_labels: dict[int, list[int]] = {}
+
+
+def bucket_labels(spark: SparkSession, n: int) -> list[int]:
+    """For each of ``n`` buckets, an integer that a table bucketed by it puts there.
 
     Range numbers themselves would collide: some buckets would hold several ranges and others
-    none. Spark's bucket of an integer is its 32-bit Murmur3 hash (seed 42) modulo ``n``.
+    none. A bucket is the integer's ``hash`` modulo ``n``.
     """
-    labels = np.full(n, -1, np.int64)
-    start, missing = 0, n
-    while missing:
-        numbers = np.arange(start, start + 4 * n + 64, dtype=np.uint32)
-        start += len(numbers)
-        buckets = _murmur3(numbers).view(np.int32).astype(np.int64) % n
-        found, first = np.unique(buckets, return_index=True)
-        new = labels[found] < 0
-        labels[found[new]] = numbers[first[new]]
-        missing -= int(new.sum())
-    return labels.tolist()
-
-
-def _murmur3(values: np.ndarray, seed: int = 42) -> np.ndarray:
-    """The 32-bit Murmur3 hash of 4-byte integers."""
-    turn = lambda x, r: x << np.uint32(r) | x >> np.uint32(32 - r)
-    h = turn(values * np.uint32(0xCC9E2D51), 15) * np.uint32(0x1B873593) ^ np.uint32(seed)
-    h = turn(h, 13) * np.uint32(5) + np.uint32(0xE6546B64) ^ np.uint32(4)
-    h = (h ^ h >> np.uint32(16)) * np.uint32(0x85EBCA6B)
-    h = (h ^ h >> np.uint32(13)) * np.uint32(0xC2B2AE35)
-    return h ^ h >> np.uint32(16)
+    tried = 20 * n
+    while n not in _labels:
+        numbers = spark.range(tried).select(F.col("id").cast("int").alias("label"))
+        found = numbers.groupBy(F.pmod(F.hash("label"), F.lit(n)).alias("bucket")).agg(F.min("label").alias("label")).collect()
+        if len(found) == n:
+            _labels[n] = [row.label for row in sorted(found)]
+        tried *= 2
+    return _labels[n]
 
 
 def prefix_scan(
@@ -206,7 +195,7 @@ def prefix_scan(
         df.withColumns(values)
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys + order])
         .withColumn(_NTH, F.spark_partition_id())
-        .withColumn(_PART, F.get(F.array(*map(F.lit, bucket_labels(n))), F.col(_NTH)))
+        .withColumn(_PART, F.get(F.array(*map(F.lit, bucket_labels(spark, n))), F.col(_NTH)))
     )
     if spark.conf.get("spark.sql.sources.bucketing.enabled", "true") == "true":
         staged = materialize_bucketed(staged, "prefix-scan", _PART, n)

@@ -70,5 +70,5 @@ def test_prefix_scan_matches_brute_force(spark, inclusive, keyed):
 
 @pytest.mark.parametrize("n", [1, 8, 200])
 def test_every_range_has_a_bucket_of_its_own(spark, n):
-    labels = spark.createDataFrame([(x,) for x in bucket_labels(n)], "label int")
+    labels = spark.createDataFrame([(x,) for x in bucket_labels(spark, n)], "label int")
     assert [r[0] for r in labels.selectExpr(f"pmod(hash(label), {n})").collect()] == list(range(n))
