@@ -31,7 +31,7 @@ from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is
 from eventlens.session import scratch_path
 from eventlens.sources.tables import SCHEMAS, stream_table
 from eventlens.streaming import keyed
-from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, follow_events, reading_log
+from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, follow, follow_events, reading_log
 from eventlens.streaming.runner import each_batch, latest_per_key, read_batches, run_stream, write_batch, write_changes
 
 
@@ -393,10 +393,23 @@ def periodic_count_resumable(
 # ---------------------------------------------------------------- gate
 
 
-def streaming_timed_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Gate a live readings stream by a live command stream, per sensor (see ``joins.timed_gate``)."""
+def streaming_timed_gate(
+    spark: SparkSession, root: str, out: str | None = None, delay: str = "1 minute", memory_ms: int = 86_400_000
+) -> DataFrame:
+    """Gate a live readings stream by a live command stream, per sensor (see ``joins.timed_gate``).
+
+    Readings that pass go to ``out``/passed once the watermark, ``delay`` behind the newest reading, has
+    passed them, or at once if they come later. Those more than ``memory_ms`` behind it do not go there.
+    The result is the corrected list: it applies commands and readings of any age.
+    """
     out = _out(spark, out, "stream_gate")
     readings = reading_log(spark, root, f"{out}/readings")
+    passed = keyed.timed_gate(
+        follow(spark, f"{out}/readings", SCHEMAS["readings"]), stream_table(spark, root, "gate_commands"), delay, memory_ms
+    )
+    found = passed.select("reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "temperature")
+    with keyed.rocksdb(spark):
+        run_stream(spark, found.writeStream.format("parquet").option("path", f"{out}/passed"), f"{out}/_passed_checkpoint")
     commands = stream_table(spark, root, "gate_commands").writeStream.foreachBatch(
         lambda batch, batch_id: write_batch(batch, f"{out}/commands/rows", batch_id)
     )

@@ -12,7 +12,7 @@ state calls per group, not per key or row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pandas as pd
@@ -49,10 +49,13 @@ def on_clock(log: DataFrame, greatest_ms: Column) -> DataFrame:
     return log.withColumn("clock", clock).withWatermark("clock", "1 millisecond")
 
 
-def pack(rows: list[tuple], schema: pa.Schema) -> tuple[bytes]:
+def pack(rows: list[tuple] | pd.DataFrame, schema: pa.Schema) -> tuple[bytes]:
     """Rows as the value of a state."""
-    columns = zip(*rows) if rows else [()] * len(schema)
-    batch = pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema)
+    if isinstance(rows, pd.DataFrame):
+        batch = pa.RecordBatch.from_pandas(rows, schema, preserve_index=False)
+    else:
+        columns = zip(*rows) if rows else [()] * len(schema)
+        batch = pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, schema) as writer:
         writer.write_batch(batch)
@@ -65,6 +68,12 @@ def unpack(value: tuple[bytes]) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
 
+def unpack_frames(values: Iterable[tuple[bytes] | None], schema: pa.Schema) -> pd.DataFrame:
+    """All rows of several values that ``pack`` stored."""
+    tables = [pa.ipc.open_stream(value[0]).read_all() for value in values if value]
+    return pa.concat_tables([schema.empty_table(), *tables]).to_pandas()
+
+
 class WindowCounts(StatefulProcessor):
     """Counts per key and tumbling window, then an update for every tolerated late row.
 
@@ -210,3 +219,102 @@ def rising_alerts(readings: DataFrame, hold_ms: int, delay: str) -> DataFrame:
     return rows.select(group, "sensor_id", "ts_ms", "reading_id", "temperature", "ts").groupBy("group").transformWithStateInPandas(
         RisingAlerts(hold_ms), RisingAlerts.RESULT, outputMode="Append", timeMode="EventTime"
     )
+
+
+class TimedGate(StatefulProcessor):
+    """Readings of two tagged inputs' union that find their sensor's gate open.
+
+    A row is a reading, or a switch of the gate (``opens`` set). Readings wait until Spark's watermark
+    has passed them, so that commands up to the watermark's delay late still count; later readings are
+    judged at once. Switches are forgotten ``memory_ms`` after the watermark has passed them, except the
+    latest of a sensor, and readings older than that are left out.
+    """
+
+    WAITING = pa.schema([("reading_id", pa.int64()), ("sensor_id", pa.string()), ("ts_ms", pa.int64()), ("temperature", pa.float64())])
+    SWITCHES = pa.schema([("sensor_id", pa.string()), ("ts_ms", pa.int64()), ("opens", pa.bool_())])
+    RESULT = "reading_id BIGINT, sensor_id STRING, ts_ms BIGINT, temperature DOUBLE"
+
+    def __init__(self, memory_ms: int) -> None:
+        self.memory_ms = memory_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "packed BINARY")
+        self.switches = handle.getValueState("switches", "packed BINARY")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new, clock_ms = pd.concat(rows), timerValues.getCurrentWatermarkInMs()
+        switched = new["opens"].notna()
+        if switched.any():
+            known = unpack_frames([self.switches.get()], self.SWITCHES)
+            added = new.loc[switched, self.SWITCHES.names].astype({"opens": bool})
+            self.switches.update(pack(self._recent(pd.concat([known, added]), clock_ms), self.SWITCHES))
+        readings = new.loc[~switched, self.WAITING.names]
+        due = readings["ts_ms"] <= clock_ms
+        if not due.all():
+            self.waiting.appendValue(pack(readings[~due], self.WAITING))
+            self._wake_at(int(readings.loc[~due, "ts_ms"].min()))
+        yield from self._passed(readings[due], clock_ms)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        clock_ms = timerValues.getCurrentWatermarkInMs()
+        waiting = unpack_frames(self.waiting.get(), self.WAITING)
+        due = waiting["ts_ms"] <= clock_ms
+        if due.all():
+            self.waiting.clear()
+        else:
+            self.waiting.put([pack(waiting[~due], self.WAITING)])
+            self._wake_at(int(waiting.loc[~due, "ts_ms"].min()))
+        yield from self._passed(waiting[due], clock_ms)
+
+    def _recent(self, switches: pd.DataFrame, clock_ms: int) -> pd.DataFrame:
+        """Switches in order, one per instant, without those that no reading can meet any more."""
+        ordered = switches.sort_values(["sensor_id", "ts_ms", "opens"]).drop_duplicates(["sensor_id", "ts_ms"], keep="last")
+        replaced_ms = ordered.groupby("sensor_id")["ts_ms"].shift(-1)
+        return ordered[~(replaced_ms <= clock_ms - self.memory_ms)]
+
+    def _passed(self, readings: pd.DataFrame, clock_ms: int) -> Iterator[pd.DataFrame]:
+        """The readings whose latest switch, at their own instant at the latest, opened the gate."""
+        readings = readings[readings["ts_ms"] > clock_ms - self.memory_ms]
+        if readings.empty:
+            return
+        switches = unpack_frames([self.switches.get()], self.SWITCHES)
+        judged = pd.merge_asof(readings.sort_values("ts_ms"), switches.sort_values("ts_ms"), on="ts_ms", by="sensor_id")
+        passed = judged.loc[judged["opens"].eq(True), self.WAITING.names]
+        if len(passed):
+            yield passed
+
+    def _wake_at(self, due_ms: int) -> None:
+        """Keep one timer, the earliest asked for."""
+        timers = list(self.handle.listTimers())
+        if not timers or due_ms < min(timers):
+            for timer in timers:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(max(1, due_ms))
+
+
+PARTS = 8
+"""Groups that share a sensor's readings in the gate, so that a busy sensor spreads over tasks."""
+
+
+def timed_gate(readings: DataFrame, commands: DataFrame, delay: str, memory_ms: int) -> DataFrame:
+    """``TimedGate`` over a stream of distinct readings and a stream of commands.
+
+    Every command switches its sensor's gate in all groups that hold the sensor's readings.
+    """
+    keyed = F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()
+    part = F.pmod(F.xxhash64("reading_id"), F.lit(PARTS)).cast("int")
+    rows = readings.where(keyed).select("reading_id", "sensor_id", "ts_ms", "temperature", F.lit(None).cast("boolean").alias("opens"), part.alias("part"))
+    end_ms = F.col("ts_ms") + F.col("duration_ms")
+    switch = F.array(*(F.struct(at.alias("at_ms"), F.lit(opens).alias("opens")) for at, opens in ((F.col("ts_ms"), True), (end_ms, False))))
+    switches = commands.where(keyed & (F.col("duration_ms") > 0)).select("sensor_id", F.explode(switch).alias("switch"))
+    switches = switches.select("sensor_id", "switch.*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    both = rows.unionByName(switches.withColumnRenamed("at_ms", "ts_ms"), allowMissingColumns=True)
+    # Switches lie in the future when a command comes, so readings alone move the clock. Without its
+    # column, Spark drops no row for being late.
+    clock = F.timestamp_millis(F.when(F.col("opens").isNull(), F.greatest(F.lit(1), F.least("ts_ms", F.lit(LAST_MS)))).otherwise(1))
+    timed = both.withColumn("clock", clock).withWatermark("clock", delay)
+    group = F.pmod(F.xxhash64("sensor_id", "part"), F.lit(GROUPS)).alias("group")
+    return timed.select(group, *TimedGate.WAITING.names, "opens").groupBy("group").transformWithStateInPandas(
+        TimedGate(memory_ms), TimedGate.RESULT, outputMode="Append", timeMode="EventTime"
+    )

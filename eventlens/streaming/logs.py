@@ -59,7 +59,7 @@ def reading_log(spark: SparkSession, root: str, out: str, sensor: str | None = N
     rows = stream_table(spark, root, "readings")
     if sensor is not None:
         rows = rows.where(F.col("sensor_id") == F.lit(sensor))
-    sink = each_unseen(lambda batch, batch_id: write_batch(batch, f"{out}/rows", batch_id), out)
+    sink = each_unseen(lambda batch, batch_id: write_batch_once(batch, f"{out}/rows", batch_id), out)
     run_stream(spark, rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/rows", SCHEMAS["readings"])
 
@@ -93,11 +93,16 @@ def event_log(spark: SparkSession, root: str, out: str, sink: Callable[[DataFram
     return read_batches(spark, f"{out}/rows", MARKED_SCHEMA)
 
 
+def follow(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Read the log under ``out`` as a stream: each of its rows once, as its micro-batch is stored."""
+    make_folder(spark, f"{out}/rows")
+    return spark.readStream.schema(f"{schema}, batch BIGINT").parquet(f"{out}/rows")
+
+
 def follow_events(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Keep the log of ``event_log`` up to date and read it as a stream."""
     event_log(spark, root, out)
-    make_folder(spark, f"{out}/rows")
-    return spark.readStream.schema(f"{MARKED_SCHEMA}, batch BIGINT").parquet(f"{out}/rows")
+    return follow(spark, out, MARKED_SCHEMA)
 
 
 def action_log(spark: SparkSession, root: str, out: str, delay: str) -> tuple[DataFrame, DataFrame]:

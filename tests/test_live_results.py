@@ -9,7 +9,7 @@ import pytest
 
 from eventlens.plans import events, readings
 from eventlens.streaming import jobs
-from tests.test_streaming import BASE, READINGS, put
+from tests.test_streaming import BASE, COMMANDS, READINGS, put
 
 LINES = pa.schema([
     ("line_id", pa.int64()), ("channel", pa.string()), ("received_ts", pa.timestamp("us", tz="UTC")), ("line", pa.string()),
@@ -107,3 +107,30 @@ def test_alerts_are_raised_when_their_second_has_passed(spark, scratch_dir, live
     put(whole, "readings.parquet", [r for part in parts for r in part], READINGS)
     assert found == alerts() == [r.alert_ts for r in readings.rising_temp_alert(spark, whole).collect()]
     assert len(found) == 1
+
+
+def test_readings_pass_the_gate_once(spark, scratch_dir, live):
+    root, out, whole = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/whole"
+    row = lambda i, s, sensor="a": (i, sensor, START_MS + int(s * 1000), 20.0, BASE + dt.timedelta(seconds=i))
+    order = lambda i, s, length, sensor="a": (i, sensor, START_MS + int(s * 1000), length)
+    read = [
+        [row(1, 0.5), row(2, 1), row(2, 1), row(3, 6), row(4, 11), row(5, 2, "b"), (6, None, START_MS, 1.0, BASE)],
+        [row(7, 14), row(8, 16), row(2, 1), row(9, 100, "c")],
+        [row(10, 3), row(11, 0), row(12, 15), row(13, 300, "c"), row(14, 301)],
+    ]
+    # The command at 12 s comes after readings that it lets pass, but before the watermark.
+    orders = [[order(1, 1, 10_000), order(2, 1, 0, "b")], [order(3, 12, 3000), order(4, 13, -1)], [order(5, 290, 60_000)]]
+    passed = lambda: sorted(r.reading_id for r in spark.read.parquet(f"{out}/passed").collect())
+    for i in range(3):
+        put(root, f"readings-{i}.parquet", read[i], READINGS)
+        put(root, f"gate_commands-{i}.parquet", orders[i], COMMANDS)
+        jobs.streaming_timed_gate(spark, root, out)
+        live()
+        assert passed() == [[], [2, 3, 7], [2, 3, 7, 10]][i]
+        live.stop()
+    put(root, "readings-3.parquet", [row(15, 400, "c")], READINGS)
+    jobs.streaming_timed_gate(spark, root, out)
+    live()
+    put(whole, "readings.parquet", [r for part in read for r in part], READINGS)
+    put(whole, "gate_commands.parquet", [c for part in orders for c in part], COMMANDS)
+    assert passed() == sorted(r.reading_id for r in readings.timed_gate(spark, whole).collect()) == [2, 3, 7, 10, 14]
