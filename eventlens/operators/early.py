@@ -65,6 +65,7 @@ def early_counts_event_time(
     size_ms: int,
     tick_ms: int = 1000,
     lag_ms: int = 1,
+    open_windows: DataFrame | None = None,
 ) -> DataFrame:
     """Running counts of open windows whenever the watermark enters a new tick, then finals.
 
@@ -82,6 +83,9 @@ def early_counts_event_time(
     its own watermark period. Each window joins the ticks in the span of periods it can fire
     in (``span_blocks``), so the work follows the results and not the time a window
     stays open.
+
+    ``open_windows`` are those still open after earlier events: keys, ``window_start_ms``,
+    ``window_end_ms`` and ``n``. They go on from that count, and emit at ticks without new rows too.
     Columns: keys, ``window_start_ms``, ``window_end_ms``, ``tick_id``, ``n``, ``is_final``.
     """
     group = [*keys, "window_start_ms", "window_end_ms"]
@@ -102,6 +106,10 @@ def early_counts_event_time(
     ticks = rows.where("__is_tick").select("__sb", "__tick_id")
     accepted = rows.where("__accepted")
     per_period = accepted.groupBy(*group, "__sb").agg(F.count(F.lit(1)).alias("__cnt"))
+    if open_windows is not None:
+        # They stand before the first of the new rows, so before every new tick.
+        first = rows.agg(F.coalesce(F.min("__sb"), F.lit(0))).first()[0]
+        per_period = per_period.unionByName(open_windows.select(*group, F.lit(first).cast("bigint").alias("__sb"), F.col("n").alias("__cnt")))
     windows = per_period.groupBy(*group).agg(
         F.min("__sb").alias("__lo"), F.sum("__cnt").alias("__total")
     )

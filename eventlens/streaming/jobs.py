@@ -203,9 +203,12 @@ def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None =
 # ---------------------------------------------------------------- event-time rules
 
 
-def _greatest_ms(log: DataFrame) -> int:
-    """The greatest event time of a log, where its watermark stands but for the delay."""
-    greatest = log.agg(F.max("ts_ms")).first()[0]
+def _greatest_ms(log: DataFrame, *earlier: str) -> int:
+    """The greatest event time of a log, where its watermark stands but for the delay.
+
+    ``earlier`` names columns with times met before the log's own rows.
+    """
+    greatest = log.agg(F.max(F.greatest("ts_ms", *earlier) if earlier else F.col("ts_ms"))).first()[0]
     return -(2**62) if greatest is None else greatest
 
 
@@ -247,11 +250,29 @@ def streaming_allowed_lateness(
 def streaming_early_counts(
     spark: SparkSession, root: str, out: str | None = None, size_ms: int = 10_000
 ) -> DataFrame:
-    """Counts of open windows at every second of the watermark, then finals of closed ones."""
-    log = event_log(spark, root, _out(spark, out, "stream_early"))
-    found = early.early_counts_event_time(log, ["key"], "ts_ms", "max_before_ms", "line_id", size_ms)
-    due = ~F.col("is_final") | _closed("window_end_ms", _greatest_ms(log) - ASCENDING_MS)
-    return found.where(due).select("key", *window_bounds(), "tick_id", "n", "is_final")
+    """Counts of open windows at every second of the watermark, then finals of closed ones.
+
+    Each count goes to ``out``/results once, with the micro-batch that moves the watermark. Windows
+    still open are stored after every batch, and the next one goes on from them.
+    """
+    out = _out(spark, out, "stream_early")
+    window = "key STRING, window_start_ms BIGINT, window_end_ms BIGINT, n BIGINT"
+
+    def sink(log: DataFrame, batch_id: int) -> None:
+        before = read_batches(log.sparkSession, f"{out}/open", f"{window}, batch BIGINT").where(F.col("batch") == batch_id - 1)
+        found = early.early_counts_event_time(
+            log, ["key"], "ts_ms", "max_before_ms", "line_id", size_ms, lag_ms=ASCENDING_MS, open_windows=before
+        ).persist()
+        is_open = F.col("is_final") & ~_closed("window_end_ms", _greatest_ms(log, "max_before_ms") - ASCENDING_MS)
+        try:
+            write_batch(found.where(is_open).select("key", "window_start_ms", "window_end_ms", "n"), f"{out}/open", batch_id)
+            write_batch(found.where(~is_open).select("key", *window_bounds(), "tick_id", "n", "is_final"), f"{out}/results", batch_id)
+        finally:
+            found.unpersist()
+
+    event_log(spark, root, out, sink)
+    schema = "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, tick_id BIGINT, n BIGINT, is_final BOOLEAN"
+    return read_batches(spark, f"{out}/results", schema)
 
 
 def streaming_early_counts_clock(

@@ -71,6 +71,26 @@ def test_window_results_arise_once(spark, scratch_dir, live):
     assert written[3] == [r for r in table if r[:2] != (0, 1) or r in written[3]]
 
 
+def test_open_windows_report_every_second_until_they_close(spark, scratch_dir, live):
+    root, out, whole = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/whole"
+    # The second batch has no row of the window from 0 to 10 s, which is open; the third has no valid line.
+    parts = [lines(1, 1, 2.5), lines(10, 12, 3, 4, 15), [(20, "ms-a", BASE, "k")], lines(30, 15.5, 16.2), lines(40, 21, 22)]
+    parts[1][0] = (10, "ms-a", BASE + dt.timedelta(seconds=10), f"other {START_MS + 4100}")
+    result = lambda df: sorted((r.key, r.window_start.second, r.is_final, r.tick_id or 0, r.n) for r in df.collect())
+    seen = []
+    for i, part in enumerate(parts):
+        put(root, f"event_lines-{i}.parquet", part, LINES)
+        jobs.streaming_early_counts(spark, root, out)
+        live()
+        live.stop()
+        seen.append(result(spark.read.parquet(f"{out}/results")))
+    assert ("k", 0, False, 10, 2) in seen[1] and seen[1] == seen[2]
+    assert all(set(a) <= set(b) for a, b in zip(seen, seen[1:]))
+    put(whole, "event_lines.parquet", [row for part in parts for row in part], LINES)
+    table = result(events.early_counts_event_time(spark, whole))
+    assert seen[-1] == [r for r in table if r[:3] != ("k", 20, True)] and len(table) == len(seen[-1]) + 1
+
+
 def test_late_events_reach_their_sink_with_every_batch(spark, scratch_dir, live):
     root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
     put(root, "event_lines.parquet", lines(1, 5, 4, 6), LINES)
