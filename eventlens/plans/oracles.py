@@ -559,6 +559,39 @@ SELECT user_id, make_timestamp(min(ts_ms) * 1000) AS session_start, make_timesta
 FROM c GROUP BY user_id, k
 """
 
+CONCURRENT_SESSIONS_PER_MINUTE_SQL = """
+WITH r AS (SELECT DISTINCT ON (action_id) * FROM user_actions WHERE ts_ms IS NOT NULL),
+s AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) > 600000, true)::INT AS starts FROM r),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts_ms, starts DESC ROWS UNBOUNDED PRECEDING) AS k FROM s),
+x AS (SELECT user_id, k, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms FROM n GROUP BY user_id, k),
+m AS (SELECT first_ms, unnest(range(first_ms // 60000, last_ms // 60000 + 1)) * 60000 AS ms FROM x),
+i AS (SELECT DISTINCT ms, greatest(first_ms, ms) AS instant FROM m),
+c AS (SELECT i.ms, i.instant, count(*) AS n FROM i JOIN x ON x.first_ms <= i.instant AND x.last_ms >= i.instant GROUP BY i.ms, i.instant),
+p AS (SELECT ms, max(n) AS peak FROM c GROUP BY ms)
+SELECT make_timestamp(ms * 1000) AS minute_start, count(*) FILTER (WHERE first_ms >= ms) AS n_started, count(*) AS n_open, any_value(peak) AS peak
+FROM m JOIN p USING (ms) GROUP BY ms
+"""
+
+RECENT_AVG_PER_READING_SQL = f"""
+WITH {FINITE_READINGS}
+SELECT a.reading_id, a.sensor_id, make_timestamp(a.ts_ms * 1000) AS ts, a.temperature,
+       sum(b.temperature * pow(2, (b.ts_ms - a.ts_ms) / 300000)) / sum(pow(2, (b.ts_ms - a.ts_ms) / 300000)) AS recent_avg
+FROM f a JOIN f b ON b.sensor_id = a.sensor_id AND b.ts_ms <= a.ts_ms
+GROUP BY a.reading_id, a.sensor_id, a.ts_ms, a.temperature
+"""
+
+FAST_CLOCK_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) *, ts_ms * 1000 - epoch_us(ingest_ts) AS ahead_us FROM readings WHERE ts_ms IS NOT NULL),
+w AS (SELECT *, max(ts_ms) OVER earlier AS newest, max(ts_ms) FILTER (WHERE ahead_us <= 0) OVER earlier AS newest_slow FROM r
+      WINDOW earlier AS (ORDER BY ingest_ts, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+setters AS (SELECT DISTINCT ON (ts_ms) ts_ms AS newest, sensor_id FROM r ORDER BY ts_ms, ingest_ts, reading_id),
+charged AS (SELECT setters.sensor_id, count(*) AS n FROM w JOIN setters USING (newest)
+            WHERE w.ts_ms < newest - 5000 AND NOT coalesce(w.ts_ms < newest_slow - 5000, false) GROUP BY setters.sensor_id),
+fast AS (SELECT sensor_id, count(*) AS n_fast, max(ahead_us) // 1000 AS max_ahead_ms FROM r WHERE ahead_us > 0 GROUP BY sensor_id)
+SELECT fast.*, coalesce(charged.n, 0) AS n_made_late
+FROM fast LEFT JOIN charged ON fast.sensor_id IS NOT DISTINCT FROM charged.sensor_id
+"""
+
 ORACLES: dict[str, str] = {
     "readings_ingest": CLEAN_READINGS_SQL,
     "readings_incremental_merge": CLEAN_READINGS_SQL,
@@ -615,6 +648,9 @@ ORACLES: dict[str, str] = {
     "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
     "window_count_reconciliation": WINDOW_COUNT_RECONCILIATION_SQL,
     "user_session_report": USER_SESSION_REPORT_SQL,
+    "concurrent_sessions_per_minute": CONCURRENT_SESSIONS_PER_MINUTE_SQL,
+    "recent_avg_per_reading": RECENT_AVG_PER_READING_SQL,
+    "fast_clock_report": FAST_CLOCK_REPORT_SQL,
     "socket_windowed_word_count": WINDOWED_WORD_COUNT_SQL,
     "streaming_readings_ingest": CLEAN_READINGS_SQL,
     "streaming_freezing_alarm": FREEZING_ALARM_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_ms, ts_from_ms
 from eventlens.operators import lateness, timers
 from eventlens.operators.custom import window_accumulate, window_apply
-from eventlens.operators.scan import Scan, prefix_scan
+from eventlens.operators.scan import Scan, materialize, prefix_scan
 from eventlens.operators.watermark import watermark_ms
 from eventlens.operators.windows import dedup_within_groups, window_bounds, with_tumbling_window
 from eventlens.plans.actions import actions
@@ -285,6 +285,92 @@ def command_cut_short_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def concurrent_sessions_per_minute(spark: SparkSession, root: str, gap_ms: int = 600_000) -> DataFrame:
+    """User sessions that began, that were open, and that were open at once, in every minute.
+
+    Sessions are those of ``user_session_report``. A session's first action counts one more open session
+    from its instant on, its last action one less after its own. Sums of these changes in order of time
+    give the open sessions at any instant. Minutes without a change repeat the count before them.
+    """
+    minute = lambda ms: floor_ms(ms, 60_000)
+    rows = actions(spark, root).where(F.col("ts_ms").isNotNull()).select("action_id", "user_id", "ts_ms")
+    previous = Scan("previous_ms", "last", "ts_ms")
+    firsts = prefix_scan(rows, ["ts_ms", "action_id"], [previous], keys=["user_id"], copies_by="action_id").where(
+        F.coalesce(F.col("ts_ms") - F.col("previous_ms") > gap_ms, F.lit(True))
+    )
+    change = lambda df, at, began: df.select(F.col(at).alias("at_ms"), F.lit(began).alias("began"), F.lit(1 - began).alias("ended"))
+    ends = change(firsts.where(F.col("previous_ms").isNotNull()), "previous_ms", 0)
+    ends = ends.unionByName(change(rows.groupBy("user_id").agg(F.max("ts_ms").alias("last_ms")), "last_ms", 0))
+    changes = change(firsts, "ts_ms", 1).unionByName(ends).groupBy("at_ms").agg(F.sum("began").alias("began"), F.sum("ended").alias("ended"))
+    running = [Scan("open_before", "sum", F.col("began") - F.col("ended")), Scan("previous_ms", "last", "at_ms")]
+    counted = prefix_scan(changes, ["at_ms"], running).withColumn("open_before", F.coalesce("open_before", F.lit(0)))
+    busy = counted.groupBy(minute("at_ms").alias("minute_ms")).agg(
+        F.sum("began").alias("n_started"),
+        (F.min_by("open_before", "at_ms") + F.sum("began")).alias("n_open"),
+        F.max(F.col("open_before") + F.col("began")).alias("peak"),
+    )
+    after, until = minute("previous_ms") + 60_000, minute("at_ms") - 60_000
+    between = counted.where((F.col("open_before") > 0) & (after <= until))
+    between = between.select(F.explode(F.sequence(after, until, F.lit(60_000).cast("long"))).alias("minute_ms"), F.lit(0).cast("long").alias("n_started"),
+                             F.col("open_before").alias("n_open"), F.col("open_before").alias("peak"))
+    return busy.unionByName(between).select(ts_from_ms("minute_ms").alias("minute_start"), "n_started", "n_open", "peak")
+
+
+def recent_avg_per_reading(spark: SparkSession, root: str, half_life_ms: int = 300_000) -> DataFrame:
+    """Every reading beside its sensor's recent mean, in which a reading's weight halves every ``half_life_ms``.
+
+    A weight relative to a fixed instant turns the fading mean into two running sums. The instant moves on
+    every 72 half-lives, before the weights outgrow a double; each such block starts from the sums of the
+    sensor's block before it. What is older weighs less than a double can tell.
+    """
+    block_ms = 72 * half_life_ms
+    rows = keyed_readings(spark, root).where(_is_finite("temperature"))
+    readings = F.collect_set(F.struct("reading_id", "temperature")).alias("readings")
+    weight = F.pow(F.lit(2.0), (F.col("ts_ms") - F.col("block")) / half_life_ms)
+    instants = materialize(
+        rows.groupBy("sensor_id", "ts_ms").agg(readings).withColumn("block", floor_ms("ts_ms", block_ms)).withColumns({
+            "weighted": weight * F.aggregate("readings", F.lit(0.0), lambda total, r: total + r["temperature"]),
+            "weight": weight * F.size("readings"),
+        }),
+        "recent-avg",
+    )
+    group = ["sensor_id", "block"]
+    sums = instants.groupBy(*group).agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight"))
+    following = F.lead("block").over(Window.partitionBy("sensor_id").orderBy("block"))
+    faded = F.pow(F.lit(2.0), (F.col("block") - F.col("following")) / half_life_ms)
+    carried = sums.withColumn("following", following).where(F.col("following").isNotNull()).select(
+        "sensor_id", F.col("following").alias("block"), (F.col("following") - 1).alias("ts_ms"),
+        (F.col("weighted") * faded).alias("weighted"), (F.col("weight") * faded).alias("weight"),
+    )
+    scans = [Scan("total", "sum", "weighted"), Scan("weights", "sum", "weight")]
+    summed = prefix_scan(instants.unionByName(carried, allowMissingColumns=True), ["ts_ms"], scans, keys=group, inclusive=True)
+    return summed.select("sensor_id", "ts_ms", F.explode("readings").alias("reading"), (F.col("total") / F.col("weights")).alias("recent_avg")).select(
+        "reading.reading_id", "sensor_id", ts_from_ms("ts_ms").alias("ts"), "reading.temperature", "recent_avg"
+    )
+
+
+def fast_clock_report(spark: SparkSession, root: str, delay_ms: int = 5000) -> DataFrame:
+    """Sensors whose clock runs ahead of arrival, and the readings that this alone makes late.
+
+    A reading is late if the shared watermark, ``delay_ms`` behind the greatest event time that arrived
+    before it, has passed it. If the watermark without fast readings would not have, the reading is
+    charged to the sensor that had set that greatest time.
+    """
+    rows = raw_readings(spark, root).where(F.col("ts_ms").isNotNull()).select("reading_id", "sensor_id", "ts_ms", "ingest_ts")
+    ahead_us = F.col("ts_ms") * 1000 - F.unix_micros("ingest_ts")
+    newest = F.struct("ts_ms", (-F.unix_micros("ingest_ts")).alias("arrival"), (-F.col("reading_id")).alias("id"), "sensor_id")
+    scans = [Scan("newest", "max", newest), Scan("newest_slow_ms", "max", F.when(ahead_us <= 0, F.col("ts_ms")))]
+    seen = prefix_scan(rows, ["ingest_ts", "reading_id"], scans, copies_by="reading_id")
+    late = lambda greatest: F.coalesce(F.col("ts_ms") < F.col(greatest) - delay_ms, F.lit(False))
+    made_late = late("newest.ts_ms") & ~late("newest_slow_ms")
+    own = F.when(ahead_us > 0, F.struct("sensor_id", F.floor(ahead_us / 1000).alias("ahead_ms")))
+    charged = F.when(made_late, F.struct("newest.sensor_id", F.lit(None).cast("long").alias("ahead_ms")))
+    found = seen.select(F.explode(F.array_compact(F.array(own, charged))).alias("entry")).select("entry.*")
+    return found.groupBy("sensor_id").agg(
+        F.count("ahead_ms").alias("n_fast"), F.max("ahead_ms").alias("max_ahead_ms"), F.count_if(F.col("ahead_ms").isNull()).alias("n_made_late")
+    )
+
+
 # Jobs of this module that take (spark, root).
 JOBS = (
     "freezing_episodes",
@@ -296,4 +382,7 @@ JOBS = (
     "window_count_reconciliation",
     "user_session_report",
     "command_cut_short_report",
+    "concurrent_sessions_per_minute",
+    "recent_avg_per_reading",
+    "fast_clock_report",
 )

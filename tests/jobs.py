@@ -11,6 +11,9 @@ JOBS = {
     "duplicate_delivery_report": reports.duplicate_delivery_report,
     "window_count_reconciliation": reports.window_count_reconciliation,
     "user_session_report": reports.user_session_report,
+    "concurrent_sessions_per_minute": reports.concurrent_sessions_per_minute,
+    "recent_avg_per_reading": reports.recent_avg_per_reading,
+    "fast_clock_report": reports.fast_clock_report,
     "readings_ingest": readings.readings_ingest,
     "readings_incremental_merge": readings.readings_incremental_merge,
     "sensor_id_projection": readings.sensor_id_projection,
