@@ -8,13 +8,15 @@ on a host seen once. An article that holds most of a page and would lose nearly
 copy of others, not template, and keeps it.
 
 Null, empty and text-free pages give an empty text. Pages without a host share the empty host.
-Repeated rows are extracted alike, and an empty table gives an empty result.
+Repeated rows are extracted alike, and an empty table gives an empty result. The time a page takes
+grows with its length alone, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
@@ -48,6 +50,8 @@ BLOCKS = frozenset(
 )
 ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 """Elements that a new one of their kind ends."""
+LISTS = ("ul", "ol", "dl", "table", "select")
+"""Elements whose items a new item inside them does not end."""
 BOX_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent gdpr notice notices alert"
     " newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus share"
@@ -78,6 +82,10 @@ class Page(HTMLParser):
         self.pieces: list[str | None] = []
         self.elements: list[Element] = []
         self.open: list[tuple[str, int, xxhash.xxh64, bool, bool, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        """Where each kind of element is open, so that no depth of nesting makes a tag costly."""
+        self.blocks: list[int] = []
+        self.in_content = 0
         self.hidden = 0
         self.feed(html)
         self.close()
@@ -87,8 +95,12 @@ class Page(HTMLParser):
         if tag not in HEAD:
             self._end_head(always=tag == "body")
         if tag in BLOCKS:
-            self._end_open(("p",), until=BLOCKS)
-            self._end_open(ITEMS.get(tag, ()), until=("ul", "ol", "dl", "table", "select"))
+            if self.blocks and self.open[self.blocks[-1]][0] == "p":
+                self._end(self.blocks[-1])
+            if tag in ITEMS:
+                same, outer = self._innermost(ITEMS[tag]), self._innermost(LISTS)
+                if same > outer:
+                    self._end(same)
             self.pieces.append(None)
         elif tag == "br":
             self.pieces.append(" ")
@@ -96,18 +108,19 @@ class Page(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         words = set(re.findall(r"[a-z]+", LAYOUT.sub("", names.lower())))
-        in_content = any(x[5] for x in self.open)
-        furniture = tag in FURNITURE or tag == "header" and not in_content
+        furniture = tag in FURNITURE or tag == "header" and not self.in_content
         box = tag == "form" or bool(words & BOX_NAMES)
         content = tag in CONTENT and "comment" not in words or "main" in words and dict(attrs).get("role") == "main"
         self.hidden += tag in HIDDEN
+        self.in_content += content
+        self.places[tag].append(len(self.open))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
         self.open.append((tag, len(self.pieces), xxhash.xxh64(f"{tag} {names}"), furniture and not content, box and not content, content))
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._end(i)
-                return
+        if self.places[tag]:
+            self._end(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.hidden and not data.isspace():
@@ -119,24 +132,21 @@ class Page(HTMLParser):
 
     def _end_head(self, always: bool = False) -> None:
         """End a head without an end tag, as what follows belongs to the body."""
-        if self.hidden and (always or self.open[-1][0] == "head"):
-            for i, element in enumerate(self.open):
-                if element[0] == "head":
-                    self._end(i)
-                    return
-
-    def _end_open(self, tags: tuple[str, ...], until) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                self._end(i)
-                return
-            if self.open[i][0] in until:
-                return
+        if self.hidden and self.places["head"] and (always or self.open[-1][0] == "head"):
+            self._end(self.places["head"][0])
+
+    def _innermost(self, tags: tuple[str, ...]) -> int:
+        """Where the innermost open element of these kinds is, or -1."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
 
     def _end(self, depth: int) -> None:
         while len(self.open) > depth:
             tag, start, digest, furniture, box, content = self.open.pop()
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.blocks.pop()
             self.hidden -= tag in HIDDEN
+            self.in_content -= content
             if self.open:
                 self.open[-1][2].update(digest.digest())
             self.elements.append(Element(tag, start, len(self.pieces), digest.intdigest() - 2**63, furniture, box, content))
@@ -152,22 +162,24 @@ class Page(HTMLParser):
         """Characters of kept text before each piece, and in all."""
         return list(accumulate((len(p.strip()) if p and kept else 0 for p, kept in zip(self.pieces, keep)), initial=0))
 
+    def _covered(self, elements: Iterable[Element]) -> Iterator[bool]:
+        """Which pieces lie in any of the elements."""
+        edges = [0] * (len(self.pieces) + 1)
+        for e in elements:
+            edges[e.start] += 1
+            edges[e.stop] -= 1
+        return (depth > 0 for depth in accumulate(edges[:-1]))
+
     def _without_furniture(self) -> list[bool]:
         """Which pieces stay once furniture and boxes are gone.
 
         A box with most of the page's article text stays. So does one with most of the page's text,
         such as a form around all of it, unless an article of some length stands outside it.
         """
-        keep, in_article = [True] * len(self.pieces), [False] * len(self.pieces)
-        for e in self.elements:
-            if e.furniture:
-                keep[e.start : e.stop] = [False] * (e.stop - e.start)
+        keep = [not gone for gone in self._covered(e for e in self.elements if e.furniture)]
         size = self._sizes(keep)
-        for e in self.elements:
-            if e.content:
-                in_article[e.start : e.stop] = keep[e.start : e.stop]
-        article = self._sizes(in_article)
-        latest = -1
+        article = self._sizes([kept and inside for kept, inside in zip(keep, self._covered(e for e in self.elements if e.content))])
+        latest, boxes = -1, []
         for e in self.elements:  # inner elements come first
             own, own_article = size[e.stop] - size[e.start], article[e.stop] - article[e.start]
             if e.content and own:
@@ -178,21 +190,21 @@ class Page(HTMLParser):
                 else:
                     stays = 2 * own > size[-1] and article[-1] - own_article < BESIDE * own
                 if not stays:
-                    keep[e.start : e.stop] = [False] * (e.stop - e.start)
-        return keep
+                    boxes.append(e)
+        return [kept and not gone for kept, gone in zip(keep, self._covered(boxes))]
 
     def text(self, template: set[int]) -> str:
         """The page's main text without furniture and without the elements in ``template``."""
         whole = self._without_furniture()
-        keep = whole.copy()
-        for e in self.elements:
-            if e.tag in BLOCKS and e.hash in template:
-                keep[e.start : e.stop] = [False] * (e.stop - e.start)
+        repeated = self._covered(e for e in self.elements if e.tag in BLOCKS and e.hash in template)
+        keep = [kept and not gone for kept, gone in zip(whole, repeated)]
         before, after = self._sizes(whole), self._sizes(keep)
+        copies = []
         for e in self.elements:
             size = before[e.stop] - before[e.start]
             if e.content and 2 * size > before[-1] and after[e.stop] - after[e.start] < ARTICLE_LEFT * size:
-                keep[e.start : e.stop] = whole[e.start : e.stop]
+                copies.append(e)
+        keep = [kept or stays and inside for kept, stays, inside in zip(keep, whole, self._covered(copies))]
         blocks: list[list[str]] = [[]]
         for piece, kept in zip(self.pieces, keep):
             if piece is None:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import time
 import unicodedata
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from eventlens.llm import main_text, personal_data, quality
 from tests.llm.helpers import ODD_TEXTS, corpus, repeated, sentence
@@ -189,3 +192,10 @@ def test_stages_take_odd_documents(spark, data_dir):
     assert left[10] == good and left[13].endswith(" <email>")
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).count() == 2
     assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), data_dir).count() == 0
+
+
+@pytest.mark.parametrize("body", ["<div class='ad'>" * 100_000, "<li><ul>" + "<div>" * 50_000 + "<li>x</li></b>" * 50_000, "<article><b>" * 50_000])
+def test_deep_pages_take_no_longer_than_flat_ones(body):
+    start = time.process_time()
+    main_text.Page(body + "text").text(set())
+    assert time.process_time() - start < 20
