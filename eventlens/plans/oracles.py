@@ -592,6 +592,15 @@ SELECT fast.*, coalesce(charged.n, 0) AS n_made_late
 FROM fast LEFT JOIN charged ON fast.sensor_id IS NOT DISTINCT FROM charged.sensor_id
 """
 
+TEMP_TREND_SQL = f"""
+WITH {FINITE_READINGS},
+w AS (SELECT *, {_windowed(600000)} AS ws FROM f),
+m AS (SELECT *, ts_ms - avg(ts_ms - ws) OVER k - ws AS x, temperature - avg(temperature) OVER k AS y FROM w WINDOW k AS (PARTITION BY sensor_id, ws))
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 600000) * 1000) AS window_end, count(*) AS n,
+       CASE WHEN min(ts_ms) < max(ts_ms) THEN round(sum(x * y) / sum(x * x) * 3600000, 6) END AS trend
+FROM m GROUP BY sensor_id, ws
+"""
+
 ORACLES: dict[str, str] = {
     "readings_ingest": CLEAN_READINGS_SQL,
     "readings_incremental_merge": CLEAN_READINGS_SQL,
@@ -657,6 +666,7 @@ ORACLES: dict[str, str] = {
     "streaming_parse_event_lines": PARSE_EVENT_LINES_SQL,
     "streaming_word_count_totals": WORD_COUNT_TOTALS_SQL,
     "streaming_tumbling_avg": TUMBLING_AVG_TEMP_SQL,
+    "streaming_temp_trend": TEMP_TREND_SQL,
     "streaming_sensor_min_state": SENSOR_MIN_STATE_SQL,
     "streaming_interval_join": CLICK_BROWSE_INTERVAL_JOIN_SQL,
     "streaming_window_join": ACTION_WINDOW_JOIN_SQL,

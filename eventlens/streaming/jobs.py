@@ -182,6 +182,60 @@ def streaming_tumbling_avg(
     return _publish(means.select("sensor_id", "avg_temp", *window_bounds()), out, "windows")
 
 
+def _slope_per_hour() -> Column:
+    """Slope of the least-squares line through points known by their sums, from their first time and a near value."""
+    n, x0, y0 = F.col("n"), F.col("first_ms"), F.col("low")
+    x, y = F.col("x") - n * x0, F.col("y") - n * y0
+    xx = F.col("xx") - 2 * x0 * F.col("x") + n * x0 * x0
+    xy = F.col("xy") - x0 * F.col("y") - y0 * x
+    x, y, xx, xy = (c.cast("double") for c in (x, y, xx, xy))
+    return F.round(F.try_divide(n * xy - x * y, n * xx - x * x) * 3_600_000, 6)
+
+
+def streaming_temp_trend(spark: SparkSession, root: str, out: str | None = None, size_ms: int = 600_000) -> DataFrame:
+    """Each sensor's temperature trend per window, in degrees per hour, kept current on a live stream.
+
+    The trend is the slope of the least-squares line through the window's readings. Every batch stores the
+    sums that its new readings add, by day, and writes the trends it changes to the changelog
+    ``out``/trends. A reading of any age corrects its window, and no earlier reading is read again. The sums are
+    exact decimals, so neither order nor batches matter; temperatures beyond ±1e9 count as that.
+    """
+    out = _out(spark, out, "stream_trend")
+    window = ["day", "sensor_id", "window_start_ms"]
+    sums = {"n": "BIGINT", "x": "BIGINT", "xx": "BIGINT", "y": "DECIMAL(38,14)", "xy": "DECIMAL(38,14)", "first_ms": "BIGINT", "low": "DECIMAL(24,14)"}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        value = F.col("temperature")
+        finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+        rows = batch.where(F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull() & finite)
+        start = floor_ms("ts_ms", size_ms)
+        points = rows.select(
+            F.floor(start / 86_400_000).alias("day"), "sensor_id", start.alias("window_start_ms"), (F.col("ts_ms") - start).alias("x"),
+            F.greatest(F.lit(-1e9), F.least(F.lit(1e9), value)).cast("decimal(24,14)").alias("y"),
+        )
+        added = points.groupBy(*window).agg(
+            F.count("*").alias("n"), F.sum("x").alias("x"), F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum("y").alias("y"),
+            F.sum(F.col("x").cast("decimal(10,0)") * F.col("y")).alias("xy"), F.min("x").alias("first_ms"), F.min("y").alias("low"),
+        )
+        added = added.select(*window, *(F.col(c).cast(kind).alias(c) for c, kind in sums.items())).persist()
+        try:
+            added.write.mode("overwrite").partitionBy("day").parquet(f"{out}/sums/batch={batch_id}")
+            days = [r.day for r in added.select("day").distinct().collect()]
+            schema = ", ".join(f"{c} {kind}" for c, kind in {"sensor_id": "STRING", "window_start_ms": "BIGINT", **sums, "day": "BIGINT", "batch": "BIGINT"}.items())
+            stored = read_batches(batch.sparkSession, f"{out}/sums", schema).where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+            touched = stored.join(added.select(*window), window, "left_semi")
+            least = ("first_ms", "low")
+            merged = touched.groupBy(*window).agg(*((F.min(c) if c in least else F.sum(c)).cast(kind).alias(c) for c, kind in sums.items()))
+            write_changes(merged.select("sensor_id", "window_start_ms", "n", _slope_per_hour().alias("trend")), f"{out}/trends", batch_id)
+        finally:
+            added.unpersist()
+
+    readings = stream_table(spark, root, "readings")
+    run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
+    trends = latest_per_key(spark, f"{out}/trends", "sensor_id STRING, window_start_ms BIGINT, n BIGINT, trend DOUBLE", ["sensor_id", "window_start_ms"])
+    return trends.withColumn("window_end_ms", F.col("window_start_ms") + size_ms).select("sensor_id", *window_bounds(), "n", "trend")
+
+
 def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each sensor's lowest temperature and distinct readings so far.
 
@@ -538,6 +592,7 @@ JOBS = (
     "streaming_word_count_totals",
     "streaming_word_running_count",
     "streaming_tumbling_avg",
+    "streaming_temp_trend",
     "streaming_sensor_min_state",
     "streaming_event_window_count",
     "streaming_allowed_lateness",

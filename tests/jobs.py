@@ -68,6 +68,7 @@ JOBS = {
     "streaming_parse_event_lines": streaming.streaming_parse_event_lines,
     "streaming_word_count_totals": streaming.streaming_word_count_totals,
     "streaming_tumbling_avg": streaming.streaming_tumbling_avg,
+    "streaming_temp_trend": streaming.streaming_temp_trend,
     "streaming_sensor_min_state": streaming.streaming_sensor_min_state,
     "streaming_interval_join": streaming.streaming_interval_join,
     "streaming_window_join": streaming.streaming_window_join,

@@ -179,3 +179,15 @@ def test_running_counts_go_on_after_a_restart(spark, scratch_dir):
     assert second == sorted([*first, (1, 0, "a", 3), (2, 0, "a", 4), (2, 1, "", 2), (2, 2, "c", 1)])
     put(root, "text_lines-3.parquet", [(9, "tap-01", BASE, "b")], TEXT)
     assert (9, 0, "b", 2) in as_set(jobs.streaming_word_running_count(spark, root, out), columns)
+
+
+def test_trends_take_late_readings_in(spark, scratch_dir):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    hour = 3_600_000
+    row = lambda i, ms, value: (i, "a", ms, value, BASE + dt.timedelta(hours=i))
+    parts = [[row(1, 60_000, 1.0), row(2, hour, 5.0), row(3, hour, 7.0)], [row(4, 120_000, 2.0), row(1, 60_000, 1.0)], [row(5, 0, 3.0), row(6, 1, float("inf"))]]
+    trends = []
+    for i, part in enumerate(parts):
+        put(root, f"readings-{i}.parquet", part, READINGS)
+        trends.append({r.window_start.hour: (r.n, r.trend) for r in jobs.streaming_temp_trend(spark, root, out).collect()})
+    assert trends == [{0: (1, None), 1: (2, None)}, {0: (2, 60.0), 1: (2, None)}, {0: (3, -30.0), 1: (2, None)}]
