@@ -35,26 +35,36 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _folders(spark: SparkSession, path: str, label: str) -> list[int]:
+    """Numbers ``n`` of the folders ``label=n`` under ``path``, in order."""
+    fs, folder = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(name[len(label) + 1 :]) for name in names if name.startswith(f"{label}="))
+
+
+def _manifest(spark: SparkSession, path: str) -> tuple[int, list]:
+    """The number of the latest committed version of an upsert table, and which merge holds each bucket."""
+    versions = [v for v in _folders(spark, path, "v") if table_exists(spark, f"{path}/v={v}/_SUCCESS")]
+    if not versions:
+        return -1, []
+    return versions[-1], spark.read.schema(MANIFEST).parquet(f"{path}/v={versions[-1]}").collect()
+
+
+MANIFEST = "bucket INT, merge STRING, buckets INT"
+"""Rows of a version: a bucket, the merge that wrote it last, and how many buckets the table has."""
+
+
+def _read_buckets(spark: SparkSession, path: str, manifest: list) -> DataFrame | None:
+    folders = [f"{path}/merge={row.merge}/{BUCKET}={row.bucket}" for row in manifest]
+    return spark.read.parquet(*folders) if folders else None
+
+
+BUCKET = "__bucket"
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Latest committed version of an upsert table, or None when nothing was written."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+    return _read_buckets(spark, path, _manifest(spark, path)[1])
 
 
 def upsert(
@@ -63,26 +73,44 @@ def upsert(
     path: str,
     keys: Sequence[str],
     newer: Sequence[str],
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the versioned table at ``path`` by ``keys``.
 
     Per key the row with the greatest ``newer`` tuple wins, so replaying a batch of
-    results changes nothing and the table never holds two rows for one key. Each merge
-    writes a new version folder and commits it with Spark's ``_SUCCESS`` marker; readers
-    only see committed versions, so a failed merge leaves the previous version intact.
+    results changes nothing and the table never holds two rows for one key. Keys are hashed
+    into ``buckets``, by default as many as the session has shuffle partitions when the table is
+    made. A merge reads and rewrites only the buckets its updates reach, and then commits a
+    version: a small list of which merge holds each bucket. Readers see committed versions only,
+    so a failed merge leaves the previous version intact. One writer at a time may merge.
+
+    Merging into an existing table reads ``updates`` twice; store them first if they are costly.
     """
-    current = read_upsert_table(spark, path)
-    merged = updates if current is None else current.unionByName(updates.select(*current.columns))
-    rank = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in newer])
+    version, manifest = _manifest(spark, path)
+    count = manifest[0].buckets if manifest else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+    merged = updates
+    if manifest:
+        reached = {row[0] for row in updates.select(bucket).distinct().collect()}
+        current = _read_buckets(spark, path, [row for row in manifest if row.bucket in reached])
+        if current is not None:
+            merged = current.unionByName(updates.select(*current.columns))
+    # One exchange on the bucket serves the ranking and gives every bucket one file.
+    rank = Window.partitionBy(BUCKET, *keys).orderBy(*[F.col(c).desc() for c in newer])
     latest = (
-        merged.withColumn("__rank", F.row_number().over(rank))
+        merged.withColumn(BUCKET, bucket)
+        .repartition(count, BUCKET)
+        .withColumn("__rank", F.row_number().over(rank))
         .where(F.col("__rank") == 1)
         .drop("__rank")
     )
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    latest.write.mode("errorifexists").parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
+    merge = uuid.uuid4().hex
+    latest.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path}/merge={merge}")
+    written = _folders(spark, f"{path}/merge={merge}", BUCKET)
+    kept = [tuple(row) for row in manifest if row.bucket not in written]
+    spark.createDataFrame([*kept, *((b, merge, count) for b in written)], MANIFEST).coalesce(1).write.parquet(f"{path}/v={version + 1}")
+    found = read_upsert_table(spark, path)
+    return spark.createDataFrame([], updates.schema) if found is None else found
 
 
 def _fs(spark: SparkSession, path: str):

@@ -454,15 +454,14 @@ def streaming_periodic_count(
 
 
 def periodic_count_resumable(
-    spark: SparkSession, root: str, out: str | None = None, sensor: str = CORE_SENSOR, period_ms: int = 10_000
+    spark: SparkSession, root: str, out: str | None = None, sensor: str = CORE_SENSOR, period_ms: int = 10_000, every: str = "10 seconds"
 ) -> DataFrame:
     """Checkpointed periodic count of one sensor; the end of the input fires the last timer.
 
-    The retained readings are the job's state, committed with every micro-batch. A stop and a
-    restart change nothing, since the firings follow from them. Run live with
-    ``eventlens.streaming.triggerInterval = "10 seconds"``, it commits every 10 s.
+    The retained readings are the job's state, committed ``every`` 10 seconds. A stop and a restart
+    change nothing, since the firings follow from them.
     """
-    return _periodic(reading_log(spark, root, _out(spark, out, "periodic_resumable"), sensor), period_ms)
+    return _periodic(reading_log(spark, root, _out(spark, out, "periodic_resumable"), sensor, every), period_ms)
 
 
 # ---------------------------------------------------------------- gate

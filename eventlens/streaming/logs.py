@@ -54,13 +54,16 @@ def each_unseen(
     return run
 
 
-def reading_log(spark: SparkSession, root: str, out: str, sensor: str | None = None) -> DataFrame:
-    """Bring the log of distinct readings under ``out`` up to date and return it."""
+def reading_log(spark: SparkSession, root: str, out: str, sensor: str | None = None, every: str | None = None) -> DataFrame:
+    """Bring the log of distinct readings under ``out`` up to date and return it.
+
+    ``every`` is the interval of its checkpoints (see ``run_stream``).
+    """
     rows = stream_table(spark, root, "readings")
     if sensor is not None:
         rows = rows.where(F.col("sensor_id") == F.lit(sensor))
     sink = each_unseen(lambda batch, batch_id: write_batch_once(batch, f"{out}/rows", batch_id), out)
-    run_stream(spark, rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    run_stream(spark, rows.writeStream.foreachBatch(sink), f"{out}/_checkpoint", every)
     return read_batches(spark, f"{out}/rows", SCHEMAS["readings"])
 
 

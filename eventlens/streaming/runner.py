@@ -25,7 +25,7 @@ from eventlens.sources.sinks import move, table_exists
 LIVE_TRIGGER_CONF = "eventlens.streaming.triggerInterval"
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     By default the query processes all available input (``Trigger.AvailableNow``) and this
@@ -39,6 +39,13 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -
     writer = writer.option("checkpointLocation", checkpoint)
     if interval:
         return writer.trigger(processingTime=interval).start()
+    if every:
+        query = writer.trigger(processingTime=every).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import events, readings
 from eventlens.session import remove_scratch, scratch_path
-from eventlens.sources.sinks import table_exists
+from eventlens.sources.sinks import read_upsert_table, table_exists, upsert
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,18 @@ def test_scratch_tables_can_be_removed(spark, root, scratch_dir):
     remove_scratch(spark)
     assert not table_exists(spark, path)
     assert table_exists(spark, out)
+
+
+def test_a_merge_rewrites_only_the_buckets_it_reaches(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/table", "k long, v long"
+    merge = lambda pairs: upsert(spark, spark.createDataFrame(pairs, schema), path, ["k"], ["v"], buckets=16)
+    files = lambda: set(read_upsert_table(spark, path).inputFiles())
+    assert read_upsert_table(spark, path) is None and merge([]).collect() == []
+    merge([(k, 1) for k in range(200)])
+    before = files()
+    assert len(before) == 16
+    table = merge([(7, 3), (7, 2), (8, 0)])
+    assert len(files() - before) <= 2
+    assert sorted(tuple(r) for r in table.collect()) == [(k, 3 if k == 7 else 1) for k in range(200)]
+    after = files()
+    assert merge([]).count() == 200 and files() == after
