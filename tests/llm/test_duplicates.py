@@ -75,6 +75,27 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(201)), list(range(1000, 1300))]
 
 
+def test_components_take_few_jobs(spark):
+    """A graph that fits in a task's share is solved at once; spread over tasks it gives the same groups."""
+    pick = random.Random(7)
+    links = [(a, max(0, a - pick.randrange(1, 40))) for a in range(1, 600) if a % 100]
+    df = spark.createDataFrame(links, "a long, b long")
+    expected = closure(600, lambda i, j: (i, j) in links)
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        spark.sparkContext.setJobGroup(f"components-{coalesce}", "")
+        try:
+            rows = components(df).collect()
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        least = {}
+        for row in rows:
+            least[row.root] = min(least.get(row.root, row.node), row.node)
+        assert {row.node: least[row.root] for row in rows} == {i: expected[i] for link in links for i in link}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("components-true")) < 20
+
+
 def test_repeated_passages(spark):
     pick = random.Random(3)
     passages = [sentence(i, n) for i, n in enumerate((25, 30, 45, 60, 150, 300))]
