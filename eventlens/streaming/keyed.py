@@ -12,6 +12,7 @@ state calls per group, not per key or row.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -153,6 +154,73 @@ def window_counts(log: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int)
     return counts.withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
 
 
+class Waiting:
+    """Rows of a group that wait for the clock, stored by the hour of their ``ts_ms``.
+
+    A group may hold all that a busy key sends in days. Rows are stored in parts as they come and read
+    back an hour at a time, so a task holds no more than that.
+    """
+
+    HOUR_MS = 3_600_000
+    PART_ROWS = 100_000
+
+    def __init__(self, handle: StatefulProcessorHandle, schema: pa.Schema) -> None:
+        self.schema = schema
+        self.parts = handle.getMapState("waiting_hours", "hour BIGINT, part BIGINT", "packed BINARY")
+
+    def add(self, frames: Iterable[pd.DataFrame]) -> int | None:
+        """Store rows and return their least time."""
+        count, held, least = Counter(hour for hour, _ in self.parts.keys()), [], []
+        for frame in frames:
+            if len(frame):
+                held.append(frame[self.schema.names])
+                least.append(int(frame["ts_ms"].min()))
+            if sum(map(len, held)) >= self.PART_ROWS:
+                self._store(held, count)
+                held = []
+        self._store(held, count)
+        return min(least, default=None)
+
+    def _store(self, frames: list[pd.DataFrame], count: Counter) -> None:
+        if frames:
+            rows = pd.concat(frames, ignore_index=True)
+            for hour, part in rows.groupby(rows["ts_ms"] // self.HOUR_MS):
+                self.parts.updateValue((int(hour), count[hour]), pack(part, self.schema))
+                count[hour] += 1
+
+    def due(self, clock_ms: int) -> Iterator[pd.DataFrame]:
+        """Take out the rows that the clock has reached, by hour."""
+        hours = Counter(hour for hour, _ in self.parts.keys())
+        for hour in sorted(hour for hour in hours if hour * self.HOUR_MS <= clock_ms):
+            keys = [(hour, part) for part in range(hours[hour])]
+            rows = unpack_frames((self.parts.getValue(key) for key in keys), self.schema)
+            for key in keys:
+                self.parts.removeKey(key)
+            reached = rows["ts_ms"] <= clock_ms
+            if not reached.all():
+                self._store([rows[~reached]], Counter())
+            yield rows[reached]
+
+    def next_ms(self, clock_ms: int) -> int | None:
+        """When to look again: the next hour that has rows, or the next row of the clock's own hour."""
+        hours = Counter(hour for hour, _ in self.parts.keys())
+        if not hours:
+            return None
+        hour = min(hours)
+        if hour * self.HOUR_MS > clock_ms:
+            return hour * self.HOUR_MS
+        return min(int(unpack_frames([self.parts.getValue((hour, part))], self.schema)["ts_ms"].min()) for part in range(hours[hour]))
+
+
+def wake_at(handle: StatefulProcessorHandle, due_ms: int) -> None:
+    """Keep one timer, the earliest asked for."""
+    timers = list(handle.listTimers())
+    if not timers or due_ms < min(timers):
+        for timer in timers:
+            handle.deleteTimer(timer)
+        handle.registerTimer(max(1, due_ms))
+
+
 class RisingAlerts(StatefulProcessor):
     """Alerts for sensors whose temperature rises and does not fall again within ``hold_ms``.
 
@@ -169,47 +237,40 @@ class RisingAlerts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "packed BINARY")
+        self.waiting = Waiting(handle, self.WAITING)
         self.sensors = handle.getValueState("sensors", "packed BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(rows)
-        self.waiting.appendValue(pack(list(zip(*(new[c].tolist() for c in self.WAITING.names))), self.WAITING))
-        self._wait_for(int(new["ts_ms"].min()))
+        wake_at(self.handle, self.waiting.add(rows))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        clock_ms, alerts = timerValues.getCurrentWatermarkInMs(), []
-        waiting = sorted({row for value in self.waiting.get() for row in unpack(value)})  # copies of a reading count once
+        clock_ms = timerValues.getCurrentWatermarkInMs()
         sensors: dict[str, RisingAlert] = {}
         stored = self.sensors.get()
         for sensor, previous, deadline in unpack(stored) if stored else ():
             sensors[sensor] = RisingAlert(self.hold_ms)
             sensors[sensor].prev, sensors[sensor].deadline = previous, deadline
-        for sensor, ts_ms, _, temperature in waiting:
-            if ts_ms <= clock_ms:
-                alerts.append((sensor, sensors.setdefault(sensor, RisingAlert(self.hold_ms)).step(ts_ms, temperature)))
-        for sensor, state in sensors.items():
-            if state.deadline is not None and state.deadline <= clock_ms:
-                alerts.append((sensor, state.flush()))
-        left = [row for row in waiting if row[1] > clock_ms]
-        self.waiting.put([pack(left, self.WAITING)])
+        for readings in self.waiting.due(clock_ms):
+            ordered = readings.drop_duplicates().sort_values(["sensor_id", "ts_ms", "reading_id"])  # copies of a reading count once
+            alerts = [
+                (sensor, sensors.setdefault(sensor, RisingAlert(self.hold_ms)).step(ts_ms, temperature))
+                for sensor, ts_ms, temperature in zip(*(ordered[c].tolist() for c in ("sensor_id", "ts_ms", "temperature")))
+            ]
+            yield from self._raised(alerts)
+        yield from self._raised([(n, s.flush()) for n, s in sensors.items() if s.deadline is not None and s.deadline <= clock_ms])
         self.sensors.update(pack([(sensor, state.prev, state.deadline) for sensor, state in sensors.items()], self.SENSORS))
-        due = [row[1] for row in left] + [s.deadline for s in sensors.values() if s.deadline is not None]
-        if due:
-            self._wait_for(min(due))
+        due = [s.deadline for s in sensors.values() if s.deadline is not None]
+        following = self.waiting.next_ms(clock_ms)
+        if due or following is not None:
+            wake_at(self.handle, min(due if following is None else [*due, following]))
+
+    @staticmethod
+    def _raised(alerts: list[tuple]) -> Iterator[pd.DataFrame]:
         alerts = [alert for alert in alerts if alert[1] is not None]
         if alerts:
             yield pd.DataFrame(alerts, columns=["sensor_id", "alert_ms"])
 
-    def _wait_for(self, due_ms: int) -> None:
-        """Keep one timer, the earliest asked for."""
-        timers = list(self.handle.listTimers())
-        if not timers or due_ms < min(timers):
-            for timer in timers:
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(max(1, due_ms))
-
 
 def rising_alerts(readings: DataFrame, hold_ms: int, delay: str) -> DataFrame:
     """``RisingAlerts`` over a stream of readings; those later than ``delay`` raise no alert."""
