@@ -300,33 +300,38 @@ class TimedGate(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "packed BINARY")
+        self.waiting = Waiting(handle, self.WAITING)
         self.switches = handle.getValueState("switches", "packed BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new, clock_ms = pd.concat(rows), timerValues.getCurrentWatermarkInMs()
-        switched = new["opens"].notna()
-        if switched.any():
+        clock_ms, added = timerValues.getCurrentWatermarkInMs(), []
+
+        def readings() -> Iterator[pd.DataFrame]:
+            for new in rows:
+                switched = new["opens"].notna()
+                if switched.any():
+                    added.append(new.loc[switched, self.SWITCHES.names].astype({"opens": bool}))
+                yield new[~switched]
+
+        least_ms = self.waiting.add(readings())
+        if added:
             known = unpack_frames([self.switches.get()], self.SWITCHES)
-            added = new.loc[switched, self.SWITCHES.names].astype({"opens": bool})
-            self.switches.update(pack(self._recent(pd.concat([known, added]), clock_ms), self.SWITCHES))
-        readings = new.loc[~switched, self.WAITING.names]
-        due = readings["ts_ms"] <= clock_ms
-        if not due.all():
-            self.waiting.appendValue(pack(readings[~due], self.WAITING))
-            self._wake_at(int(readings.loc[~due, "ts_ms"].min()))
-        yield from self._passed(readings[due], clock_ms)
+            self.switches.update(pack(self._recent(pd.concat([known, *added]), clock_ms), self.SWITCHES))
+        if least_ms is not None and least_ms <= clock_ms:
+            yield from self._judge(clock_ms)
+        elif least_ms is not None:
+            wake_at(self.handle, least_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        clock_ms = timerValues.getCurrentWatermarkInMs()
-        waiting = unpack_frames(self.waiting.get(), self.WAITING)
-        due = waiting["ts_ms"] <= clock_ms
-        if due.all():
-            self.waiting.clear()
-        else:
-            self.waiting.put([pack(waiting[~due], self.WAITING)])
-            self._wake_at(int(waiting.loc[~due, "ts_ms"].min()))
-        yield from self._passed(waiting[due], clock_ms)
+        yield from self._judge(timerValues.getCurrentWatermarkInMs())
+
+    def _judge(self, clock_ms: int) -> Iterator[pd.DataFrame]:
+        """Report what passed up to the clock, and wait for the next reading."""
+        for readings in self.waiting.due(clock_ms):
+            yield from self._passed(readings, clock_ms)
+        following = self.waiting.next_ms(clock_ms)
+        if following is not None:
+            wake_at(self.handle, following)
 
     def _recent(self, switches: pd.DataFrame, clock_ms: int) -> pd.DataFrame:
         """Switches in order, one per instant, without those that no reading can meet any more."""
@@ -345,14 +350,6 @@ class TimedGate(StatefulProcessor):
         if len(passed):
             yield passed
 
-    def _wake_at(self, due_ms: int) -> None:
-        """Keep one timer, the earliest asked for."""
-        timers = list(self.handle.listTimers())
-        if not timers or due_ms < min(timers):
-            for timer in timers:
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(max(1, due_ms))
-
 
 PARTS = 8
 """Groups that share a sensor's readings in the gate, so that a busy sensor spreads over tasks."""

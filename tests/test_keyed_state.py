@@ -120,3 +120,13 @@ def test_alerts_hold_an_hour_of_readings_at_most(most_rows):
         expected += [(sensor, at) for at in fired if at is not None]
     assert sorted(run(keyed.RisingAlerts(90_000), rows, CLOCKS)) == sorted(expected)
     assert most_rows[0] < len(rows) / 20
+
+
+def test_gate_holds_an_hour_of_readings_at_most(most_rows):
+    rows = readings(5000, 40).drop_duplicates()
+    switches = pd.DataFrame({"sensor_id": ["a", "a"], "ts_ms": [3 * HOUR_MS, 30 * HOUR_MS], "opens": [True, False]})
+    given = pd.concat([rows.assign(opens=None), switches], ignore_index=True)
+    passed = run(keyed.TimedGate(100 * HOUR_MS), given, CLOCKS)
+    inside = rows[(rows["sensor_id"] == "a") & (rows["ts_ms"] >= 3 * HOUR_MS) & (rows["ts_ms"] < 30 * HOUR_MS)]
+    assert sorted(row[0] for row in passed) == sorted(inside["reading_id"])
+    assert most_rows[0] < len(rows) / 20
