@@ -46,14 +46,28 @@ def window_bounds(prefix: str = "window") -> list[Column]:
     ]
 
 
+PARTITION_BYTES = 8 << 20
+"""Stored input per partition. Hash tables hold its rows at some fifteen times that size."""
+
+
+def partitions_for(df: DataFrame) -> int:
+    """How many partitions keep a task's share of ``df`` small, by the size of the files it reads."""
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in df.inputFiles()]
+    size = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+    return max(spark.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
+
+
 def dedup_within_groups(df: DataFrame, group: Sequence[str], id_col: str) -> DataFrame:
     """Keep one row per ``id_col`` inside each group, with no extra shuffle for the group.
 
     Copies of a row share its group, so hash-partitioning on the group puts all copies in
     one task; the duplicate removal and a later aggregation on the same group both reuse
-    that one exchange.
+    that one exchange. Its partitions grow in number with the input, not in size. Without a
+    group, one row per ``id_col`` is kept in all.
     """
-    return df.repartition(*group).dropDuplicates([*group, id_col])
+    return df.repartition(partitions_for(df), *(group or [id_col])).dropDuplicates([*group, id_col])
 
 
 def window_aggregate(

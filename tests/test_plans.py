@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from eventlens.plans import actions, events, readings, text
+from eventlens.operators import windows
+from eventlens.plans import actions, events, readings, reports, text
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,12 @@ def test_prefix_scan_reads_its_ranges_without_reshuffling(spark, root):
     p = plan(events.ascending_watermark_per_row(spark, root))
     assert "Bucketed: true" in p or "bucketed" in p.lower()
     assert not re.search(r"Exchange hashpartitioning\(__range", p)
+
+
+@pytest.mark.parametrize("job", [
+    reports.time_weighted_avg_per_hour,
+])
+def test_window_partitions_grow_in_number_with_the_input(spark, root, monkeypatch, job):
+    monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
+    wanted = -(-os.path.getsize(f"{root}/readings.parquet") // 10_000)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, root))) == [str(wanted)]
