@@ -57,6 +57,7 @@ def test_prefix_scan_reads_its_ranges_without_reshuffling(spark, root):
     reports.time_weighted_avg_per_hour,
     readings.tumbling_avg_arrival_time,
     readings.tumbling_avg_temp,
+    readings.alarm_counts_per_window,
 ])
 def test_window_partitions_grow_in_number_with_the_input(spark, root, monkeypatch, job):
     monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
