@@ -58,6 +58,7 @@ def test_prefix_scan_reads_its_ranges_without_reshuffling(spark, root):
     readings.tumbling_avg_arrival_time,
     readings.tumbling_avg_temp,
     readings.alarm_counts_per_window,
+    readings.sensor_window_profile,
 ])
 def test_window_partitions_grow_in_number_with_the_input(spark, root, monkeypatch, job):
     monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
