@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from eventlens.operators.windows import with_tumbling_window
+from eventlens.operators.windows import partitions_for, with_tumbling_window
 
 
 class TaskFunction(Protocol):
@@ -135,17 +136,40 @@ def window_apply(
     """Call ``fn(key, start_ms, end_ms, rows)`` once per key and tumbling window.
 
     ``fn`` sees all rows of the window and returns 0..n rows matching ``schema``. A window
-    is one group, so its size is bounded by the key's rate times the window length.
+    goes to one task, so its size is bounded by the key's rate times the window length. A task
+    passes once over its rows in order of window, since a Spark group for each of many small
+    windows would cost more than the calls themselves.
     """
-    staged = with_tumbling_window(df, time_ms, size_ms)
     group = [*keys, "window_start_ms", "window_end_ms"]
+    staged = with_tumbling_window(df, time_ms, size_ms)
+    staged = staged.repartition(partitions_for(df), *group).sortWithinPartitions(*group)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        key = tuple(head[k] for k in keys)
-        return fn(key, int(head["window_start_ms"]), int(head["window_end_ms"]), pdf)
+    def call(window: pd.DataFrame) -> pd.DataFrame:
+        key = tuple(window[k].iat[0] for k in keys)
+        return fn(key, int(window["window_start_ms"].iat[0]), int(window["window_end_ms"].iat[0]), window.reset_index(drop=True))
 
-    return staged.groupBy(*group).applyInPandas(run, schema=schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []  # the start of a window that may go on
+        for batch in batches:
+            if not len(batch):
+                continue
+            heads = pd.concat([held[-1][-1:], batch])[group] if held else batch[group]
+            before = heads.shift()
+            new = ~((heads == before) | (heads.isna() & before.isna())).all(axis=1).to_numpy()
+            starts = np.flatnonzero(new[1:] if held else np.append(False, new[1:])).tolist()
+            found = []
+            for start, end in zip([0, *starts], [*starts, None]):
+                held.append(batch[start:end])
+                if end is not None:
+                    found.append(call(pd.concat(held) if len(held) > 1 else held[0]))
+                    held = []
+            found = [rows for rows in found if len(rows)]
+            if found:
+                yield pd.concat(found)
+        if held:
+            yield call(pd.concat(held))
+
+    return staged.mapInPandas(run, schema=schema)
 
 
 __all__ = [

@@ -73,16 +73,21 @@ def outlier_readings_per_window(
     """
     rows = keyed_readings(spark, root).where(_is_finite("temperature")).select("reading_id", "sensor_id", "ts_ms", "temperature")
 
+    columns = ["reading_id", "sensor_id", "ts_ms", "temperature", "window_start_ms", "median_temp", "spread"]
+    none = pd.DataFrame(columns=columns)
+
     def outliers(key: tuple, start: int, end: int, window: pd.DataFrame) -> pd.DataFrame:
-        window = window.drop_duplicates("reading_id")
+        repeated = window["reading_id"].duplicated().to_numpy()
+        if repeated.any():
+            window = window[~repeated]
         values, middle = window["temperature"].to_numpy(), (len(window) + 1) // 2 - 1
         median = np.sort(values)[middle]
         off = np.abs(values - median)
         spread = np.sort(off)[middle]
-        found = window[(off > spreads * spread) & (len(window) >= min_rows)]
-        return found.assign(window_start_ms=start, median_temp=median, spread=spread)[
-            ["reading_id", "sensor_id", "ts_ms", "temperature", "window_start_ms", "median_temp", "spread"]
-        ]
+        far = off > spreads * spread
+        if len(window) < min_rows or not far.any():
+            return none
+        return window[far].assign(window_start_ms=start, median_temp=median, spread=spread)[columns]
 
     found = window_apply(
         rows, ["sensor_id"], "ts_ms", size_ms, outliers,

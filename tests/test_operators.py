@@ -162,6 +162,21 @@ def test_window_apply_sees_whole_window(spark):
     assert got == [("a", 0, 5000, 2), ("a", 5000, 10000, 1)]
 
 
+def test_window_apply_joins_windows_over_batches(spark):
+    """Windows that span Arrow batches, and null keys, come whole."""
+    rows = [(k, t, float(t)) for k in ("a", "b", None) for t in range(0, 20_000, 500)]
+    df = spark.createDataFrame(rows, "k string, t long, v double").repartition(5)
+    count = lambda key, start, end, rows: pd.DataFrame({"k": [key[0]], "start": [start], "n": [len(rows)], "total": [rows["v"].sum()]})
+    for size in ("3", "10", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            got = custom.window_apply(df, ["k"], "t", 5000, count, "k string, start long, n long, total double").collect()
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        want = [(k, s, 10, sum(range(s, s + 5000, 500))) for k in ("a", "b", None) for s in range(0, 20_000, 5000)]
+        assert sorted(map(str, ((r.k, r.start, r.n, int(r.total)) for r in got))) == sorted(map(str, want))
+
+
 def test_upsert_keeps_latest_and_replays_idempotently(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long")
