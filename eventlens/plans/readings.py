@@ -22,7 +22,7 @@ from eventlens.operators import joins, timers
 from eventlens.operators.scan import Scan, prefix_scan
 from eventlens.operators.transforms import filter_rows, project, tag_route, threshold_alarm
 from eventlens.operators.watermark import arrival_max_before, watermark_ms
-from eventlens.operators.windows import window_aggregate, window_bounds
+from eventlens.operators.windows import dedup_within_groups, window_aggregate, window_bounds
 from eventlens.session import scratch_path
 from eventlens.sources.sinks import append_unseen, read_route, upsert, write_routed
 from eventlens.sources.tables import read_table
@@ -123,7 +123,7 @@ def freezing_alarm(
     """
     out = out or scratch_path(spark, "freezing_alarm")
     rows = threshold_alarm(
-        raw_readings(spark, root).dropDuplicates(["reading_id"]), "temperature", threshold
+        dedup_within_groups(raw_readings(spark, root), [], "reading_id"), "temperature", threshold
     ).select("reading_id", "sensor_id", "temperature", "is_alarm")
     write_routed(tag_route(rows, {"main": F.lit(True), "alarm": F.col("is_alarm")}), out)
     return read_route(spark, out, "main", ALARM_SCHEMA)

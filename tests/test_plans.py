@@ -64,3 +64,10 @@ def test_window_partitions_grow_in_number_with_the_input(spark, root, monkeypatc
     monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
     wanted = -(-os.path.getsize(f"{root}/readings.parquet") // 10_000)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, root))) == [str(wanted)]
+
+
+def test_alarm_partitions_grow_in_number_with_the_input(spark, root, monkeypatch, scratch_dir):
+    monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
+    readings.freezing_alarm(spark, root, f"{scratch_dir}/out")
+    parts = [name for name in os.listdir(f"{scratch_dir}/out/output=main") if name.startswith("part-")]
+    assert len(parts) == -(-os.path.getsize(f"{root}/readings.parquet") // 10_000)
