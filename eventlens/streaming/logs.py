@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.parsing import parse_key_time
 from eventlens.operators.scan import Scan, prefix_scan
-from eventlens.sources.sinks import make_folder
+from eventlens.sources.sinks import make_folder, table_exists
 from eventlens.sources.tables import SCHEMAS, stream_table
 from eventlens.streaming.runner import read_batches, run_stream, write_batch, write_batch_once
 
@@ -38,11 +38,14 @@ def each_unseen(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hour = F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000))
-        rows = batch.dropDuplicates([id_col]).withColumn("arrival_hour", hour).persist()
-        hours = [r[0] for r in rows.select("arrival_hour").distinct().collect()]
-        seen = read_batches(spark, f"{out}/seen", f"{id_col} BIGINT, arrival_hour BIGINT, batch BIGINT")
-        seen = seen.where((F.col("batch") < batch_id) & F.col("arrival_hour").isin(hours))
-        fresh = rows.join(seen.select("arrival_hour", id_col), ["arrival_hour", id_col], "left_anti").persist()
+        # Repeats are rare, so removing them before the exchange too would only sort the rows twice.
+        rows = batch.repartition(id_col).dropDuplicates([id_col]).withColumn("arrival_hour", hour).persist()
+        fresh = rows
+        if table_exists(spark, f"{out}/seen"):
+            hours = [r[0] for r in rows.select("arrival_hour").distinct().collect()]
+            seen = read_batches(spark, f"{out}/seen", f"{id_col} BIGINT, arrival_hour BIGINT, batch BIGINT")
+            seen = seen.where((F.col("batch") < batch_id) & F.col("arrival_hour").isin(hours))
+            fresh = rows.join(seen.select("arrival_hour", id_col), ["arrival_hour", id_col], "left_anti").persist()
         try:
             fn(fresh.select(*batch.columns), batch_id)
             ids = fresh.select(id_col, "arrival_hour")

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from eventlens.plans import readings
 from eventlens.streaming import jobs
+from eventlens.streaming.logs import each_unseen
 from eventlens.streaming.runner import latest_per_key
 
 UTC = dt.timezone.utc
@@ -191,3 +192,15 @@ def test_trends_take_late_readings_in(spark, scratch_dir):
         put(root, f"readings-{i}.parquet", part, READINGS)
         trends.append({r.window_start.hour: (r.n, r.trend) for r in jobs.streaming_temp_trend(spark, root, out).collect()})
     assert trends == [{0: (1, None), 1: (2, None)}, {0: (2, 60.0), 1: (2, None)}, {0: (3, -30.0), 1: (2, None)}]
+
+
+def test_first_batch_is_not_joined_with_earlier_ids(spark, scratch_dir):
+    batch = spark.createDataFrame([(1, BASE), (1, BASE), (2, BASE)], "reading_id long, ingest_ts timestamp")
+    found = []
+
+    def sink(rows, batch_id):
+        found.append((sorted(r.reading_id for r in rows.collect()), "Join" in rows._jdf.queryExecution().executedPlan().toString()))
+
+    for batch_id in (0, 1, 0):
+        each_unseen(sink, f"{scratch_dir}/out")(batch, batch_id)
+    assert found == [([1, 2], False), ([], True), ([1, 2], True)]
