@@ -48,6 +48,8 @@ def window_bounds(prefix: str = "window") -> list[Column]:
 
 PARTITION_BYTES = 8 << 20
 """Stored input per partition. Hash tables hold its rows at some fifteen times that size."""
+PARTITION_ROWS = 400_000
+"""Rows per partition where repeats are removed: well compressed files hold many in few bytes."""
 
 
 def partitions_for(df: DataFrame) -> int:
@@ -64,10 +66,11 @@ def dedup_within_groups(df: DataFrame, group: Sequence[str], id_col: str) -> Dat
 
     Copies of a row share its group, so hash-partitioning on the group puts all copies in
     one task; the duplicate removal and a later aggregation on the same group both reuse
-    that one exchange. Its partitions grow in number with the input, not in size. Without a
-    group, one row per ``id_col`` is kept in all.
+    that one exchange. Its partitions grow in number with the input, not in size, for which
+    the rows are counted first. Without a group, one row per ``id_col`` is kept in all.
     """
-    return df.repartition(partitions_for(df), *(group or [id_col])).dropDuplicates([*group, id_col])
+    partitions = max(partitions_for(df), -(-df.count() // PARTITION_ROWS))
+    return df.repartition(partitions, *(group or [id_col])).dropDuplicates([*group, id_col])
 
 
 def window_aggregate(

@@ -66,6 +66,17 @@ def test_window_partitions_grow_in_number_with_the_input(spark, root, monkeypatc
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, root))) == [str(wanted)]
 
 
+@pytest.mark.parametrize("job", [
+    readings.tumbling_avg_arrival_time,
+])
+def test_window_partitions_hold_few_rows_however_well_they_compress(spark, scratch_dir, monkeypatch, job):
+    monkeypatch.setattr(windows, "PARTITION_ROWS", 100)
+    spark.range(20_000).selectExpr(
+        "id AS reading_id", "'s' AS sensor_id", "1000 * id AS ts_ms", "20D AS temperature", "timestamp_seconds(id) AS ingest_ts"
+    ).write.parquet(f"{scratch_dir}/readings.parquet")
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(job(spark, scratch_dir))) == ["200"]
+
+
 def test_alarm_partitions_grow_in_number_with_the_input(spark, root, monkeypatch, scratch_dir):
     monkeypatch.setattr(windows, "PARTITION_BYTES", 10_000)
     readings.freezing_alarm(spark, root, f"{scratch_dir}/out")
