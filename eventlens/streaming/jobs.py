Live sensor minimum: readings travel without columns that nobody uses

Symptom: streaming_sensor_min_state shuffled and cached whole readings to find repeats, though it uses only the sensor, the temperature and the hour of arrival.
Evidence: Over 3.6 million readings it wrote 97 MB of shuffle, 95 MB of them in the exchange by reading id, at 467 CPU seconds per GB of input; peak memory of an executor was 1023 MB.
Fix: The stream selects the columns that the job needs, and the hour of arrival in place of the exact time, before the first exchange. streaming_tumbling_avg and streaming_temp_trend do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1048 -> 991 s, shuffle 1.80 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.45 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 73 -> 38 MB; at 6 GB of input CPU 5626 -> 4260 s, shuffle 19.54 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 38.14 -> 20.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 38 MB; with hot keys, at 1 GB of input CPU 1029 -> 872 s, shuffle 1.79 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 38 MB.

@@ -31,7 +31,7 @@ from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is
 from eventlens.session import scratch_path
 from eventlens.sources.tables import SCHEMAS, stream_table
 from eventlens.streaming import keyed
-from eventlens.streaming.logs import CHANNELS, action_log, each_unseen, event_log, follow, follow_events, reading_log
+from eventlens.streaming.logs import CHANNELS, action_log, arrival_hour, each_unseen, event_log, follow, follow_events, reading_log
 from eventlens.streaming.runner import each_batch, latest_per_key, read_batches, run_stream, write_batch, write_changes
 
 
@@ -174,7 +174,7 @@ def streaming_tumbling_avg(
         sums = rows.groupBy(*group).agg(F.sum("temperature").alias("total"), F.count("temperature").alias("n"))
         write_batch(sums, f"{out}/sums", batch_id)
 
-    readings = stream_table(spark, root, "readings")
+    readings = stream_table(spark, root, "readings").select("reading_id", "sensor_id", "ts_ms", "temperature", arrival_hour())
     run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     sums = read_batches(spark, f"{out}/sums", "sensor_id STRING, window_start_ms BIGINT, total DOUBLE, n BIGINT")
     means = sums.groupBy(*group).agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_temp"))
@@ -230,7 +230,7 @@ def streaming_temp_trend(spark: SparkSession, root: str, out: str | None = None,
         finally:
             added.unpersist()
 
-    readings = stream_table(spark, root, "readings")
+    readings = stream_table(spark, root, "readings").select("reading_id", "sensor_id", "ts_ms", "temperature", arrival_hour())
     run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     trends = latest_per_key(spark, f"{out}/trends", "sensor_id STRING, window_start_ms BIGINT, n BIGINT, trend DOUBLE", ["sensor_id", "window_start_ms"])
     return trends.withColumn("window_end_ms", F.col("window_start_ms") + size_ms).select("sensor_id", *window_bounds(), "n", "trend")
@@ -248,7 +248,7 @@ def streaming_sensor_min_state(spark: SparkSession, root: str, out: str | None =
         rows = batch.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id")
         write_batch(rows.agg(F.min("temperature").alias("min_temp"), F.count("*").alias("n")), f"{out}/state", batch_id)
 
-    readings = stream_table(spark, root, "readings")
+    readings = stream_table(spark, root, "readings").select("reading_id", "sensor_id", "temperature", arrival_hour())
     run_stream(spark, readings.writeStream.foreachBatch(each_unseen(sink, out)), f"{out}/_checkpoint")
     state = read_batches(spark, f"{out}/state", "sensor_id STRING, min_temp DOUBLE, n BIGINT")
     return state.groupBy("sensor_id").agg(F.min("min_temp").alias("min_temp"), F.sum("n").alias("n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.parsing import parse_key_time
@@ -26,20 +26,28 @@ MARKED_SCHEMA = (
 )
 
 
+def arrival_hour(time_col: str = "ingest_ts") -> Column:
+    """Hours from the epoch to a row's arrival, by which ids already seen are kept."""
+    return F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000)).alias("arrival_hour")
+
+
 def each_unseen(
     fn: Callable[[DataFrame, int], None], out: str, id_col: str = "reading_id", time_col: str = "ingest_ts"
 ) -> Callable[[DataFrame, int], None]:
     """Run ``fn`` on the rows of a micro-batch whose id no earlier batch had, each id once.
 
     Copies of a row share its arrival time, so only ids of the batch's own arrival hours are
-    read back. Ids are never forgotten: a copy may come at any time.
+    read back. Ids are never forgotten: a copy may come at any time. A stream that carries
+    ``arrival_hour`` needs no ``time_col``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hour = F.floor(F.unix_micros(time_col) / F.lit(3_600_000_000))
         # Repeats are rare, so removing them before the exchange too would only sort the rows twice.
-        rows = batch.repartition(id_col).dropDuplicates([id_col]).withColumn("arrival_hour", hour).persist()
+        rows = batch.repartition(id_col).dropDuplicates([id_col])
+        if "arrival_hour" not in batch.columns:
+            rows = rows.withColumn("arrival_hour", arrival_hour(time_col))
+        rows = rows.persist()
         fresh = rows
         if table_exists(spark, f"{out}/seen"):
             hours = [r[0] for r in rows.select("arrival_hour").distinct().collect()]

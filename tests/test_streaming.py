@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from eventlens.plans import readings
 from eventlens.streaming import jobs
-from eventlens.streaming.logs import each_unseen
+from eventlens.streaming.logs import arrival_hour, each_unseen
 from eventlens.streaming.runner import latest_per_key
 
 UTC = dt.timezone.utc
@@ -204,3 +204,31 @@ def test_first_batch_is_not_joined_with_earlier_ids(spark, scratch_dir):
     for batch_id in (0, 1, 0):
         each_unseen(sink, f"{scratch_dir}/out")(batch, batch_id)
     assert found == [([1, 2], False), ([], True), ([1, 2], True)]
+
+
+def test_repeats_are_known_from_the_hour_of_arrival_alone(spark, scratch_dir):
+    times = [BASE, BASE + dt.timedelta(minutes=59), dt.datetime(1969, 12, 31, 23, 30, tzinfo=UTC), None]
+    batch = spark.createDataFrame(list(enumerate(times)), "reading_id long, ingest_ts timestamp")
+    narrow = batch.union(batch).select("reading_id", arrival_hour())
+    found = []
+    for batch_id, rows in enumerate((batch, narrow)):
+        each_unseen(lambda fresh, _: found.append(sorted(r.reading_id for r in fresh.collect())), f"{scratch_dir}/out")(rows, batch_id)
+    # A reading without an arrival time has no hour to be looked up in.
+    assert found == [[0, 1, 2, 3], [3]]
+
+
+def test_live_aggregates_carry_only_what_they_need(spark, scratch_dir, monkeypatch):
+    put(f"{scratch_dir}/in", "readings.parquet", [(1, "a", 1000, 20.0, BASE), (1, "a", 1000, 20.0, BASE), (2, None, None, None, BASE)], READINGS)
+    carried = {}
+
+    def spy(fn, out):
+        return each_unseen(lambda rows, i: (carried.update({out: set(rows.columns)}), fn(rows, i)), out)
+
+    monkeypatch.setattr(jobs, "each_unseen", spy)
+    for job in (jobs.streaming_sensor_min_state, jobs.streaming_tumbling_avg, jobs.streaming_temp_trend):
+        assert job(spark, f"{scratch_dir}/in", f"{scratch_dir}/{job.__name__}").count() == 1
+    assert carried == {
+        f"{scratch_dir}/streaming_sensor_min_state": {"reading_id", "sensor_id", "temperature", "arrival_hour"},
+        f"{scratch_dir}/streaming_tumbling_avg": {"reading_id", "sensor_id", "ts_ms", "temperature", "arrival_hour"},
+        f"{scratch_dir}/streaming_temp_trend": {"reading_id", "sensor_id", "ts_ms", "temperature", "arrival_hour"},
+    }
