Live reading jobs: later batches are matched with earlier ids where they lie

Symptom: From its second micro-batch on, streaming_tumbling_avg read back all earlier ids of the same arrival hours and shuffled the whole batch a second time to match them.
Evidence: Over 36.3 million readings in 150 files, which make two micro-batches, the second one read 24.0 million earlier ids for its 12.1 million readings. The match by hour and id moved both sides again, although the batch already lay by id. The run shuffled 2222 MB, and the second batch took 212 CPU seconds in tasks.
Fix: The id alone is the key of the join and the hour a further condition, so only earlier ids move. They are also limited to the range of ids in the batch, which Parquet statistics use to pass over files. The range leaves out much where ids rise with time, and nothing where they don't.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1189 -> 1050 s, shuffle 2.62 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.60 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6054 -> 4884 s, shuffle 24.54 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 40.01 -> 29.11 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1106 -> 1020 s, shuffle 2.56 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -37,8 +37,8 @@ def each_unseen(
     """Run ``fn`` on the rows of a micro-batch whose id no earlier batch had, each id once.
 
     Copies of a row share its arrival time, so only ids of the batch's own arrival hours are
-    read back. Ids are never forgotten: a copy may come at any time. A stream that carries
-    ``arrival_hour`` needs no ``time_col``.
+    read back, and of those only the range that the batch's ids span. Ids are never forgotten: a
+    copy may come at any time. A stream that carries ``arrival_hour`` needs no ``time_col``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -50,10 +50,13 @@ def each_unseen(
         rows = rows.persist()
         fresh = rows
         if table_exists(spark, f"{out}/seen"):
-            hours = [r[0] for r in rows.select("arrival_hour").distinct().collect()]
+            span = rows.agg(F.collect_set("arrival_hour").alias("hours"), F.min(id_col).alias("low"), F.max(id_col).alias("high")).first()
             seen = read_batches(spark, f"{out}/seen", f"{id_col} BIGINT, arrival_hour BIGINT, batch BIGINT")
-            seen = seen.where((F.col("batch") < batch_id) & F.col("arrival_hour").isin(hours))
-            fresh = rows.join(seen.select("arrival_hour", id_col), ["arrival_hour", id_col], "left_anti").persist()
+            seen = seen.where((F.col("batch") < batch_id) & F.col("arrival_hour").isin(span.hours) & F.col(id_col).between(span.low, span.high))
+            seen = seen.select(F.col(id_col).alias("seen_id"), F.col("arrival_hour").alias("seen_hour"))
+            # The id alone is the join's key: the rows lie by it already, and would be moved again for a second one.
+            same_hour = F.abs(F.col("arrival_hour") - F.col("seen_hour")) < 1
+            fresh = rows.join(seen, (F.col(id_col) == F.col("seen_id")) & same_hour, "left_anti").persist()
         try:
             fn(fresh.select(*batch.columns), batch_id)
             ids = fresh.select(id_col, "arrival_hour")

@@ -206,6 +206,30 @@ def test_first_batch_is_not_joined_with_earlier_ids(spark, scratch_dir):
     assert found == [([1, 2], False), ([], True), ([1, 2], True)]
 
 
+def test_later_batches_are_not_moved_again_to_find_repeats(spark, scratch_dir):
+    later = BASE + dt.timedelta(hours=3)
+    first = [(1, BASE), (2, BASE), (3, later), (40, BASE), (None, BASE), (5, None)]
+    # Id 3 comes again in another hour, and rows without an id or a time match none.
+    second = [(1, BASE), (3, BASE), (3, BASE), (4, later), (None, BASE), (5, None)]
+    found, plans = [], []
+
+    def sink(rows, batch_id):
+        found.append(sorted((r.reading_id or 0 for r in rows.collect())))
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch_id, rows in enumerate((first, second, [(None, BASE)])):
+            batch = spark.createDataFrame(rows, "reading_id long, ingest_ts timestamp")
+            each_unseen(sink, f"{scratch_dir}/out")(batch, batch_id)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == [[0, 1, 2, 3, 5, 40], [0, 3, 4, 5], [0]]
+    assert "SortMergeJoin" in plans[1] and "hashpartitioning(arrival_hour" not in plans[1]
+    assert "GreaterThanOrEqual(reading_id,1), LessThanOrEqual(reading_id,5)" in plans[1]
+
+
 def test_repeats_are_known_from_the_hour_of_arrival_alone(spark, scratch_dir):
     times = [BASE, BASE + dt.timedelta(minutes=59), dt.datetime(1969, 12, 31, 23, 30, tzinfo=UTC), None]
     batch = spark.createDataFrame(list(enumerate(times)), "reading_id long, ingest_ts timestamp")
