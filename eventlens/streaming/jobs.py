Live temperature trends: a batch's own sums are not read back

Symptom: streaming_temp_trend wrote the sums of every micro-batch, then read them back and joined them with themselves to get the trends, also when no earlier batch had any.
Evidence: Over 3.6 million readings in one micro-batch the job ran 12 stages, read 3,705,450 rows and shuffled 100 MB. A task of that join took 68 MB of execution memory, more than any other.
Fix: The trends come from the sums at hand. Only sums of earlier batches are read and added to them, and the first batch needs no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 1157 s, shuffle 2.97 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6496 -> 4532 s, shuffle 27.12 -> 13.95 GB, spill 0.00 -> 0.00 GB, read 39.54 -> 28.65 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1162 -> 935 s, shuffle 2.84 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -29,6 +29,7 @@ from eventlens.operators.windows import window_bounds
 from eventlens.plans.events import ASCENDING_MS, EVENT_SCHEMA
 from eventlens.plans.readings import ALARM_SCHEMA, CLEAN_SCHEMA, CORE_SENSOR, is_valid
 from eventlens.session import scratch_path
+from eventlens.sources.sinks import table_exists
 from eventlens.sources.tables import SCHEMAS, stream_table
 from eventlens.streaming import keyed
 from eventlens.streaming.logs import CHANNELS, action_log, arrival_hour, each_unseen, event_log, follow, follow_events, reading_log
@@ -219,14 +220,16 @@ def streaming_temp_trend(spark: SparkSession, root: str, out: str | None = None,
         )
         added = added.select(*window, *(F.col(c).cast(kind).alias(c) for c, kind in sums.items())).persist()
         try:
-            added.write.mode("overwrite").partitionBy("day").parquet(f"{out}/sums/batch={batch_id}")
-            days = [r.day for r in added.select("day").distinct().collect()]
-            schema = ", ".join(f"{c} {kind}" for c, kind in {"sensor_id": "STRING", "window_start_ms": "BIGINT", **sums, "day": "BIGINT", "batch": "BIGINT"}.items())
-            stored = read_batches(batch.sparkSession, f"{out}/sums", schema).where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
-            touched = stored.join(added.select(*window), window, "left_semi")
-            least = ("first_ms", "low")
-            merged = touched.groupBy(*window).agg(*((F.min(c) if c in least else F.sum(c)).cast(kind).alias(c) for c, kind in sums.items()))
+            merged = added
+            if table_exists(batch.sparkSession, f"{out}/sums"):
+                days = [r.day for r in added.select("day").distinct().collect()]
+                schema = ", ".join(f"{c} {kind}" for c, kind in {"sensor_id": "STRING", "window_start_ms": "BIGINT", **sums, "day": "BIGINT", "batch": "BIGINT"}.items())
+                earlier = read_batches(batch.sparkSession, f"{out}/sums", schema).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+                touched = earlier.join(added.select(*window), window, "left_semi").select(added.columns)
+                least = ("first_ms", "low")
+                merged = touched.unionByName(added).groupBy(*window).agg(*((F.min(c) if c in least else F.sum(c)).cast(kind).alias(c) for c, kind in sums.items()))
             write_changes(merged.select("sensor_id", "window_start_ms", "n", _slope_per_hour().alias("trend")), f"{out}/trends", batch_id)
+            added.write.mode("overwrite").partitionBy("day").parquet(f"{out}/sums/batch={batch_id}")
         finally:
             added.unpersist()
 

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from eventlens.plans import readings
 from eventlens.streaming import jobs
 from eventlens.streaming.logs import arrival_hour, each_unseen
-from eventlens.streaming.runner import latest_per_key
+from eventlens.streaming.runner import latest_per_key, read_batches
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -194,6 +194,22 @@ def test_trends_take_late_readings_in(spark, scratch_dir):
     assert trends == [{0: (1, None), 1: (2, None)}, {0: (2, 60.0), 1: (2, None)}, {0: (3, -30.0), 1: (2, None)}]
 
 
+def test_trends_read_back_sums_of_earlier_batches_only(spark, scratch_dir, monkeypatch):
+    root, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    read = []
+
+    def spy(session, path, schema):
+        read.append(path)
+        return read_batches(session, path, schema)
+
+    monkeypatch.setattr(jobs, "read_batches", spy)
+    found = []
+    for i, temperature in enumerate((1.0, 2.0)):
+        put(root, f"readings-{i}.parquet", [(i, "a", i * 60_000, temperature, BASE)], READINGS)
+        found.append((as_set(jobs.streaming_temp_trend(spark, root, out), ["n", "trend"]), read.count(f"{out}/sums")))
+    assert found == [([(1, None)], 0), ([(2, 60.0)], 1)]
+
+
 def test_first_batch_is_not_joined_with_earlier_ids(spark, scratch_dir):
     batch = spark.createDataFrame([(1, BASE), (1, BASE), (2, BASE)], "reading_id long, ingest_ts timestamp")
     found = []
